@@ -44,7 +44,7 @@ def is_valid_email(c: str | Column) -> Column:
 def date_text_value(c: str | Column) -> Column:
     """The real date written as yyyy-m-d (year from 0001) in the stripped text, else NULL."""
     s = strip(_col(c))
-    d = F.try_to_date(s, F.lit("yyyy-M-d"))
+    d = F.try_to_date(s, "yyyy-M-d")
     return F.when(s.rlike(DATE_TEXT) & (F.substring(s, 1, 4) != "0000"), d)
 
 

@@ -244,3 +244,155 @@ def clamp_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_comments(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.trim_comments(read_table(spark, root, "reviews"))
+
+
+# ---- feed files: checks, validation, bulk load -------------------------------
+
+def _splits(spark: SparkSession, root: str):
+    from reviewlake.sources import feeds
+    from reviewlake.sources.store import read_landing
+    return (feeds.split_survey(feeds.deliveries(read_landing(spark, root, "survey_files"))),
+            feeds.split_web(feeds.deliveries(read_landing(spark, root, "web_files"))),
+            feeds.split_external(feeds.deliveries(read_landing(spark, root, "xml_files"))))
+
+
+def check_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import validate
+    return validate.check_feed_files(*_splits(spark, root))
+
+
+def validate_survey_rows(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import validate
+    from reviewlake.sources import feeds
+    from reviewlake.sources.store import read_landing
+    split = feeds.split_survey(feeds.deliveries(read_landing(spark, root, "survey_files")))
+    out = validate.validate_survey_rows(validate.survey_records(split))
+    return out.select("file", "received_at", "position", "customer_id", "errors", "valid")
+
+
+def validate_web_records(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import validate
+    from reviewlake.sources import feeds
+    from reviewlake.sources.store import read_landing
+    split = feeds.split_web(feeds.deliveries(read_landing(spark, root, "web_files")))
+    out = validate.validate_web_records(validate.web_elements(split), read_table(spark, root, "customers"))
+    return out.select("file", "received_at", "position", "customer_id", "rating", "valid", "errors")
+
+
+def validate_external_records(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import validate
+    from reviewlake.sources import feeds
+    from reviewlake.sources.store import read_landing
+    split = feeds.split_external(feeds.deliveries(read_landing(spark, root, "xml_files")))
+    out = validate.validate_external_records(validate.xml_reviews(split),
+                                             read_table(spark, root, "customers"))
+    return out.select("file", "received_at", "position", "customer_id", "comments", "errors", "valid")
+
+
+# ---- integration -------------------------------------------------------------
+
+# Load day used for web and external reviews when no run date is given.
+DEFAULT_RUN_DATE = "2025-01-01"
+
+
+def _survey_split(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.sources import feeds
+    from reviewlake.sources.store import read_landing
+    return feeds.split_survey(feeds.deliveries(read_landing(spark, root, "survey_files")))
+
+
+def _bulk(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.bulk_load_survey(_survey_split(spark, root))
+
+
+def _out(spark: SparkSession, name: str, out: str | None) -> str:
+    from reviewlake.session import scratch_path
+    return out or scratch_path(spark, name)
+
+
+def bulk_load_survey(spark: SparkSession, root: str) -> DataFrame:
+    return _bulk(spark, root)
+
+
+def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import integrate
+    from reviewlake.session import checkpoint_root
+    checkpoint_root(spark)
+    customers, _ = integrate.insert_new_customers(
+        spark, read_table(spark, root, "customers"), integrate.survey_customer_records(_bulk(spark, root)))
+    return customers
+
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import integrate
+    from reviewlake.session import checkpoint_root
+    checkpoint_root(spark)
+    return integrate.upsert_customers(spark, read_table(spark, root, "customers"), _bulk(spark, root))
+
+
+def append_survey_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.append_survey_reviews(read_table(spark, root, "reviews"), _bulk(spark, root))
+
+
+def extract_web_payloads(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.extract_web_payloads(read_table(spark, root, "raw_web_feedback"), run_date)
+
+
+def append_first_web_reviews(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.append_first_web_reviews(read_table(spark, root, "reviews"),
+                                              read_table(spark, root, "raw_web_feedback"), run_date)
+
+
+def append_staged_xml(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.append_staged_xml(read_table(spark, root, "reviews"),
+                                       read_table(spark, root, "raw_xml_reviews"), run_date)
+
+
+def dedup_incoming_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.dedup_incoming_reviews(read_table(spark, root, "raw_xml_reviews"),
+                                            read_table(spark, root, "reviews"))
+
+
+def seed_products(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import integrate
+    return integrate.seed_products(spark, read_table(spark, root, "products"))
+
+
+def integrate_staged_sources(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                             out: str | None = None) -> DataFrame:
+    from reviewlake.plans import integration
+    from reviewlake.session import checkpoint_root
+    checkpoint_root(spark)
+    new, _ = integration.integrate_staged_sources(spark, _t(spark, root), _survey_split(spark, root),
+                                                  run_date, _out(spark, "integrate", out))
+    return new.reviews
+
+
+def integration_script(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                       out: str | None = None) -> DataFrame:
+    from reviewlake.plans import integration
+    from reviewlake.session import checkpoint_root
+    checkpoint_root(spark)
+    _, sizes = integration.integration_script(spark, _t(spark, root), _survey_split(spark, root),
+                                              run_date, _out(spark, "integration-script", out))
+    return sizes
+
+
+def clean_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    import os as _os
+
+    from reviewlake.sources.store import write_table
+    t = _t(spark, root)
+    cleaned, counts = cleaning.clean_tables(t)
+    path = _out(spark, "clean", out)
+    counts = counts.cache()
+    counts.count()
+    write_table(cleaned.customers, _os.path.join(path, "customers.parquet"))
+    write_table(cleaned.reviews, _os.path.join(path, "reviews.parquet"))
+    return counts
