@@ -396,3 +396,66 @@ def clean_tables(spark: SparkSession, root: str, out: str | None = None) -> Data
     write_table(cleaned.customers, _os.path.join(path, "customers.parquet"))
     write_table(cleaned.reviews, _os.path.join(path, "reviews.parquet"))
     return counts
+
+
+# ---- feed import ---------------------------------------------------------------
+
+_IMPORT_RUNS: dict = {}
+
+
+def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("survey", "web", "external"),
+               order: str = "feed", out: str | None = None):
+    """Import the landing tables under `root` into a copy of its store.
+
+    Results are written to a new folder (under the session's checkpoint
+    folder unless `out` is given); repeated calls in one process for the same
+    store reuse the finished run."""
+    from reviewlake.plans import importer
+    from reviewlake.sources.feeds import FEEDS
+    from reviewlake.sources.store import read_landing
+    key = (root, feed_names, order)
+    if out is None and key in _IMPORT_RUNS:
+        return _IMPORT_RUNS[key]
+    tables = {name: table for name, table, _ in FEEDS}
+    landing = {f: read_landing(spark, root, tables[f]) for f in feed_names}
+    result = importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order)
+    if out is None:
+        _IMPORT_RUNS[key] = result
+    return result
+
+
+def import_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root).stats
+
+
+def import_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root).tables.reviews
+
+
+def import_customers(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root).tables.customers
+
+
+def import_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root).rejects
+
+
+def import_staged_web(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root).staged_web.select("file", "received_at", "position", "payload")
+
+
+def import_staged_external(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root).staged_external.select(
+        "file", "received_at", "position", "customer_id", "rating", "comments")
+
+
+def load_survey_feed(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root, ("survey",)).stats.drop("source")
+
+
+def load_web_feed(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root, ("web",)).stats.drop("source", "customers_inserted")
+
+
+def load_external_feed(spark: SparkSession, root: str) -> DataFrame:
+    return run_import(spark, root, ("external",)).stats.drop("source", "customers_inserted")
