@@ -459,3 +459,126 @@ def load_web_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def load_external_feed(spark: SparkSession, root: str) -> DataFrame:
     return run_import(spark, root, ("external",)).stats.drop("source", "customers_inserted")
+
+
+# ---- identity, approximate and text analytics ------------------------------------
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import identity
+    from reviewlake.session import checkpoint_root
+    checkpoint_root(spark)
+    return identity.customer_identity_clusters(spark, read_table(spark, root, "customers"), _bulk(spark, root))
+
+
+def customer_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import identity
+    return identity.customer_identity_conflicts(read_table(spark, root, "customers"), _bulk(spark, root))
+
+
+def approx_region_engagement(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import approx
+    t = _t(spark, root)
+    return approx.approx_region_engagement(t.customers, t.reviews)
+
+
+def approx_distinct_reviewers_by_product(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import approx
+    return approx.approx_distinct_reviewers_by_product(read_table(spark, root, "reviews"))
+
+
+def approx_top_comment_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    from reviewlake.operators import approx
+    return approx.approx_top_comment_terms(read_table(spark, root, "reviews"), k)
+
+
+def comment_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import text_model
+    predictions, metrics = text_model.comment_sentiment_model(read_table(spark, root, "reviews"))
+    metrics.createOrReplaceTempView("comment_sentiment_model_metrics")
+    return predictions
+
+
+def feed_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.operators import arrivals, validate
+    from reviewlake.sources import feeds
+    from reviewlake.sources.store import read_landing
+    d = {name: feeds.deliveries(read_landing(spark, root, table)) for name, table, _ in feeds.FEEDS}
+    status = validate.check_feed_files(feeds.split_survey(d["survey"]), feeds.split_web(d["web"]),
+                                       feeds.split_external(d["external"]))
+    return arrivals.feed_arrival_summary(d, status)
+
+
+# ---- referential actions (ids given by the caller) ------------------------------
+
+def delete_customers(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
+    """Delete the customers in `ids` and their reviews; write both tables."""
+    import os as _os
+
+    from reviewlake.sources.store import write_table
+    new = cleaning.delete_customers(_t(spark, root), ids)
+    path = _out(spark, "delete-customers", out)
+    write_table(new.customers, _os.path.join(path, "customers.parquet"))
+    write_table(new.reviews, _os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(_os.path.join(path, "reviews.parquet"))
+
+
+def delete_products(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
+    """Delete the products in `ids`; their reviews stay with no product."""
+    import os as _os
+
+    from reviewlake.sources.store import write_table
+    new = cleaning.delete_products(_t(spark, root), ids)
+    path = _out(spark, "delete-products", out)
+    write_table(new.products, _os.path.join(path, "products.parquet"))
+    write_table(new.reviews, _os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(_os.path.join(path, "reviews.parquet"))
+
+
+def rekey_ids(spark: SparkSession, root: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
+    """Change customer ids by (old_id, new_id), checking collisions first."""
+    import os as _os
+
+    from reviewlake.sources.store import write_table
+    new = cleaning.rekey_customers(_t(spark, root), mapping, check=True)
+    path = _out(spark, "rekey", out)
+    write_table(new.customers, _os.path.join(path, "customers.parquet"))
+    write_table(new.reviews, _os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(_os.path.join(path, "reviews.parquet"))
+
+
+# ---- streaming ------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    import os as _os
+    base = _out(spark, name, None)
+    return _os.path.join(base, "checkpoint"), _os.path.join(base, "output")
+
+
+def stream_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.streaming import jobs as streams
+    ckpt, out = _stream_dirs(spark, "stream-monthly-trend")
+    return streams.stream_monthly_trend(spark, streams.read_review_stream(spark, root, "reviews.parquet"), ckpt, out)
+
+
+def stream_flagged_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.streaming import jobs as streams
+    ckpt, out = _stream_dirs(spark, "stream-flagged-reviews")
+    return streams.stream_flagged_reviews(spark, streams.read_review_stream(spark, root, "reviews.parquet"),
+                                          read_table(spark, root, "customers"), ckpt, out)
+
+
+def stream_product_ratings_merge(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.streaming import jobs as streams
+    ckpt, out = _stream_dirs(spark, "stream-product-ratings")
+    return streams.stream_product_ratings_merge(
+        spark, streams.read_review_stream(spark, root, "reviews.parquet"), ckpt, out)
+
+
+def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlake.session import checkpoint_root
+    from reviewlake.sources.feeds import FEEDS
+    from reviewlake.streaming import jobs as streams
+    checkpoint_root(spark)
+    ckpt, out = _stream_dirs(spark, "stream-feed-ingest")
+    landing = {feed: streams.read_landing_stream(spark, root, f"{table}.parquet") for feed, table, _ in FEEDS}
+    return streams.stream_feed_ingest(spark, landing, root, ckpt, out)

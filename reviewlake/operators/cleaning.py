@@ -95,8 +95,9 @@ def delete_customers(tables: Tables, ids: DataFrame) -> Tables:
 
     `ids` is a one-column DataFrame of customer_id values."""
     ids = ids.select(F.col(ids.columns[0]).cast("bigint").alias("customer_id")).distinct()
-    return tables.with_(customers=tables.customers.join(ids, "customer_id", "left_anti"),
-                        reviews=tables.reviews.join(ids, "customer_id", "left_anti"))
+    customers = tables.customers.join(ids, "customer_id", "left_anti").select(*tables.customers.columns)
+    reviews = tables.reviews.join(ids, "customer_id", "left_anti").select(*REVIEW_COLUMNS)
+    return tables.with_(customers=customers, reviews=reviews)
 
 
 def delete_products(tables: Tables, ids: DataFrame) -> Tables:
