@@ -116,10 +116,11 @@ class KeyCollision(ValueError):
     """A new id equals an id that stays unmapped."""
 
 
-def rekey_collisions(customers: DataFrame, mapping: DataFrame) -> DataFrame:
-    """New ids that equal a customer id which is not itself being remapped."""
-    unmapped = customers.select("customer_id").join(
-        mapping.select(F.col("old_id").alias("customer_id")), "customer_id", "left_anti")
+def rekey_collisions(customers: DataFrame, reviews: DataFrame, mapping: DataFrame) -> DataFrame:
+    """New ids that equal a customer id (of a customer or a review) that is
+    not itself being remapped."""
+    used = customers.select("customer_id").unionByName(reviews.select("customer_id")).distinct()
+    unmapped = used.join(mapping.select(F.col("old_id").alias("customer_id")), "customer_id", "left_anti")
     return mapping.join(unmapped, mapping["new_id"] == unmapped["customer_id"], "left_semi")
 
 
@@ -129,7 +130,7 @@ def rekey_customers(tables: Tables, mapping: DataFrame, check: bool = True) -> T
     unmapped customer id or two old ids map to one new id."""
     mapping = mapping.select(F.col("old_id").cast("bigint"), F.col("new_id").cast("bigint"))
     if check:
-        clash = rekey_collisions(tables.customers, mapping).limit(1).count()
+        clash = rekey_collisions(tables.customers, tables.reviews, mapping).limit(1).count()
         merged = mapping.groupBy("new_id").agg(F.count_distinct("old_id").alias("n")).where("n > 1")
         if clash or merged.limit(1).count():
             raise KeyCollision("new customer ids collide with existing or other new ids")
