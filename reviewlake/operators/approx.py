@@ -15,20 +15,29 @@ from reviewlake.functions.text import fold
 # Relative standard deviation of the distinct-count sketches; about 1%, so
 # estimates stay well within a few percent of the exact counts.
 DEFAULT_RSD = 0.01
+# Log2 of the mergeable HLL sketch size (2^14 buckets, about 0.8% error).
+DEFAULT_LG_K = 14
 # A term is a maximal run of Unicode letters, at least three long.
 TERM_PATTERN = r"\p{L}{3,}"
 
 
-def approx_region_engagement(customers: DataFrame, reviews: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Per region: estimated customers and reviewers, exact review count."""
+def approx_region_engagement(customers: DataFrame, reviews: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per region: estimated customers and reviewers, exact review count.
+
+    Sketches are built per raw region value by a hash aggregate, then merged
+    per case- and accent-insensitive region group, so only one sketch per
+    distinct raw value reaches the folded grouping."""
     per_customer = reviews.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     joined = customers.select("customer_id", "region").join(per_customer, "customer_id", "left")
-    out = joined.groupBy(fold("region").alias("_rk")).agg(
+    per_value = joined.groupBy("region").agg(
+        F.hll_sketch_agg("customer_id", lg_k).alias("_all"),
+        F.hll_sketch_agg(F.when(F.col("_n") > 0, F.col("customer_id")), lg_k).alias("_rev"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("_n"))
+    out = per_value.groupBy(fold("region").alias("_rk")).agg(
         F.min("region").alias("region"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-        F.approx_count_distinct(F.when(F.col("_n") > 0, F.col("customer_id")), rsd).cast("double")
-        .alias("approx_reviewers"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_reviews"))
+        F.hll_sketch_estimate(F.hll_union_agg("_all")).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("_rev")).cast("double").alias("approx_reviewers"),
+        F.sum("_n").cast("bigint").alias("total_reviews"))
     return out.drop("_rk").orderBy(F.col("region").asc_nulls_first())
 
 

@@ -349,7 +349,8 @@ def cross_source_duplicates(reviews: DataFrame) -> DataFrame:
             .select("customer_id", "source", strip("comments").alias("_c"))
             .where(F.col("_c") != "")
             .withColumn("_sk", fold("source")).withColumn("_ck", fold("_c")))
-    labels = base.groupBy("_sk").agg(F.min("source").alias("_label"))
+    labels = (base.groupBy("source").agg(F.count(F.lit(1)).alias("_n")).withColumn("_sk", fold("source"))
+              .groupBy("_sk").agg(F.min("source").alias("_label")))
     per_source = base.groupBy("customer_id", "_ck", "_sk").agg(
         F.min("_c").alias("_cmin"), F.count(F.lit(1)).alias("_n"))
     per_source = per_source.join(labels, "_sk", "inner")

@@ -80,8 +80,16 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 
-def _fold_group(df: DataFrame, col: str, key: str) -> DataFrame:
-    return df.withColumn(key, fold(col))
+def fold_rollup(df: DataFrame, label: str, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """Second level of a folded grouping.
+
+    `df` holds one row per (keys, raw label), already aggregated with a hash
+    aggregate, so it is small when the label has few distinct values.  This
+    groups it by (keys, label ignoring case and accents), labels each group
+    by its smallest raw member and combines the partial measures with `aggs`.
+    Grouping on a collated value sorts, which is why it only ever runs on the
+    reduced rows."""
+    return df.groupBy(*keys, fold(label).alias("_fk")).agg(F.min(label).alias(label), *aggs).drop("_fk")
 
 
 # --------------------------------------------------------------------------
@@ -362,10 +370,8 @@ def complaints_by_category(reviews: DataFrame, products: DataFrame) -> DataFrame
     )
     joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
     metrics = ["total_reviews", *COMPLAINT_KEYWORDS, "total_complaint_mentions"]
-    out = joined.groupBy(fold("category").alias("_ck")).agg(
-        F.min("category").alias("category"),
-        *[F.sum(m).cast("bigint").alias(m) for m in metrics],
-    ).drop("_ck")
+    per_value = joined.groupBy("category").agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
+    out = fold_rollup(per_value, "category", [], [F.sum(m).cast("bigint").alias(m) for m in metrics])
     return out.orderBy(F.col("total_complaint_mentions").desc(), F.col("category").asc_nulls_first())
 
 
@@ -533,10 +539,11 @@ FROM reviews WHERE review_date IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2
 
 def source_trend(reviews: DataFrame) -> DataFrame:
     """Per month and source (case- and accent-insensitive): volume and average."""
-    out = (_trend_base(reviews)
-           .groupBy(F.date_format("review_date", "yyyy-MM").alias("month"), fold("source").alias("_sk"))
-           .agg(F.min("source").alias("source"), *rating_aggs())
-           .select("month", "source", F.col("_n").alias("review_count"), _avg()))
+    per_value = (_trend_base(reviews)
+                 .groupBy(F.date_format("review_date", "yyyy-MM").alias("month"), "source")
+                 .agg(*rating_aggs()))
+    out = fold_rollup(per_value, "source", ["month"], rollup_rating_aggs()).select(
+        "month", "source", F.col("_n").alias("review_count"), _avg())
     return out.orderBy("month", F.col("source").asc_nulls_first())
 
 
@@ -559,9 +566,10 @@ def category_satisfaction(reviews: DataFrame, products: DataFrame) -> DataFrame:
     per_product = reviews.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         *rating_aggs(), F.max("rating").alias("_max"), F.min("rating").alias("_min"))
     joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
-    out = joined.groupBy(fold("category").alias("_ck")).agg(
-        F.min("category").alias("category"), *rollup_rating_aggs(),
-        F.max("_max").alias("max_rating"), F.min("_min").alias("min_rating"))
+    per_value = joined.groupBy("category").agg(*rollup_rating_aggs(), F.max("_max").alias("_max"),
+                                               F.min("_min").alias("_min"))
+    out = fold_rollup(per_value, "category", [], [*rollup_rating_aggs(), F.max("_max").alias("max_rating"),
+                                                   F.min("_min").alias("min_rating")])
     out = out.select(
         "category", F.col("_n").alias("total_reviews"), _avg(),
         F.col("max_rating").cast("int"), F.col("min_rating").cast("int"),
@@ -590,9 +598,10 @@ def _customers_with_stats(reviews: DataFrame, customers: DataFrame) -> DataFrame
 def region_engagement(customers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per region: customers (reviewed or not), reviews, average, positives."""
     joined = _customers_with_stats(reviews, customers)
-    out = joined.groupBy(fold("region").alias("_rk")).agg(
-        F.min("region").alias("region"), F.count_distinct("customer_id").alias("unique_customers"),
-        *rollup_rating_aggs())
+    # customer_id is the customers key, so counting rows counts distinct customers.
+    per_value = joined.groupBy("region").agg(F.count(F.lit(1)).alias("_c"), *rollup_rating_aggs())
+    out = fold_rollup(per_value, "region", [], [F.sum("_c").cast("bigint").alias("unique_customers"),
+                                                 *rollup_rating_aggs()])
     out = out.select("region", "unique_customers", _zero("_n").alias("total_reviews"), _avg(),
                      _zero("_pos").alias("positive_reviews"))
     return out.orderBy(F.col("avg_rating").desc_nulls_last(), F.col("region").asc_nulls_first())
@@ -612,8 +621,8 @@ ORDER BY avg_rating DESC NULLS LAST
 def region_review_counts(customers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per region, including regions whose customers never reviewed."""
     joined = _customers_with_stats(reviews, customers)
-    out = joined.groupBy(fold("region").alias("_rk")).agg(
-        F.min("region").alias("region"), *rollup_rating_aggs())
+    per_value = joined.groupBy("region").agg(*rollup_rating_aggs())
+    out = fold_rollup(per_value, "region", [], rollup_rating_aggs())
     out = out.select("region", _zero("_n").alias("total_reviews"), _avg())
     return out.orderBy(F.col("total_reviews").desc(), F.col("region").asc_nulls_first())
 
@@ -633,9 +642,9 @@ def region_sentiment_summary(customers: DataFrame, reviews: DataFrame) -> DataFr
     per_customer = r.groupBy("customer_id").agg(
         *[count_when(F.col("sentiment") == s).alias(s) for s in ("Positive", "Neutral", "Negative")])
     joined = per_customer.join(customers.select("customer_id", "region"), "customer_id", "inner")
-    per_region = joined.groupBy(fold("region").alias("_rk")).agg(
-        F.min("region").alias("region"),
-        *[F.sum(s).cast("bigint").alias(s) for s in ("Positive", "Neutral", "Negative")])
+    labels = ("Positive", "Neutral", "Negative")
+    per_value = joined.groupBy("region").agg(*[F.sum(x).cast("bigint").alias(x) for x in labels])
+    per_region = fold_rollup(per_value, "region", [], [F.sum(x).cast("bigint").alias(x) for x in labels])
     long = per_region.select(
         "region", (F.col("Positive") + F.col("Neutral") + F.col("Negative")).alias("_total"),
         F.explode(F.array(*[F.struct(F.lit(s).alias("sentiment"), F.col(s).alias("review_count"))
@@ -669,10 +678,11 @@ def region_category_satisfaction(reviews: DataFrame, customers: DataFrame,
     c = customers.select("customer_id", "region")
     p = products.select("product_id", "category")
     j = (reviews.select("customer_id", "product_id", "review_id", "rating")
-         .join(c, "customer_id", "inner").join(p, "product_id", "inner")
-         .withColumn("_rk", fold("region")).withColumn("_ck", fold("category")))
-    pairs = j.groupBy("_rk", "_ck").agg(
-        F.min("region").alias("_rmin"), F.min("category").alias("_cmin"), *rating_aggs())
+         .join(c, "customer_id", "inner").join(p, "product_id", "inner"))
+    per_value = j.groupBy("region", "category").agg(*rating_aggs())
+    pairs = (per_value.withColumn("_rk", fold("region")).withColumn("_ck", fold("category"))
+             .groupBy("_rk", "_ck").agg(F.min("region").alias("_rmin"), F.min("category").alias("_cmin"),
+                                         *rollup_rating_aggs()))
     rlabel = pairs.groupBy("_rk").agg(F.min("_rmin").alias("region"))
     clabel = pairs.groupBy("_ck").agg(F.min("_cmin").alias("category"))
     out = (pairs.join(rlabel, pairs["_rk"].eqNullSafe(rlabel["_rk"])).drop(rlabel["_rk"])
