@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 
-# Case- and accent-insensitive comparison; spaces and punctuation still count.
-FOLD_COLLATION = "UNICODE_CI_AI"
+# Combining marks (accents written as separate code points) removed by `fold`.
+MARKS = r"\p{M}+"
 
 # Complaint words in the order that decides a review's complaint type.
 COMPLAINT_ORDER = ("damaged", "late", "defective", "broken", "poor", "slow", "average")
@@ -53,15 +55,37 @@ def trim_spaces(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
-def fold(c: str | Column) -> Column:
-    """The value under a case- and accent-insensitive collation.
+@lru_cache(maxsize=1)
+def accent_table() -> tuple[str, str]:
+    """Precomposed letters and their base letters, built from the Unicode
+    canonical decompositions: every code point of the Basic Multilingual
+    Plane whose decomposition is one base character followed only by
+    combining marks."""
+    src, dst = [], []
+    for cp in range(0x80, 0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        parts = unicodedata.normalize("NFD", ch)
+        if parts != ch and not unicodedata.category(parts[0]).startswith("M") and all(
+                unicodedata.category(x).startswith("M") for x in parts[1:]):
+            src.append(ch)
+            dst.append(parts[0])
+    return "".join(src), "".join(dst)
+
 
-    Grouping, joining, windowing and distinct counts on the result compare
-    'Web' equal to 'web' and 'Éast' equal to 'East'; leading and trailing
-    spaces still make values differ.  Grouping keeps the original value
-    available for labels (see `group_label`).
+def fold(c: str | Column) -> Column:
+    """Case- and accent-insensitive key of a text value.
+
+    Lower-cases, replaces precomposed letters by their base letter and drops
+    combining marks, so 'Web' and 'web', 'Éast' and 'East', and 'Café' in
+    precomposed or combining form all give one key; leading and trailing
+    spaces still make values differ.  The key is a plain string, so Spark
+    groups and joins on it with hash aggregates and hash joins.  Labels come
+    from the original values (see `group_label`).
     """
-    return F.collate(_col(c), FOLD_COLLATION)
+    src, dst = accent_table()
+    return F.regexp_replace(F.translate(F.lower(_col(c)), src, dst), MARKS, "")
 
 
 def group_label(c: str | Column) -> Column:

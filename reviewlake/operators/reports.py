@@ -87,8 +87,8 @@ def fold_rollup(df: DataFrame, label: str, keys: list[str], aggs: list[Column])
     aggregate, so it is small when the label has few distinct values.  This
     groups it by (keys, label ignoring case and accents), labels each group
     by its smallest raw member and combines the partial measures with `aggs`.
-    Grouping on a collated value sorts, which is why it only ever runs on the
-    reduced rows."""
+    The smallest-member label needs a sort-based aggregate, which is why it
+    only ever runs on the reduced rows."""
     return df.groupBy(*keys, fold(label).alias("_fk")).agg(F.min(label).alias(label), *aggs).drop("_fk")
 
 
