@@ -19,9 +19,11 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,10 @@ FEEDS = (("survey", "survey_files", 1), ("web", "web_files", 2), ("external", "x
 FEED_RANK = {name: rank for rank, (name, _, _) in enumerate(FEEDS)}
 DEFAULT_PRODUCT = {name: product for name, _, product in FEEDS}
 
+# The splitters run in Python workers; shipping this module's functions by
+# value means executors need no installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARSE_ERROR = "parse error"
 NOT_AN_ARRAY = "not an array"
 MISSING_COLUMNS = "missing columns"
