@@ -3,16 +3,16 @@
 Labels come from ratings (4-5 Positive, 3 Neutral, 1-2 Negative).  Comments
 are tokenised into letter runs, word pairs are added so that negations such
 as 'not good' carry weight, terms are hashed into a fixed-size vector (so
-the model does not grow with the vocabulary) and weighted by IDF, and a
-multinomial logistic regression is fitted.  Training runs on executors
-through Spark ML's distributed optimiser.
+the model does not grow with the vocabulary), and a multinomial naive Bayes
+model is fitted.  Fitting is one aggregation pass over the training rows,
+run on the executors, so it scales with the data like any group-by.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +32,19 @@ def _with_text(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("_text", strip("comments")).where(F.col("_text").isNotNull() & (F.col("_text") != ""))
 
 
-def build_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 60) -> Pipeline:
+def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
     tok = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\p{L}+", gaps=False, toLowercase=True)
-    bigrams = NGram(n=2, inputCol="_words", outputCol="_pairs")
+    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     merge = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
-    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_pred",
-                            family="multinomial", regParam=reg, maxIter=max_iter)
-    return Pipeline(stages=[tok, bigrams, merge, tf, idf, lr])
+    tf = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=num_features)
+    nb = NaiveBayes(featuresCol="_features", labelCol="label", predictionCol="_pred", modelType="multinomial",
+                    smoothing=smoothing)
+    return Pipeline(stages=[tok, pairs, merge, tf, nb])
 
 
 def train(reviews: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on labelled reviews not held out; return the model and metrics
-    (held-out accuracy, majority-label share, sizes) as a one-row frame."""
+    (held-out accuracy, majority-label share, held-out size) as one row."""
     labelled = _with_text(reviews).withColumn("label", label_of()).where(F.col("label").isNotNull())
     held = F.col("review_id") % HOLDOUT_MODULUS == 0
     model = build_pipeline().fit(labelled.where(~held))
