@@ -404,7 +404,7 @@ _IMPORT_RUNS: dict = {}
 
 
 def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("survey", "web", "external"),
-               order: str = "feed", out: str | None = None):
+               order: str = "feed", out: str | None = None, profile: str = "strict"):
     """Import the landing tables under `root` into a copy of its store.
 
     Results are written to a new folder (under the session's checkpoint
@@ -413,12 +413,13 @@ def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("s
     from reviewlake.plans import importer
     from reviewlake.sources.feeds import FEEDS
     from reviewlake.sources.store import read_landing
-    key = (root, feed_names, order)
+    key = (root, feed_names, order, profile)
     if out is None and key in _IMPORT_RUNS:
         return _IMPORT_RUNS[key]
     tables = {name: table for name, table, _ in FEEDS}
     landing = {f: read_landing(spark, root, tables[f]) for f in feed_names}
-    result = importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order)
+    result = importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order,
+                                   profile=profile)
     if out is None:
         _IMPORT_RUNS[key] = result
     return result
@@ -582,3 +583,8 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     ckpt, out = _stream_dirs(spark, "stream-feed-ingest")
     landing = {feed: streams.read_landing_stream(spark, root, f"{table}.parquet") for feed, table, _ in FEEDS}
     return streams.stream_feed_ingest(spark, landing, root, ckpt, out)
+
+
+def run_lenient_import(spark: SparkSession, root: str, out: str | None = None):
+    """The import under the lenient profile (presence checks and constraints only)."""
+    return run_import(spark, root, out=out, profile="lenient")

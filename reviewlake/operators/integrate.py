@@ -154,16 +154,19 @@ def survey_customer_records(bulk: DataFrame) -> DataFrame:
 
 
 def insert_new_customers(spark: SparkSession, customers: DataFrame, records: DataFrame,
-                         checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
+                         checkpoint: bool = True, strip_values: bool = True) -> tuple[DataFrame, DataFrame]:
     """Stored customers plus records new on both id and email, first wins.
 
-    `records` carries seq, customer_id, name, email, region (and _ek).
-    Returns (customers afterwards, the added customers with their `since`)."""
+    `records` carries seq, customer_id, name, email, region (and _ek).  Added
+    customers keep the record's stripped text, or the text as written when
+    `strip_values` is false.  Returns (customers afterwards, the added
+    customers with their `since`)."""
     if "_ek" not in records.columns:
         records = records.withColumn("_ek", _email_key("email"))
     won = first_wins_customers(spark, records, customers, checkpoint)
-    added = won.select("customer_id", strip("name").alias("name"), strip("email").alias("email"),
-                       strip("region").alias("region"), F.col("seq").alias("since"))
+    tidy = strip if strip_values else F.col
+    added = won.select("customer_id", tidy("name").alias("name"), tidy("email").alias("email"),
+                       tidy("region").alias("region"), F.col("seq").alias("since"))
     out = customers.select("customer_id", "name", "email", "region").unionByName(
         added.drop("since"))
     return out, added

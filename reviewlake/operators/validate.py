@@ -231,3 +231,75 @@ def validate_external_records(reviews: DataFrame, known: DataFrame, seq: Column
           .withColumn("comments", F.col("_comments")))
     df = _with_known(df, known, seq)
     return df.withColumn("errors", external_errors()).withColumn("valid", F.size("errors") == 0)
+
+
+# --------------------------------------------------------------------------
+# lenient profile: presence checks only, then the store's own constraints
+
+
+def lenient_survey_rows(records: DataFrame) -> DataFrame:
+    """Survey records under the lenient profile.
+
+    Every record is present; reasons are only the breaches of the store's
+    constraints: a customer id that is not an integer, a missing name or
+    email, a rating that is not an integer from 1 to 5, and a date that is
+    given but not a real date."""
+    def given(n: str) -> Column:
+        return F.col(n).isNotNull() & (F.col(n) != "")
+
+    errors = _errors(
+        F.when(int_text_value("customer_id").isNull(),
+               _quoted("non-integer customer_id '", F.coalesce(F.col("customer_id"), F.lit("")))),
+        F.when(F.col("name").isNull(), F.lit("missing name")),
+        F.when(F.col("email").isNull(), F.lit("missing email")),
+        F.when(~is_valid_rating_text("rating"),
+               _quoted("rating out of range '", F.coalesce(F.col("rating"), F.lit("")))),
+        F.when(given("review_date") & date_text_value("review_date").isNull(),
+               _quoted("invalid date '", F.col("review_date"))),
+        F.when(F.col("comments").isNull(), F.lit("missing comments")),
+    )
+    return records.withColumn("present", F.lit(True)).withColumn("errors", errors).withColumn(
+        "valid", F.size("errors") == 0)
+
+
+def lenient_web_records(elements: DataFrame, known: DataFrame, seq: Column | None = None) -> DataFrame:
+    """Web elements under the lenient profile: an element lacking any of the
+    three keys is skipped (present is false); others break the constraints
+    when the id or rating does not convert, the rating is outside 1 to 5,
+    the comment is not text, or the customer is unknown."""
+    df = _with_known(web_fields(elements), known, seq)
+    present = F.col("_obj") & F.col("_customer_id").isNotNull() & F.col("_rating").isNotNull() & \
+        F.col("_comments").isNotNull()
+    raw = {k: F.to_json(F.col(f"_{k}")) for k in FEED_FIELDS}
+    errors = _errors(
+        F.when(F.col("customer_id").isNull(), _quoted("non-integer customer_id '", raw["customer_id"])),
+        F.when(~F.coalesce(F.col("rating").between(1, 5), F.lit(False)),
+               _quoted("rating out of range '", raw["rating"])),
+        F.when(F.col("_comments_kind") != "STRING", _quoted("comments is not text '", raw["comments"])),
+        F.when(F.col("customer_id").isNotNull() & ~F.col("_known"),
+               F.concat(F.lit("customer_id "), F.col("customer_id").cast("string"),
+                        F.lit(" not in customers table"))),
+    )
+    return df.withColumn("present", present).withColumn("errors", errors).withColumn(
+        "valid", F.size("errors") == 0)
+
+
+def lenient_external_records(reviews: DataFrame, known: DataFrame, seq: Column | None = None) -> DataFrame:
+    """External reviews under the lenient profile: a review whose id or
+    rating is empty is skipped (present is false); others break the
+    constraints when the id or rating is not an integer, the rating is
+    outside 1 to 5, or the customer is unknown."""
+    df = (reviews.withColumn("customer_id", int_text_value("_customer_id"))
+          .withColumn("rating", int_text_value("_rating").try_cast("int"))
+          .withColumn("comments", F.col("_comments")))
+    df = _with_known(df, known, seq)
+    present = (F.col("_customer_id") != "") & (F.col("_rating") != "")
+    errors = _errors(
+        F.when(F.col("customer_id").isNull(), _quoted("non-integer customer_id '", F.col("_customer_id"))),
+        F.when(~is_valid_rating_text("_rating"), _quoted("rating out of range '", F.col("_rating"))),
+        F.when(F.col("customer_id").isNotNull() & ~F.col("_known"),
+               F.concat(F.lit("customer_id "), F.col("customer_id").cast("string"),
+                        F.lit(" not in customers table"))),
+    )
+    return df.withColumn("present", present).withColumn("errors", errors).withColumn(
+        "valid", F.size("errors") == 0)

@@ -81,12 +81,14 @@ _CLASSIFIED_COLUMNS = ["feed", "seq", "file", "received_at", "position", "valid"
 
 
 def _classify_survey(split: DataFrame, customers: DataFrame, order: str, spark: SparkSession,
-                     checkpoint: bool) -> tuple[DataFrame, DataFrame]:
-    recs = validate.validate_survey_rows(validate.survey_records(split)).withColumn("seq", _seq("survey", order))
+                     checkpoint: bool, profile: str) -> tuple[DataFrame, DataFrame]:
+    rules = validate.lenient_survey_rows if profile == "lenient" else validate.validate_survey_rows
+    recs = rules(validate.survey_records(split)).withColumn("seq", _seq("survey", order))
     valid = recs.where("valid").select(
         "seq", int_text_value("customer_id").alias("customer_id"), "name", "email", "region")
     valid = valid.withColumn("_ek", fold(strip("email")))
-    _, added = integrate.insert_new_customers(spark, customers, valid, checkpoint)
+    _, added = integrate.insert_new_customers(spark, customers, valid, checkpoint,
+                                              strip_values=profile != "lenient")
     known = customers.select("customer_id", F.lit(None).cast(added.schema["since"].dataType).alias("since")
                              ).unionByName(added.select("customer_id", "since"))
     typed = recs.withColumn("customer_id", int_text_value("customer_id"))
@@ -105,17 +107,23 @@ def _classify_survey(split: DataFrame, customers: DataFrame, order: str, spark:
     return out, added
 
 
-def _classify_web(split: DataFrame, known: DataFrame, order: str) -> DataFrame:
+def _classify_web(split: DataFrame, known: DataFrame, order: str, profile: str) -> DataFrame:
     el = validate.web_elements(split).withColumn("seq", _seq("web", order))
-    v = validate.validate_web_records(el, known, F.col("seq"))
+    if profile == "lenient":
+        v = validate.lenient_web_records(el, known, F.col("seq")).where("present")
+    else:
+        v = validate.validate_web_records(el, known, F.col("seq"))
     return v.select(F.lit("web").alias("feed"), "seq", "file", "received_at", "position", "valid", "errors",
                     "customer_id", "rating", strip("comments").alias("comments"),
                     utc_day(F.col("received_at")).alias("review_date"), F.col("element").alias("payload"))
 
 
-def _classify_external(split: DataFrame, known: DataFrame, order: str) -> DataFrame:
+def _classify_external(split: DataFrame, known: DataFrame, order: str, profile: str) -> DataFrame:
     rv = validate.xml_reviews(split).withColumn("seq", _seq("external", order))
-    v = validate.validate_external_records(rv, known, F.col("seq"))
+    if profile == "lenient":
+        v = validate.lenient_external_records(rv, known, F.col("seq")).where("present")
+    else:
+        v = validate.validate_external_records(rv, known, F.col("seq"))
     return v.select(F.lit("external").alias("feed"), "seq", "file", "received_at", "position", "valid", "errors",
                     "customer_id", "rating", "comments", utc_day(F.col("received_at")).alias("review_date"),
                     F.lit(None).cast("string").alias("payload"))
@@ -128,7 +136,8 @@ def _file_rejects(status: DataFrame) -> DataFrame:
 
 
 def classify(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame], work: str,
-             order: str = "feed", checkpoint: bool = True) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+             order: str = "feed", checkpoint: bool = True,
+             profile: str = "strict") -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Split, check and validate every delivery of the given feeds.
 
     Returns (classified records, file statuses, added customers, file rejects);
@@ -145,16 +154,16 @@ def classify(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame],
         split = {"survey": feeds.split_survey, "web": feeds.split_web, "external": feeds.split_external}[feed](d)
         splits[feed] = _persist(spark, split, os.path.join(work, f"split_{feed}"))
     if "survey" in splits:
-        part, added = _classify_survey(splits["survey"], customers, order, spark, checkpoint)
+        part, added = _classify_survey(splits["survey"], customers, order, spark, checkpoint, profile)
         parts.append(part)
         statuses.append(validate.survey_file_status(splits["survey"]))
         known = customers.select("customer_id", F.lit(None).cast(added.schema["since"].dataType).alias("since")
                                  ).unionByName(added.select("customer_id", "since"))
     if "web" in splits:
-        parts.append(_classify_web(splits["web"], known, order))
+        parts.append(_classify_web(splits["web"], known, order, profile))
         statuses.append(validate.doc_file_status(splits["web"], "web"))
     if "external" in splits:
-        parts.append(_classify_external(splits["external"], known, order))
+        parts.append(_classify_external(splits["external"], known, order, profile))
         statuses.append(validate.doc_file_status(splits["external"], "external"))
     classified = parts[0]
     for p in parts[1:]:
@@ -190,12 +199,21 @@ def _delivery_ids(df: DataFrame, start: int, id_col: str, order: str) -> DataFra
 
 
 def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame], out: str,
-                 order: str = "feed", checkpoint: bool = True) -> ImportResult:
+                 order: str = "feed", checkpoint: bool = True, profile: str = "strict") -> ImportResult:
     """Load the deliveries in `landing` (feed name -> landing table) into the
-    store and write the new store, rejects and counters under `out`."""
+    store and write the new store, rejects and counters under `out`.
+
+    `profile="strict"` applies every field rule.  `profile="lenient"` only
+    checks that the fields a record needs are present (survey records always
+    are; web elements need all three keys; external reviews need an id and a
+    rating), keeps customer fields as written, and rejects a record only when
+    it would break the store's constraints; records failing the presence
+    check are skipped without being counted."""
+    if profile not in ("strict", "lenient"):
+        raise ValueError(f"unknown profile {profile!r}")
     checkpoint_root(spark)
     work = os.path.join(out, "_work")
-    classified, status, added, file_rejects = classify(spark, tables, landing, work, order, checkpoint)
+    classified, status, added, file_rejects = classify(spark, tables, landing, work, order, checkpoint, profile)
     valid = classified.where("valid")
     inserted = _persist(spark, first_inserts(valid, tables.reviews), os.path.join(work, "inserted"))
 

@@ -65,6 +65,21 @@ def read_feed_files(spark: SparkSession, path: str, glob: str | None = None) ->
         *[F.col(f.name).cast(f.dataType) for f in LANDING.fields])
 
 
+def read_survey_files(spark: SparkSession, path: str) -> DataFrame:
+    """Survey CSV files (*.csv) under `path`, one delivery per file."""
+    return read_feed_files(spark, path, "*.csv")
+
+
+def read_web_files(spark: SparkSession, path: str) -> DataFrame:
+    """Web JSON files (*.json) under `path`, one delivery per file."""
+    return read_feed_files(spark, path, "*.json")
+
+
+def read_external_files(spark: SparkSession, path: str) -> DataFrame:
+    """External XML files (*.xml) under `path`, one delivery per file."""
+    return read_feed_files(spark, path, "*.xml")
+
+
 # --------------------------------------------------------------------------
 # per-file splitters (run inside mapInPandas, one call per delivery)
 

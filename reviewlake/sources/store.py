@@ -46,6 +46,25 @@ def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     return _conform(df, LANDING)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def create_store(spark: SparkSession, root: str) -> list[str]:
+    """Create each of the store's tables under `root` that does not exist yet,
+    empty and with its declared schema; existing tables and their data are
+    left alone.  Returns the names of the tables created."""
+    made = []
+    for name, schema in STORE_TABLES.items():
+        path = os.path.join(root, f"{name}.parquet")
+        if not _exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+            made.append(name)
+    return made
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Persist a table as Parquet.  The default mode refuses to overwrite, so a

@@ -110,3 +110,30 @@ def test_empty_reviews_give_null_keyword_counts(spark):
     kw = reports.complaint_keyword_counts(t.reviews).first().asDict()
     assert kw["late"] is None and kw["total_reviews"] == 0
     assert reports.sentiment_summary(t.reviews).count() == 0
+
+
+def test_lenient_profile(spark):
+    """Presence checks only; constraint breaches are rejected; skipped
+    records are not counted.  All records are made up for the test."""
+    csv_body = ("customer_id,name,email,region,rating,comments,review_date\n"
+                "1, Avery ,not-an-email, North ,5, Fine ,2024-01-01\n"
+                "2,Blake,b@example.com,West,x,Bad rating,2024-01-02\n"
+                "3,Casey,c@example.com,South,4,,\n")
+    json_body = ('[{"customer_id": 1, "rating": 4, "comments": "ok"}, {"customer_id": 1, "comments": "no rating"},'
+                 ' {"customer_id": 9, "rating": 4, "comments": "nobody"}]')
+    xml_body = ("<reviews><review><customer_id>1</customer_id><rating>5</rating></review>"
+                "<review><customer_id></customer_id><rating>5</rating></review></reviews>")
+    landing = {"survey": data.landing(spark, [("s.csv", data.RUN_DAY, csv_body)]),
+               "web": data.landing(spark, [("w.json", data.RUN_DAY, json_body)]),
+               "external": data.landing(spark, [("x.xml", data.RUN_DAY, xml_body)])}
+    out = tempfile.mkdtemp(prefix="lenient-")
+    res = importer.import_feeds(spark, data.empty_store(spark), landing, os.path.join(out, "a"), profile="lenient")
+    s = _stats(res)
+    assert (s["survey"]["total"], s["survey"]["reviews_inserted"], s["survey"]["skipped_validation"]) == (3, 2, 1)
+    assert s["survey"]["customers_inserted"] == 2
+    assert (s["web"]["total"], s["web"]["reviews_inserted"], s["web"]["skipped_validation"]) == (2, 1, 1)
+    assert (s["external"]["total"], s["external"]["reviews_inserted"]) == (1, 1)
+    names = {r["customer_id"]: r["name"] for r in res.tables.customers.collect()}
+    assert names[1] == " Avery "
+    again = importer.import_feeds(spark, res.tables, landing, os.path.join(out, "b"), profile="lenient")
+    assert all(r["reviews_inserted"] == 0 for r in again.stats.collect())
