@@ -127,10 +127,6 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
                  .join(stored_emails, "_ek", "left_anti"))
     accepted: DataFrame | None = None
     for _ in range(max_rounds):
-        if checkpoint:
-            remaining = remaining.checkpoint()
-        if remaining.limit(1).count() == 0:
-            break
         by_id = remaining.groupBy("customer_id").agg(F.min("seq").alias("_first"))
         by_email = remaining.groupBy("_ek").agg(F.min("seq").alias("_first"))
         winners = (remaining.join(by_id, ["customer_id"], "inner").where(F.col("seq") == F.col("_first"))
@@ -139,8 +135,13 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
         if checkpoint:
             winners = winners.checkpoint()
         accepted = winners if accepted is None else accepted.unionByName(winners)
-        remaining = (remaining.join(winners.select("customer_id"), "customer_id", "left_anti")
-                     .join(winners.select("_ek"), "_ek", "left_anti"))
+        rest = (remaining.join(winners.select("customer_id"), "customer_id", "left_anti")
+                .join(winners.select("_ek"), "_ek", "left_anti"))
+        if checkpoint:
+            rest = rest.checkpoint()
+        if rest.limit(1).count() == 0:
+            break
+        remaining = rest
     if accepted is None:
         return records.limit(0)
     return accepted

@@ -179,8 +179,10 @@ def web_errors() -> Column:
 def _with_known(df: DataFrame, known: DataFrame, seq: Column | None) -> DataFrame:
     """Add `_known`: the record's customer_id exists before the record's load position."""
     since = F.col("since") if "since" in known.columns else F.lit(None)
-    # One row per id: a stored customer (since NULL) wins over a later addition.
-    k = known.select("customer_id", since.alias("_since")).groupBy(
+    # Only the ids these records name matter; one row per id, where a stored
+    # customer (since NULL) wins over a later addition.
+    wanted = df.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    k = known.select("customer_id", since.alias("_since")).join(wanted, "customer_id", "left_semi").groupBy(
         F.col("customer_id").alias("_kid")).agg(
         F.when(F.count(F.when(F.col("_since").isNull(), 1)) > 0, F.lit(None))
         .otherwise(F.min("_since")).alias("_since"))

@@ -185,7 +185,10 @@ def first_inserts(valid: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     earlier valid record of this load has it.  One aggregate per key, so a
     key repeated many times is pre-aggregated before the shuffle."""
     keyed = valid.select("*", *integrate.review_key(F.col("customer_id"), F.col("feed"), F.col("comments")))
-    stored = integrate.stored_review_keys(stored_reviews)
+    # Only stored reviews of customers in this load can clash, so the stored
+    # comments are folded for those customers alone.
+    stored = integrate.stored_review_keys(
+        stored_reviews.join(valid.select("customer_id").distinct(), "customer_id", "left_semi"))
     fresh = keyed.join(stored, ["_kc", "_ks", "_kt"], "left_anti")
     cols = [c for c in valid.columns if c != "seq"]
     first = fresh.groupBy("_kc", "_ks", "_kt").agg(F.min(F.struct("seq", *cols)).alias("_f"))
