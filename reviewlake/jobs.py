@@ -588,3 +588,19 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 def run_lenient_import(spark: SparkSession, root: str, out: str | None = None):
     """The import under the lenient profile (presence checks and constraints only)."""
     return run_import(spark, root, out=out, profile="lenient")
+
+
+# ---- further reports --------------------------------------------------------------
+
+def source_rating_gap(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.source_rating_gap(t.reviews, t.products)
+
+
+def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return audits.rejects_by_reason(run_import(spark, root).rejects)
+
+
+def lenient_import(spark: SparkSession, root: str) -> DataFrame:
+    """Per-feed counters of the import under the lenient profile."""
+    return run_import(spark, root, profile="lenient").stats

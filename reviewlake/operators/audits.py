@@ -373,3 +373,18 @@ FROM ps JOIN l ON ps.sk = l.sk
 GROUP BY ps.customer_id, ps.ck HAVING count(*) >= 2
 ORDER BY 1, 2
 """
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """How many rejected records or files each reason accounts for, per feed
+    and level.  Reasons that quote the offending value are counted by kind
+    (the value and any customer number left out, so every "rating out of
+    range" counts together); reasons naming a missing field keep the name."""
+    reason = F.col("reason")
+    names_field = reason.startswith("empty field") | reason.startswith("missing/empty key")
+    kind = F.when(names_field, reason).otherwise(
+        F.trim(F.regexp_replace(F.regexp_replace(reason, r"'.*$", ""), r"\b\d+\b", "N")))
+    reasons = rejects.select("source", "level", F.explode("errors").alias("reason"))
+    return (reasons.groupBy("source", "level", kind.alias("reason"))
+            .agg(F.count(F.lit(1)).alias("records"))
+            .orderBy("source", F.col("records").desc(), "reason"))

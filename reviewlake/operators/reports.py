@@ -791,3 +791,52 @@ GROUP BY c.customer_id, c.name, c.email
 HAVING count(*) >= 2
 ORDER BY negative_reviews DESC, c.customer_id
 """
+
+
+def source_rating_gap(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: average rating of each feed source and the spread between
+    the best and worst source, to spot channels that rate a product apart.
+
+    Sources group ignoring case and accents, labelled by their smallest
+    member; only products reviewed through at least two sources are kept.
+    Reviews are aggregated per (product, raw source) before anything else."""
+    per_value = (reviews.where(F.col("product_id").isNotNull() & F.col("source").isNotNull())
+                 .groupBy("product_id", "source").agg(*rating_aggs()))
+    labels = (per_value.groupBy("source").agg(F.count(F.lit(1)).alias("_k")).withColumn("_sk", fold("source"))
+              .groupBy("_sk").agg(F.min("source").alias("_label")))
+    per_source = (per_value.withColumn("_sk", fold("source")).groupBy("product_id", "_sk")
+                  .agg(*rollup_rating_aggs()).join(labels, "_sk", "inner")
+                  .where(F.col("_m") > 0)
+                  .select("product_id", F.col("_label").alias("source"), F.col("_n").alias("n"), _avg()))
+    gaps = per_source.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sources"),
+        F.sum("n").cast("bigint").alias("total_reviews"),
+        F.max("avg_rating").alias("best_avg"), F.min("avg_rating").alias("worst_avg"),
+        F.max_by("source", F.struct("avg_rating", F.col("source"))).alias("best_source"),
+        F.min_by("source", F.struct("avg_rating", F.col("source"))).alias("worst_source"))
+    out = gaps.where(F.col("sources") >= 2).join(products.select("product_id", F.col("name").alias("product_name")),
+                                                 "product_id", "left")
+    return out.select("product_id", "product_name", F.col("sources").cast("bigint"), "total_reviews",
+                      "best_source", "best_avg", "worst_source", "worst_avg",
+                      F.round(F.col("best_avg") - F.col("worst_avg"), 2).alias("gap")).orderBy(
+        F.col("gap").desc(), "product_id")
+
+
+SOURCE_RATING_GAP_SQL = f"""
+WITH v AS (SELECT product_id, source, {S.fold('source')} AS sk, count(review_id) AS n, sum(rating) AS s,
+                  count(rating) AS m
+           FROM reviews WHERE product_id IS NOT NULL AND source IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT sk, min(source) AS label FROM v GROUP BY sk),
+ps AS (SELECT v.product_id, l.label AS source, sum(v.n) AS n, {S.mean_2dp('sum(v.s)', 'sum(v.m)')} AS avg_rating
+       FROM v JOIN l ON v.sk = l.sk GROUP BY v.product_id, l.label HAVING sum(v.m) > 0),
+g AS (SELECT product_id, count(*) AS sources, CAST(sum(n) AS BIGINT) AS total_reviews,
+             max(avg_rating) AS best_avg, min(avg_rating) AS worst_avg,
+             arg_max(source, (avg_rating, source)) AS best_source,
+             arg_min(source, (avg_rating, source)) AS worst_source
+      FROM ps GROUP BY product_id)
+SELECT g.product_id, p.name AS product_name, CAST(g.sources AS BIGINT) AS sources, g.total_reviews,
+       g.best_source, g.best_avg, g.worst_source, g.worst_avg, round(g.best_avg - g.worst_avg, 2) AS gap
+FROM g LEFT JOIN products p ON g.product_id = p.product_id
+WHERE g.sources >= 2
+ORDER BY gap DESC, g.product_id
+"""

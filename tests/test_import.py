@@ -115,3 +115,16 @@ def test_job_wrappers_share_one_run(spark):
     b = jobs.run_import(spark, root)
     assert a is b
     assert jobs.import_feeds(spark, root).count() == 3
+
+
+def test_rejects_by_reason_counts_every_reason(both):
+    from reviewlake.operators import audits
+    _, model, result = both
+    got = {(r["source"], r["reason"]): r["records"] for r in audits.rejects_by_reason(result.rejects).collect()
+           if r["level"] == "WARNING"}
+    total = sum(len(v) for v in model["errors"].values())
+    assert sum(got.values()) == total
+    empty = collections.Counter((k[0], e) for k, v in model["errors"].items() for e in v
+                                if e.startswith("empty field"))
+    for key, n in empty.items():
+        assert got[key] == n
