@@ -202,7 +202,8 @@ def _delivery_ids(df: DataFrame, start: int, id_col: str, order: str) -> DataFra
 
 
 def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame], out: str,
-                 order: str = "feed", checkpoint: bool = True, profile: str = "strict") -> ImportResult:
+                 order: str = "feed", checkpoint: bool = True, profile: str = "strict",
+                 write: str = "full") -> ImportResult:
     """Load the deliveries in `landing` (feed name -> landing table) into the
     store and write the new store, rejects and counters under `out`.
 
@@ -211,7 +212,14 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
     are; web elements need all three keys; external reviews need an id and a
     rating), keeps customer fields as written, and rejects a record only when
     it would break the store's constraints; records failing the presence
-    check are skipped without being counted."""
+    check are skipped without being counted.
+
+    `write="full"` writes complete new tables under `out`.  `write="delta"`
+    writes only the added customers, reviews and staging rows (as
+    `new_<table>`), for appending to a table format on a large store; the
+    returned tables then read the stored and the new rows together."""
+    if write not in ("full", "delta"):
+        raise ValueError(f"unknown write mode {write!r}")
     if profile not in ("strict", "lenient"):
         raise ValueError(f"unknown profile {profile!r}")
     checkpoint_root(spark)
@@ -262,20 +270,36 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
         (F.coalesce("_valid", zero) - F.coalesce("reviews_inserted", zero)).alias("skipped_duplicate"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in STATS.fields])
 
-    paths = {name: os.path.join(out, f"{name}.parquet") for name in
-             ("customers", "products", "reviews", "raw_web_feedback", "raw_xml_reviews", "rejects", "stats",
-              "staged_web", "staged_external")}
-    write_table(customers, paths["customers"])
-    write_table(tables.products, paths["products"])
-    write_table(reviews, paths["reviews"])
-    write_table(raw_web, paths["raw_web_feedback"])
-    write_table(raw_xml, paths["raw_xml_reviews"])
-    write_table(rejects, paths["rejects"])
-    write_table(stats, paths["stats"])
-    write_table(web_new.select("id", "file", "received_at", "position", "payload"), paths["staged_web"])
-    write_table(xml_new.select("id", "file", "received_at", "position", F.col("customer_id").cast("bigint"),
-                               F.col("rating").cast("int"), "comments"), paths["staged_external"])
-    read = {k: spark.read.parquet(v) for k, v in paths.items()}
+    staged_web = web_new.select("id", "file", "received_at", "position", "payload")
+    staged_external = xml_new.select("id", "file", "received_at", "position", F.col("customer_id").cast("bigint"),
+                                     F.col("rating").cast("int"), "comments")
+    side = {"rejects": rejects, "stats": stats, "staged_web": staged_web, "staged_external": staged_external}
+    if write == "delta":
+        # Only the rows this load adds are written; the caller appends them to
+        # its tables, and the returned tables read stored and new rows together.
+        added_rows = {"customers": added, "reviews": new_reviews, "raw_web_feedback": web_new.select("id", "payload"),
+                      "raw_xml_reviews": xml_new.select("id", F.col("customer_id").cast("bigint"),
+                                                        F.col("rating").cast("int"), "comments")}
+        read = {}
+        for name, df in {**{f"new_{k}": v for k, v in added_rows.items()}, **side}.items():
+            path = os.path.join(out, f"{name}.parquet")
+            write_table(df, path)
+            read[name] = spark.read.parquet(path)
+        stored = {"customers": tables.customers.select("customer_id", "name", "email", "region"),
+                  "reviews": tables.reviews.select(*REVIEW_COLUMNS),
+                  "raw_web_feedback": tables.raw_web_feedback.select("id", "payload"),
+                  "raw_xml_reviews": tables.raw_xml_reviews.select("id", "customer_id", "rating", "comments")}
+        new_tables = Tables(products=tables.products,
+                            **{k: v.unionByName(read[f"new_{k}"]) for k, v in stored.items()})
+        return ImportResult(new_tables, read["rejects"], read["stats"], read["staged_web"],
+                            read["staged_external"], out)
+    full = {"customers": customers, "products": tables.products, "reviews": reviews, "raw_web_feedback": raw_web,
+            "raw_xml_reviews": raw_xml}
+    read = {}
+    for name, df in {**full, **side}.items():
+        path = os.path.join(out, f"{name}.parquet")
+        write_table(df, path)
+        read[name] = spark.read.parquet(path)
     new_tables = Tables(customers=read["customers"], products=read["products"], reviews=read["reviews"],
                         raw_web_feedback=read["raw_web_feedback"], raw_xml_reviews=read["raw_xml_reviews"])
     return ImportResult(new_tables, read["rejects"], read["stats"], read["staged_web"], read["staged_external"],

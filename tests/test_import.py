@@ -128,3 +128,15 @@ def test_rejects_by_reason_counts_every_reason(both):
                                 if e.startswith("empty field"))
     for key, n in empty.items():
         assert got[key] == n
+
+
+def test_delta_write_matches_full_write(spark, both):
+    root, _, result = both
+    landing = {f: read_landing(spark, root, t) for f, t in
+               (("survey", "survey_files"), ("web", "web_files"), ("external", "xml_files"))}
+    delta = importer.import_feeds(spark, read_store(spark, root), landing,
+                                  os.path.join(result.out, "..", "delta"), write="delta")
+    for name in ("customers", "reviews", "raw_web_feedback", "raw_xml_reviews"):
+        a = sorted(tuple(r) for r in getattr(result.tables, name).collect())
+        b = sorted(tuple(r) for r in getattr(delta.tables, name).collect())
+        assert a == b, name
