@@ -9,10 +9,28 @@ operators, which take and return DataFrames.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import audits, cleaning, reports, views
-from reviewlake.sources.store import read_store, read_table
+from reviewlake.operators import (
+    approx,
+    arrivals,
+    audits,
+    cleaning,
+    identity,
+    integrate,
+    reports,
+    text_model,
+    validate,
+    views,
+)
+from reviewlake.plans import importer, integration
+from reviewlake.session import checkpoint_root, scratch_path
+from reviewlake.sources import feeds
+from reviewlake.sources.feeds import FEEDS
+from reviewlake.sources.store import read_landing, read_store, read_table, write_table
+from reviewlake.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, root: str):
@@ -249,40 +267,28 @@ def trim_comments(spark: SparkSession, root: str) -> DataFrame:
 # ---- feed files: checks, validation, bulk load -------------------------------
 
 def _splits(spark: SparkSession, root: str):
-    from reviewlake.sources import feeds
-    from reviewlake.sources.store import read_landing
     return (feeds.split_survey(feeds.deliveries(read_landing(spark, root, "survey_files"))),
             feeds.split_web(feeds.deliveries(read_landing(spark, root, "web_files"))),
             feeds.split_external(feeds.deliveries(read_landing(spark, root, "xml_files"))))
 
 
 def check_feed_files(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import validate
     return validate.check_feed_files(*_splits(spark, root))
 
 
 def validate_survey_rows(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import validate
-    from reviewlake.sources import feeds
-    from reviewlake.sources.store import read_landing
     split = feeds.split_survey(feeds.deliveries(read_landing(spark, root, "survey_files")))
     out = validate.validate_survey_rows(validate.survey_records(split))
     return out.select("file", "received_at", "position", "customer_id", "errors", "valid")
 
 
 def validate_web_records(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import validate
-    from reviewlake.sources import feeds
-    from reviewlake.sources.store import read_landing
     split = feeds.split_web(feeds.deliveries(read_landing(spark, root, "web_files")))
     out = validate.validate_web_records(validate.web_elements(split), read_table(spark, root, "customers"))
     return out.select("file", "received_at", "position", "customer_id", "rating", "valid", "errors")
 
 
 def validate_external_records(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import validate
-    from reviewlake.sources import feeds
-    from reviewlake.sources.store import read_landing
     split = feeds.split_external(feeds.deliveries(read_landing(spark, root, "xml_files")))
     out = validate.validate_external_records(validate.xml_reviews(split),
                                              read_table(spark, root, "customers"))
@@ -296,18 +302,14 @@ DEFAULT_RUN_DATE = "2025-01-01"
 
 
 def _survey_split(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.sources import feeds
-    from reviewlake.sources.store import read_landing
     return feeds.split_survey(feeds.deliveries(read_landing(spark, root, "survey_files")))
 
 
 def _bulk(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.bulk_load_survey(_survey_split(spark, root))
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
-    from reviewlake.session import scratch_path
     return out or scratch_path(spark, name)
 
 
@@ -316,8 +318,6 @@ def bulk_load_survey(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import integrate
-    from reviewlake.session import checkpoint_root
     checkpoint_root(spark)
     customers, _ = integrate.insert_new_customers(
         spark, read_table(spark, root, "customers"), integrate.survey_customer_records(_bulk(spark, root)))
@@ -325,49 +325,39 @@ def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import integrate
-    from reviewlake.session import checkpoint_root
     checkpoint_root(spark)
     return integrate.upsert_customers(spark, read_table(spark, root, "customers"), _bulk(spark, root))
 
 
 def append_survey_reviews(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.append_survey_reviews(read_table(spark, root, "reviews"), _bulk(spark, root))
 
 
 def extract_web_payloads(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.extract_web_payloads(read_table(spark, root, "raw_web_feedback"), run_date)
 
 
 def append_first_web_reviews(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.append_first_web_reviews(read_table(spark, root, "reviews"),
                                               read_table(spark, root, "raw_web_feedback"), run_date)
 
 
 def append_staged_xml(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.append_staged_xml(read_table(spark, root, "reviews"),
                                        read_table(spark, root, "raw_xml_reviews"), run_date)
 
 
 def dedup_incoming_reviews(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.dedup_incoming_reviews(read_table(spark, root, "raw_xml_reviews"),
                                             read_table(spark, root, "reviews"))
 
 
 def seed_products(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import integrate
     return integrate.seed_products(spark, read_table(spark, root, "products"))
 
 
 def integrate_staged_sources(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
                              out: str | None = None) -> DataFrame:
-    from reviewlake.plans import integration
-    from reviewlake.session import checkpoint_root
     checkpoint_root(spark)
     new, _ = integration.integrate_staged_sources(spark, _t(spark, root), _survey_split(spark, root),
                                                   run_date, _out(spark, "integrate", out))
@@ -376,8 +366,6 @@ def integrate_staged_sources(spark: SparkSession, root: str, run_date: str = DEF
 
 def integration_script(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
                        out: str | None = None) -> DataFrame:
-    from reviewlake.plans import integration
-    from reviewlake.session import checkpoint_root
     checkpoint_root(spark)
     _, sizes = integration.integration_script(spark, _t(spark, root), _survey_split(spark, root),
                                               run_date, _out(spark, "integration-script", out))
@@ -385,16 +373,11 @@ def integration_script(spark: SparkSession, root: str, run_date: str = DEFAULT_R
 
 
 def clean_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    import os as _os
-
-    from reviewlake.sources.store import write_table
     t = _t(spark, root)
     cleaned, counts = cleaning.clean_tables(t)
     path = _out(spark, "clean", out)
-    counts = counts.cache()
-    counts.count()
-    write_table(cleaned.customers, _os.path.join(path, "customers.parquet"))
-    write_table(cleaned.reviews, _os.path.join(path, "reviews.parquet"))
+    write_table(cleaned.customers, os.path.join(path, "customers.parquet"))
+    write_table(cleaned.reviews, os.path.join(path, "reviews.parquet"))
     return counts
 
 
@@ -404,22 +387,20 @@ _IMPORT_RUNS: dict = {}
 
 
 def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("survey", "web", "external"),
-               order: str = "feed", out: str | None = None, profile: str = "strict"):
+               order: str = "feed", out: str | None = None, profile: str = "strict", write: str = "full"):
     """Import the landing tables under `root` into a copy of its store.
 
     Results are written to a new folder (under the session's checkpoint
     folder unless `out` is given); repeated calls in one process for the same
-    store reuse the finished run."""
-    from reviewlake.plans import importer
-    from reviewlake.sources.feeds import FEEDS
-    from reviewlake.sources.store import read_landing
-    key = (root, feed_names, order, profile)
+    store reuse the finished run.  See `plans.importer.import_feeds` for the
+    profiles and write modes."""
+    key = (root, feed_names, order, profile, write)
     if out is None and key in _IMPORT_RUNS:
         return _IMPORT_RUNS[key]
     tables = {name: table for name, table, _ in FEEDS}
     landing = {f: read_landing(spark, root, tables[f]) for f in feed_names}
     result = importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order,
-                                   profile=profile)
+                                   profile=profile, write=write)
     if out is None:
         _IMPORT_RUNS[key] = result
     return result
@@ -465,44 +446,34 @@ def load_external_feed(spark: SparkSession, root: str) -> DataFrame:
 # ---- identity, approximate and text analytics ------------------------------------
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import identity
-    from reviewlake.session import checkpoint_root
     checkpoint_root(spark)
     return identity.customer_identity_clusters(spark, read_table(spark, root, "customers"), _bulk(spark, root))
 
 
 def customer_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import identity
     return identity.customer_identity_conflicts(read_table(spark, root, "customers"), _bulk(spark, root))
 
 
 def approx_region_engagement(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import approx
     t = _t(spark, root)
     return approx.approx_region_engagement(t.customers, t.reviews)
 
 
 def approx_distinct_reviewers_by_product(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import approx
     return approx.approx_distinct_reviewers_by_product(read_table(spark, root, "reviews"))
 
 
 def approx_top_comment_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    from reviewlake.operators import approx
     return approx.approx_top_comment_terms(read_table(spark, root, "reviews"), k)
 
 
 def comment_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import text_model
     predictions, metrics = text_model.comment_sentiment_model(read_table(spark, root, "reviews"))
     metrics.createOrReplaceTempView("comment_sentiment_model_metrics")
     return predictions
 
 
 def feed_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.operators import arrivals, validate
-    from reviewlake.sources import feeds
-    from reviewlake.sources.store import read_landing
     d = {name: feeds.deliveries(read_landing(spark, root, table)) for name, table, _ in feeds.FEEDS}
     status = validate.check_feed_files(feeds.split_survey(d["survey"]), feeds.split_web(d["web"]),
                                        feeds.split_external(d["external"]))
@@ -513,72 +484,59 @@ def feed_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_customers(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
     """Delete the customers in `ids` and their reviews; write both tables."""
-    import os as _os
 
-    from reviewlake.sources.store import write_table
     new = cleaning.delete_customers(_t(spark, root), ids)
     path = _out(spark, "delete-customers", out)
-    write_table(new.customers, _os.path.join(path, "customers.parquet"))
-    write_table(new.reviews, _os.path.join(path, "reviews.parquet"))
-    return spark.read.parquet(_os.path.join(path, "reviews.parquet"))
+    write_table(new.customers, os.path.join(path, "customers.parquet"))
+    write_table(new.reviews, os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(os.path.join(path, "reviews.parquet"))
 
 
 def delete_products(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
     """Delete the products in `ids`; their reviews stay with no product."""
-    import os as _os
 
-    from reviewlake.sources.store import write_table
     new = cleaning.delete_products(_t(spark, root), ids)
     path = _out(spark, "delete-products", out)
-    write_table(new.products, _os.path.join(path, "products.parquet"))
-    write_table(new.reviews, _os.path.join(path, "reviews.parquet"))
-    return spark.read.parquet(_os.path.join(path, "reviews.parquet"))
+    write_table(new.products, os.path.join(path, "products.parquet"))
+    write_table(new.reviews, os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(os.path.join(path, "reviews.parquet"))
 
 
 def rekey_ids(spark: SparkSession, root: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
     """Change customer ids by (old_id, new_id), checking collisions first."""
-    import os as _os
 
-    from reviewlake.sources.store import write_table
     new = cleaning.rekey_customers(_t(spark, root), mapping, check=True)
     path = _out(spark, "rekey", out)
-    write_table(new.customers, _os.path.join(path, "customers.parquet"))
-    write_table(new.reviews, _os.path.join(path, "reviews.parquet"))
-    return spark.read.parquet(_os.path.join(path, "reviews.parquet"))
+    write_table(new.customers, os.path.join(path, "customers.parquet"))
+    write_table(new.reviews, os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(os.path.join(path, "reviews.parquet"))
 
 
 # ---- streaming ------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    import os as _os
     base = _out(spark, name, None)
-    return _os.path.join(base, "checkpoint"), _os.path.join(base, "output")
+    return os.path.join(base, "checkpoint"), os.path.join(base, "output")
 
 
 def stream_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.streaming import jobs as streams
     ckpt, out = _stream_dirs(spark, "stream-monthly-trend")
     return streams.stream_monthly_trend(spark, streams.read_review_stream(spark, root, "reviews.parquet"), ckpt, out)
 
 
 def stream_flagged_reviews(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.streaming import jobs as streams
     ckpt, out = _stream_dirs(spark, "stream-flagged-reviews")
     return streams.stream_flagged_reviews(spark, streams.read_review_stream(spark, root, "reviews.parquet"),
                                           read_table(spark, root, "customers"), ckpt, out)
 
 
 def stream_product_ratings_merge(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.streaming import jobs as streams
     ckpt, out = _stream_dirs(spark, "stream-product-ratings")
     return streams.stream_product_ratings_merge(
         spark, streams.read_review_stream(spark, root, "reviews.parquet"), ckpt, out)
 
 
 def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    from reviewlake.session import checkpoint_root
-    from reviewlake.sources.feeds import FEEDS
-    from reviewlake.streaming import jobs as streams
     checkpoint_root(spark)
     ckpt, out = _stream_dirs(spark, "stream-feed-ingest")
     landing = {feed: streams.read_landing_stream(spark, root, f"{table}.parquet") for feed, table, _ in FEEDS}
