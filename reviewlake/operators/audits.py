@@ -343,17 +343,15 @@ ORDER BY kept_review_id
 def cross_source_duplicates(reviews: DataFrame) -> DataFrame:
     """Comments one customer sent through two or more sources.
 
-    Source labels are the smallest member of each case- and accent-insensitive
-    source group among the reviews considered."""
+    Within each (customer, comment) group, sources are grouped ignoring case
+    and accents, and each source group is labelled by its smallest member
+    among the group's reviews."""
     base = (reviews.where(F.col("source").isNotNull())
             .select("customer_id", "source", strip("comments").alias("_c"))
             .where(F.col("_c") != "")
             .withColumn("_sk", fold("source")).withColumn("_ck", fold("_c")))
-    labels = (base.groupBy("source").agg(F.count(F.lit(1)).alias("_n")).withColumn("_sk", fold("source"))
-              .groupBy("_sk").agg(F.min("source").alias("_label")))
     per_source = base.groupBy("customer_id", "_ck", "_sk").agg(
-        F.min("_c").alias("_cmin"), F.count(F.lit(1)).alias("_n"))
-    per_source = per_source.join(labels, "_sk", "inner")
+        F.min("source").alias("_label"), F.min("_c").alias("_cmin"), F.count(F.lit(1)).alias("_n"))
     groups = per_source.groupBy("customer_id", "_ck").agg(
         F.min("_cmin").alias("comments"), F.array_sort(F.collect_list("_label")).alias("sources"),
         F.sum("_n").cast("bigint").alias("review_count"), F.count(F.lit(1)).alias("_k"))
@@ -365,12 +363,9 @@ CROSS_SOURCE_DUPLICATES_SQL = f"""
 WITH b AS (SELECT customer_id, source, {S.strip('comments')} AS c, {S.fold('source')} AS sk,
                   {S.fold(S.strip('comments'))} AS ck
            FROM reviews WHERE source IS NOT NULL AND {S.strip('comments')} <> ''),
-l AS (SELECT sk, min(source) AS label FROM b GROUP BY sk),
-ps AS (SELECT b.customer_id, b.ck, b.sk, min(b.c) AS cmin, count(*) AS n FROM b GROUP BY 1, 2, 3)
-SELECT ps.customer_id, min(ps.cmin) AS comments, list_sort(list(l.label)) AS sources,
-       CAST(sum(ps.n) AS BIGINT) AS review_count
-FROM ps JOIN l ON ps.sk = l.sk
-GROUP BY ps.customer_id, ps.ck HAVING count(*) >= 2
+ps AS (SELECT customer_id, ck, sk, min(source) AS label, min(c) AS cmin, count(*) AS n FROM b GROUP BY 1, 2, 3)
+SELECT customer_id, min(cmin) AS comments, list_sort(list(label)) AS sources, CAST(sum(n) AS BIGINT) AS review_count
+FROM ps GROUP BY customer_id, ck HAVING count(*) >= 2
 ORDER BY 1, 2
 """
 

@@ -672,37 +672,28 @@ def region_category_satisfaction(reviews: DataFrame, customers: DataFrame,
                                  products: DataFrame) -> DataFrame:
     """Average rating and satisfaction rate per (region, category) pair.
 
-    Labels are taken per region group and per category group over the
-    joined reviews, so one region keeps one label across categories.
-    """
+    Each output group is a pair of case- and accent-insensitive region and
+    category groups, labelled by the smallest region and category among its
+    reviews.  Reviews are aggregated per raw (region, category) first."""
     c = customers.select("customer_id", "region")
     p = products.select("product_id", "category")
     j = (reviews.select("customer_id", "product_id", "review_id", "rating")
          .join(c, "customer_id", "inner").join(p, "product_id", "inner"))
     per_value = j.groupBy("region", "category").agg(*rating_aggs())
-    pairs = (per_value.withColumn("_rk", fold("region")).withColumn("_ck", fold("category"))
-             .groupBy("_rk", "_ck").agg(F.min("region").alias("_rmin"), F.min("category").alias("_cmin"),
-                                         *rollup_rating_aggs()))
-    rlabel = pairs.groupBy("_rk").agg(F.min("_rmin").alias("region"))
-    clabel = pairs.groupBy("_ck").agg(F.min("_cmin").alias("category"))
-    out = (pairs.join(rlabel, pairs["_rk"].eqNullSafe(rlabel["_rk"])).drop(rlabel["_rk"])
-           .join(clabel, pairs["_ck"].eqNullSafe(clabel["_ck"])).drop(clabel["_ck"]))
-    out = out.select("region", "category", F.col("_n").alias("total_reviews"), _avg(),
-                     pct_1dp("_pos", "_n").alias("satisfaction_rate_pct"))
+    pairs = (per_value.groupBy(fold("region").alias("_rk"), fold("category").alias("_ck"))
+             .agg(F.min("region").alias("region"), F.min("category").alias("category"), *rollup_rating_aggs()))
+    out = pairs.select("region", "category", F.col("_n").alias("total_reviews"), _avg(),
+                       pct_1dp("_pos", "_n").alias("satisfaction_rate_pct"))
     return out.orderBy(F.col("region").asc_nulls_first(), F.col("category").asc_nulls_first())
 
 
 REGION_CATEGORY_SATISFACTION_SQL = f"""
-WITH j AS (SELECT {S.fold('c.region')} AS rk, {S.fold('p.category')} AS ck, c.region, p.category, r.*
-           FROM reviews r JOIN customers c ON r.customer_id = c.customer_id
-           JOIN products p ON r.product_id = p.product_id),
-rl AS (SELECT rk, min(region) AS label FROM j GROUP BY rk),
-cl AS (SELECT ck, min(category) AS label FROM j GROUP BY ck),
-g AS (SELECT rk, ck, count(*) AS n, sum(rating) AS s, count(rating) AS m,
-             count(*) FILTER (WHERE rating >= 4) AS pos FROM j GROUP BY rk, ck)
-SELECT rl.label AS region, cl.label AS category, CAST(g.n AS BIGINT) AS total_reviews,
-       {S.mean_2dp('g.s', 'g.m')} AS avg_rating, {S.pct_1dp('g.pos', 'g.n')} AS satisfaction_rate_pct
-FROM g JOIN rl ON g.rk IS NOT DISTINCT FROM rl.rk JOIN cl ON g.ck IS NOT DISTINCT FROM cl.ck
+SELECT min(c.region) AS region, min(p.category) AS category, CAST(count(*) AS BIGINT) AS total_reviews,
+       {S.mean_2dp('sum(r.rating)', 'count(r.rating)')} AS avg_rating,
+       {S.pct_1dp('count(*) FILTER (WHERE r.rating >= 4)', 'count(*)')} AS satisfaction_rate_pct
+FROM reviews r JOIN customers c ON r.customer_id = c.customer_id
+JOIN products p ON r.product_id = p.product_id
+GROUP BY {S.fold('c.region')}, {S.fold('p.category')}
 ORDER BY region NULLS FIRST, category NULLS FIRST
 """
 
