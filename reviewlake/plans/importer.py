@@ -30,7 +30,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.checks import date_text_value, int_text_value
@@ -195,10 +195,32 @@ def first_inserts(valid: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     return first.select("_f.*")
 
 
-def _delivery_ids(df: DataFrame, start: int, id_col: str, order: str) -> DataFrame:
-    rank = F.col("seq")
-    return integrate.ids_in_load_order(
-        df, ["feed", "file", "received_at"], [rank["a"], rank["b"], rank["c"]], "position", start, id_col)
+def number_inserted(inserted: DataFrame, review_start: int, stage_starts: dict[str, int]) -> DataFrame:
+    """New ids for inserted records in load order, in one pass.
+
+    Rows are numbered within their delivery (one file), and each delivery
+    gets two offsets from running sums over the small table of delivery
+    sizes: over all feeds for review ids, and within its feed for the
+    staging-table ids.  Adds `review_id` and `stage_id` (NULL for feeds
+    without a staging table)."""
+    key = ["feed", "file", "received_at"]
+    seq = F.col("seq")
+    sizes = inserted.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"), F.first(seq["a"]).alias("_a"),
+                                       F.first(seq["b"]).alias("_b"))
+    order = [F.col("_a"), F.col("_b"), F.col("file"), F.col("received_at"), F.col("feed")]
+    earlier = Window.partitionBy(F.lit(0)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_feed = Window.partitionBy("feed").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*key, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_all"),
+                           F.coalesce(F.sum("_size").over(earlier_in_feed), F.lit(0)).alias("_own"))
+    rn = F.row_number().over(Window.partitionBy(*key).orderBy("position"))
+    numbered = inserted.withColumn("_rn", rn).join(offsets, key, "inner")
+    stage_start = None
+    for feed, start in stage_starts.items():
+        cond = F.col("feed") == feed
+        stage_start = F.when(cond, F.lit(start)) if stage_start is None else stage_start.when(cond, F.lit(start))
+    return (numbered.withColumn("review_id", (F.lit(review_start) + F.col("_all") + F.col("_rn")).cast("bigint"))
+            .withColumn("stage_id", (stage_start + F.col("_own") + F.col("_rn")).cast("bigint"))
+            .drop("_rn", "_all", "_own"))
 
 
 def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame], out: str,
@@ -226,20 +248,19 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
     work = os.path.join(out, "_work")
     classified, status, added, file_rejects = classify(spark, tables, landing, work, order, checkpoint, profile)
     valid = classified.where("valid")
-    inserted = _persist(spark, first_inserts(valid, tables.reviews), os.path.join(work, "inserted"))
+    inserted = first_inserts(valid, tables.reviews)
 
-    review_start = integrate.max_id(tables.reviews, "review_id")
-    new_reviews = _delivery_ids(inserted, review_start, "review_id", order)
+    numbered = _persist(spark, number_inserted(
+        inserted, integrate.max_id(tables.reviews, "review_id"),
+        {"web": integrate.max_id(tables.raw_web_feedback, "id"),
+         "external": integrate.max_id(tables.raw_xml_reviews, "id")}), os.path.join(work, "numbered"))
     product = F.when(F.col("feed") == "survey", 1).when(F.col("feed") == "web", 2).otherwise(3)
-    new_reviews = new_reviews.select(
+    new_reviews = numbered.select(
         "review_id", F.col("customer_id").cast("bigint"), product.cast("bigint").alias("product_id"),
         F.col("rating").cast("int"), "comments", F.col("review_date").cast("date"),
         F.col("feed").alias("source"))
-
-    web_ins = inserted.where(F.col("feed") == "web")
-    web_new = _delivery_ids(web_ins, integrate.max_id(tables.raw_web_feedback, "id"), "id", order)
-    xml_ins = inserted.where(F.col("feed") == "external")
-    xml_new = _delivery_ids(xml_ins, integrate.max_id(tables.raw_xml_reviews, "id"), "id", order)
+    web_new = numbered.where(F.col("feed") == "web").withColumn("id", F.col("stage_id"))
+    xml_new = numbered.where(F.col("feed") == "external").withColumn("id", F.col("stage_id"))
 
     customers = tables.customers.select("customer_id", "name", "email", "region").unionByName(added)
     reviews = tables.reviews.select(*REVIEW_COLUMNS).unionByName(new_reviews)
@@ -255,7 +276,7 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
     per_feed = classified.groupBy(F.col("feed").alias("source")).agg(
         F.count(F.lit(1)).alias("total"), F.count(F.when(~F.col("valid"), 1)).alias("skipped_validation"),
         F.count(F.when(F.col("valid"), 1)).alias("_valid"))
-    ins_counts = inserted.groupBy(F.col("feed").alias("source")).agg(F.count(F.lit(1)).alias("reviews_inserted"))
+    ins_counts = numbered.groupBy(F.col("feed").alias("source")).agg(F.count(F.lit(1)).alias("reviews_inserted"))
     n_added = added.agg(F.count(F.lit(1)).alias("customers_inserted")).select(
         F.lit("survey").alias("source"), "customers_inserted")
     feeds_present = spark.createDataFrame([(f,) for f in FEED_ORDER if f in landing], "source string")
