@@ -308,14 +308,17 @@ def _null_safe_key_cond(a: DataFrame, b: DataFrame) -> Column:
 
 def dedup_incoming_reviews(raw_xml: DataFrame, reviews: DataFrame, source: str = "external") -> DataFrame:
     """Staged rows kept by first-wins de-duplication against stored reviews
-    and earlier staged rows (smaller id), with NULL equal to NULL."""
+    and earlier staged rows (smaller id), with NULL equal to NULL: the first
+    row of each key, unless a stored review has the key."""
     inc = raw_xml.select("id", "customer_id", "rating", strip("comments").alias("comments"))
     inc = inc.select("*", *review_key(F.col("customer_id"), F.lit(source), F.col("comments")))
-    stored = stored_review_keys(reviews)
-    fresh = inc.join(stored, _null_safe_key_cond(inc, stored), "left_anti")
-    first = fresh.groupBy("_kc", "_ks", "_kt").agg(
+    # First row per key before the stored lookup: combines map-side, so a
+    # heavily repeated key is one row by the time it is joined.
+    first = inc.groupBy("_kc", "_ks", "_kt").agg(
         F.min(F.struct("id", "customer_id", "rating", "comments")).alias("_f"))
-    return first.select("_f.id", "_f.customer_id", "_f.rating", "_f.comments").orderBy("id")
+    stored = stored_review_keys(reviews)
+    fresh = first.join(stored, _null_safe_key_cond(first, stored), "left_anti")
+    return fresh.select("_f.id", "_f.customer_id", "_f.rating", "_f.comments").orderBy("id")
 
 
 def integrate_staged_sources(spark: SparkSession, tables: Tables, bulk: DataFrame,

@@ -181,18 +181,20 @@ def classify(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame],
 
 
 def first_inserts(valid: DataFrame, stored_reviews: DataFrame) -> DataFrame:
-    """Valid records that insert: no stored review has their key, and no
-    earlier valid record of this load has it.  One aggregate per key, so a
-    key repeated many times is pre-aggregated before the shuffle."""
+    """Valid records that insert: the first record of its key in load order,
+    when no stored review has that key.
+
+    Taking the first record per key comes before the lookup in the stored
+    reviews: that aggregate combines map-side, so a key repeated in a large
+    share of the load costs one row per task, and the lookup then joins one
+    row per key.  Only stored reviews of customers in this load can clash,
+    so stored comments are folded for those customers alone."""
     keyed = valid.select("*", *integrate.review_key(F.col("customer_id"), F.col("feed"), F.col("comments")))
-    # Only stored reviews of customers in this load can clash, so the stored
-    # comments are folded for those customers alone.
+    cols = [c for c in valid.columns if c != "seq"]
+    first = keyed.groupBy("_kc", "_ks", "_kt").agg(F.min(F.struct("seq", *cols)).alias("_f"))
     stored = integrate.stored_review_keys(
         stored_reviews.join(valid.select("customer_id").distinct(), "customer_id", "left_semi"))
-    fresh = keyed.join(stored, ["_kc", "_ks", "_kt"], "left_anti")
-    cols = [c for c in valid.columns if c != "seq"]
-    first = fresh.groupBy("_kc", "_ks", "_kt").agg(F.min(F.struct("seq", *cols)).alias("_f"))
-    return first.select("_f.*")
+    return first.join(stored, ["_kc", "_ks", "_kt"], "left_anti").select("_f.*")
 
 
 def number_inserted(inserted: DataFrame, review_start: int, stage_starts: dict[str, int]) -> DataFrame:
