@@ -180,7 +180,7 @@ def classify(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame],
     return classified, status, added, _file_rejects(status)
 
 
-def first_inserts(valid: DataFrame, stored_reviews: DataFrame) -> DataFrame:
+def first_inserts(valid: DataFrame, stored_reviews: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Valid records that insert: the first record of its key in load order,
     when no stored review has that key.
 
@@ -188,10 +188,14 @@ def first_inserts(valid: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     reviews: that aggregate combines map-side, so a key repeated in a large
     share of the load costs one row per task, and the lookup then joins one
     row per key.  Only stored reviews of customers in this load can clash,
-    so stored comments are folded for those customers alone."""
+    so stored comments are folded for those customers alone.  The per-key
+    firsts are checkpointed so the optimizer cannot move the lookup back
+    under the aggregate."""
     keyed = valid.select("*", *integrate.review_key(F.col("customer_id"), F.col("feed"), F.col("comments")))
     cols = [c for c in valid.columns if c != "seq"]
     first = keyed.groupBy("_kc", "_ks", "_kt").agg(F.min(F.struct("seq", *cols)).alias("_f"))
+    if checkpoint:
+        first = first.checkpoint()
     stored = integrate.stored_review_keys(
         stored_reviews.join(valid.select("customer_id").distinct(), "customer_id", "left_semi"))
     return first.join(stored, ["_kc", "_ks", "_kt"], "left_anti").select("_f.*")
@@ -250,7 +254,7 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
     work = os.path.join(out, "_work")
     classified, status, added, file_rejects = classify(spark, tables, landing, work, order, checkpoint, profile)
     valid = classified.where("valid")
-    inserted = first_inserts(valid, tables.reviews)
+    inserted = first_inserts(valid, tables.reviews, checkpoint)
 
     numbered = _persist(spark, number_inserted(
         inserted, integrate.max_id(tables.reviews, "review_id"),
