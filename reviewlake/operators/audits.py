@@ -265,33 +265,40 @@ SCORECARD_METRICS = [
 
 
 def data_quality_scorecard(customers: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row combining every audit count of the store."""
+    """One row combining every audit count of the store.
+
+    Review-level counts, orphans and unknown products included, come from one
+    aggregate over reviews left-joined to the distinct customer and product
+    keys; customer- and product-level counts from one pass each."""
     r = F.col("rating")
-    review_counts = reviews.agg(
+    cust_keys = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_has_c", F.lit(True))
+    prod_keys = products.select(F.col("product_id").alias("_pid")).distinct().withColumn("_has_p", F.lit(True))
+    flagged = (reviews.join(cust_keys, reviews["customer_id"] == cust_keys["_cid"], "left")
+               .join(prod_keys, F.col("product_id") == prod_keys["_pid"], "left"))
+    review_counts = flagged.agg(
         F.count(F.lit(1)).alias("total_reviews"),
+        F.count(F.when(F.col("_has_c").isNull(), 1)).alias("orphaned_reviews"),
         F.count(F.when((r < 1) | (r > 5), 1)).alias("invalid_ratings"),
         F.count(F.when(r.isNull(), 1)).alias("null_ratings"),
         F.count(F.when(F.col("review_date").isNull(), 1)).alias("null_dates"),
         F.count(F.when(F.col("product_id").isNull(), 1)).alias("null_products"),
+        F.count(F.when(F.col("product_id").isNotNull() & F.col("_has_p").isNull(), 1)).alias("unknown_products"),
         F.count(F.when(F.col("comments").isNull(), 1)).alias("null_comments"),
         F.count(F.when(strip("comments") == "", 1)).alias("blank_comments"))
     review_rows = review_counts.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
         for m in review_counts.columns])).alias("x")).select("x.metric", "x.value")
-    unknown = (reviews.where(F.col("product_id").isNotNull())
-               .join(products.select("product_id"), "product_id", "left_anti"))
     keys = _key_counts(reviews).agg((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("v"))
+    reviewed_customers = reviews.select("customer_id").distinct()
+    reviewed_products = reviews.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     rows = _union([
         review_rows,
-        _metric(orphan_rows(reviews, customers), "orphaned_reviews", F.count(F.lit(1))),
-        _metric(unknown, "unknown_products", F.count(F.lit(1))),
         _metric(keys, "duplicate_keys", F.first("v")),
         _metric(customers, "customers_without_region",
                 F.count(F.when(F.col("region").isNull() | (F.col("region") == ""), 1))),
-        _metric(customers.join(reviews.select("customer_id"), "customer_id", "left_anti"),
+        _metric(customers.join(reviewed_customers, "customer_id", "left_anti"),
                 "customers_without_reviews", F.count(F.lit(1))),
-        _metric(products.join(reviews.select("product_id").where(F.col("product_id").isNotNull()),
-                              "product_id", "left_anti"),
+        _metric(products.join(reviewed_products, "product_id", "left_anti"),
                 "products_without_reviews", F.count(F.lit(1))),
     ])
     wide = rows.groupBy().pivot("metric", SCORECARD_METRICS).agg(F.first("value"))
