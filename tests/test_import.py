@@ -140,3 +140,22 @@ def test_delta_write_matches_full_write(spark, both):
         a = sorted(tuple(r) for r in getattr(result.tables, name).collect())
         b = sorted(tuple(r) for r in getattr(delta.tables, name).collect())
         assert a == b, name
+
+
+def test_import_does_not_depend_on_partition_count(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    landing = {f: read_landing(spark, root, t) for f, t in
+               (("survey", "survey_files"), ("web", "web_files"), ("external", "xml_files"))}
+    out = tempfile.mkdtemp(prefix="import-partitions-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            res = importer.import_feeds(spark, read_store(spark, root), landing, os.path.join(out, n))
+            results.append((sorted(tuple(r) for r in res.tables.reviews.collect()),
+                            sorted(tuple(r) for r in res.tables.customers.collect()),
+                            sorted((r["source"], r["file"], r["position"]) for r in res.rejects.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
