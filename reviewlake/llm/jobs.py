@@ -8,13 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.llm import decontaminate, mixing, passage_dedup, sharding, simhash, window_dedup
+from reviewlake.llm import (
+    decontaminate,
+    html_text,
+    line_quality,
+    mixing,
+    passage_dedup,
+    sharding,
+    simhash,
+    toxicity,
+    window_dedup,
+)
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def line_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures of each document and whether its lines pass the rules."""
+    return line_quality.clean_lines(_read(spark, root, "documents"), with_text=False)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without 200-byte passages that occur twice."""
     return passage_dedup.remove_repeated_passages(spark, _read(spark, root, "documents"), with_text=False)
@@ -46,3 +61,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def byte_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of each document in 40 shards of nearly equal bytes."""
     return sharding.shard_by_bytes(_read(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learnt from the labelled ones."""
+    return toxicity.score_documents(spark, _read(spark, root, "documents"), _read(spark, root, "labels"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of each web page."""
+    return html_text.extract_main_text(_read(spark, root, "pages"))
