@@ -4,9 +4,9 @@ Links come from stored customers and from survey records: an id is linked
 to its email key (stripped, ignoring case and accents).  Clusters are the
 connected components of the id-email graph.  Each email becomes a star of
 edges from its smallest id to the others (never all pairs of a group), and
-components come from iterated minimum-label propagation with pointer
-jumping: every round is a join and a group-by, and the number of rounds
-grows with the logarithm of the longest chain rather than its length.
+components come from iterated minimum-label propagation with hooking and
+pointer jumping: every round is a few joins and group-bys, and the number of
+rounds grows with the logarithm of the longest chain rather than its length.
 """
 
 from __future__ import annotations
@@ -36,33 +36,38 @@ def _star_edges(links: DataFrame) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
-                         checkpoint: bool = True, max_rounds: int = 200) -> DataFrame:
+                         checkpoint: bool = True) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    `edges` has columns u, v; `nodes` has column node.  Each round takes the
-    smallest label among a node and its neighbours, then jumps each label to
-    its own label (pointer jumping), which roughly halves the remaining
-    distance per round.  Labels only decrease and stop when nothing changes.
+    `edges` has columns u, v; `nodes` has column node and holds every end of
+    an edge.  In each round a node hands the smallest label among itself and
+    its neighbours to itself and to the node its current label names, and then
+    every label jumps to its own label.  Labels only decrease, and the loop
+    ends when none changed; chains need a number of rounds that grows with the
+    logarithm of their length, in whatever order their ids run.
     """
     e = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     if checkpoint:
         e = e.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nb = (e.join(labels, e["v"] == labels["node"]).groupBy(e["u"].alias("node"))
               .agg(F.min("label").alias("_nb")))
-        step = labels.join(nb, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label"))).alias("label"))
+        offers = labels.join(nb, "node").where(F.col("_nb") < F.col("label")).select(
+            F.explode(F.array("node", "label")).alias("_n"), "_nb")
+        best = offers.groupBy("_n").agg(F.min("_nb").alias("_best"))
+        step = labels.join(best, labels["node"] == best["_n"], "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", "_best").alias("label"))
+        if checkpoint:
+            step = step.checkpoint()
         hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         jumped = step.join(hop, step["label"] == hop["_n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"))
+            "node", "_old", F.least("label", "_l").alias("label"))
         if checkpoint:
             jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") < F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+        changed = not jumped.where(F.col("label") < F.col("_old")).isEmpty()
+        labels = jumped.select("node", "label")
     return labels.select("node", F.col("label").alias("component"))
 
 
