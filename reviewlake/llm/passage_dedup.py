@@ -24,7 +24,7 @@ from reviewlake.llm.marks import keyed_texts, with_ranges
 from reviewlake.llm.suffix_sort import repeated_starts
 
 GRAM = 24
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 PIECE = "bucket long, piece binary, _id long, _text_key long, at int, open boolean, starts array<int>, sizes array<int>"
 RANGES = "_id long, _text_key long, starts array<int>, sizes array<int>"
 

@@ -26,6 +26,7 @@ from reviewlake.llm.marks import without
 SAMPLE = 1500
 SAMPLE_WINDOWS = 24
 SPAN, STEP = 48, 36
+STRETCH = 4 << 20
 SIZE, STATE = 16, 8
 TRIGRAMS = 1 << 14
 KNOWN_FROM = 3
@@ -272,7 +273,7 @@ def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame
     def scan(batches):
         for batch in batches:
             score, count = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for row, data, bounds in K.chunks(*K.text_buffer(batch.column(1))):
+            for row, data, bounds in K.chunks(*K.text_buffer(batch.column(1)), STRETCH):
                 hashes, codes, begin, place, first = read_words(data, bounds)
                 vectors, _ = _word_vectors(model.value, hashes, codes, begin)
                 at, text = windows(first, len(hashes), place)
