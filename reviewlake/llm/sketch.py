@@ -4,7 +4,7 @@ Every partition counts its own hashes in sparse cells, the partial sketches
 are merged slice by slice on the executors, and what remains is one bit per
 cell: "counted at least twice".  A hash that occurs twice always has all its
 bits set; a unique one has them only by collision.  The bits have a fixed
-size (`ROWS` times 2**`cell_bits` / 8 bytes, 64 MB by default), whatever the
+size (`ROWS` times 2**`cell_bits` / 8 bytes, 64 MB for 28), whatever the
 size of the corpus, which makes them safe to broadcast.  A fuller sketch lets
 more unique hashes through to the exact pass that follows; it loses none.
 """

@@ -23,7 +23,8 @@ from reviewlake.llm import kernels as K
 from reviewlake.llm import sketch
 from reviewlake.llm.marks import keyed_texts, with_ranges
 
-FOUND = "_key long, _check long, _id long, _text_key long, known boolean, starts array<int>, sizes array<int>"
+CELL_BITS = 29
+FOUND = "_key long, _check int, _id long, _text_key long, known boolean, starts array<int>, sizes array<int>"
 
 
 def _windows(column: pa.Array, width: int):
@@ -78,7 +79,8 @@ def repeated_windows(spark: SparkSession, texts: DataFrame, width: int, cell_bit
 
 
 def _rows(h, check, text, pos, ids, keys, known, width):
-    """One row per hash and text, with the ranges of words of its windows."""
+    """One row per hash and text, with the ranges of words of its windows.
+    Rows of one text follow each other, which shrinks them in the shuffle."""
     if not len(h):
         return
     new = np.ones(len(h), bool)
@@ -86,17 +88,18 @@ def _rows(h, check, text, pos, ids, keys, known, width):
     run = new.copy()
     run[1:] |= pos[1:] != pos[:-1] + 1
     runs = np.flatnonzero(run)
+    t, heads = text[new], pos[new]
     firsts = np.searchsorted(runs, np.flatnonzero(new))
     sizes = np.diff(np.append(runs, len(h))) + width - 1
-    t = text[new]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(h[new].view(np.int64)), pa.array(check[new].view(np.int64)), pa.array(ids[t]), pa.array(keys[t]),
-         pa.array(np.full(len(t), known)), _lists(pos[runs], firsts), _lists(sizes, firsts)],
-        ["_key", "_check", "_id", "_text_key", "known", "starts", "sizes"])
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(h[new].view(np.int64)), pa.array((check[new] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+         pa.array(ids[t]), pa.array(keys[t]), pa.array(np.full(len(t), known)), _lists(pos[runs], firsts),
+         _lists(sizes, firsts)], ["_key", "_check", "_id", "_text_key", "known", "starts", "sizes"])
+    yield rows.take(pa.array(np.lexsort((heads, t))))
 
 
 def remove_repeated_windows(spark: SparkSession, documents: DataFrame, width: int = 13,
-                            cell_bits: int = sketch.CELL_BITS, with_text: bool = True) -> DataFrame:
+                            cell_bits: int = CELL_BITS, with_text: bool = True) -> DataFrame:
     """Every document without the words covered by a repeated window.
 
     Returns doc_id, n_words, n_removed, kept_sha256 (SHA-256 of the remaining
