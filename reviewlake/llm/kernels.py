@@ -101,3 +101,25 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Mask of the positions inside any of the half-open ranges."""
     edge = np.bincount(starts, minlength=size + 1)[: size + 1] - np.bincount(ends, minlength=size + 1)[: size + 1]
     return np.cumsum(edge[:size]) > 0
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest value in every run of `width` values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def int_lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """An array column whose rows begin at `firsts` in `values`."""
+    offsets = np.append(firsts, len(values)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.asarray(values, np.int32)))
+
+
+def spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All indices of the runs that begin at `firsts` and have `counts` entries."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(firsts - before, counts) + np.arange(int(counts.sum()))

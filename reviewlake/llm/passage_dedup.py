@@ -29,16 +29,6 @@ PIECE = "bucket long, piece binary, _id long, _text_key long, at int, open boole
 RANGES = "_id long, _text_key long, starts array<int>, sizes array<int>"
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest value in every window of `width` values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
-
-
 def _pieces(column: pa.Array, length: int):
     """Per stretch of a text column: first row, bytes, bounds, and for each run
     of neighbouring suffixes in one bucket the bucket, start, number and text."""
@@ -48,7 +38,7 @@ def _pieces(column: pa.Array, length: int):
             continue
         at = np.arange(len(data) - gram + 1)
         grams = K.run_hashes(data, at, at + gram)
-        low = _smallest(grams, length - gram + 1)
+        low = K.smallest(grams, length - gram + 1)
         ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
         inside = K.covered(len(low), np.minimum(bounds[:-1], len(low)), np.minimum(ends, len(low)))
         new = inside.copy()
@@ -60,11 +50,6 @@ def _pieces(column: pa.Array, length: int):
         yield row, data, K.mix(low[start]), start, stop - start, np.searchsorted(bounds, start, "right") - 1, bounds
 
 
-def _lists(values, firsts) -> pa.Array:
-    offsets = np.append(firsts, len(values)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.asarray(values, np.int32)))
-
-
 def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray):
     """Join touching ranges of one text; all arrays sorted by text and start."""
     new = np.ones(len(text), bool)
@@ -79,13 +64,14 @@ def repeated_passages(spark: SparkSession, texts: DataFrame, length: int, cell_b
         for _, _, bucket, *_ in _pieces(batch.column(0), length):
             yield bucket
 
-    bits = sketch.repeated(spark, texts.select("text"), buckets, cell_bits)
+    packed = sketch.repeated(spark, texts.select("text"), buckets, cell_bits)
 
     def send(batches):
+        bits = sketch.unpack_bits(packed)
         for batch in batches:
             ids, keys = (batch.column(k).to_numpy() for k in (1, 2))
             for row, data, bucket, start, n, text, bounds in _pieces(batch.column(0), length):
-                keep = sketch.flagged(bucket, bits.value, cell_bits)
+                keep = sketch.flagged(bucket, bits, cell_bits)
                 bucket, start, n, text = bucket[keep], start[keep], n[keep], text[keep]
                 if not len(bucket):
                     continue
@@ -110,7 +96,7 @@ def repeated_passages(spark: SparkSession, texts: DataFrame, length: int, cell_b
                     first = np.flatnonzero(np.diff(t, prepend=-1))
                     u = t[first] + row
                     yield _batch(K.mix(keys[u].view(np.uint64)).view(np.int64), None, ids[u], keys[u], np.zeros(len(u)),
-                                 np.zeros(len(u), bool), _lists(a - bounds[t], first), _lists(b - a, first))
+                                 np.zeros(len(u), bool), K.int_lists(a - bounds[t], first), K.int_lists(b - a, first))
 
     def sort(batches):
         held, size = [], 0
@@ -198,7 +184,7 @@ def _sorted(table: pa.Table, length: int):
         each = np.arange(len(row))
         yield pa.RecordBatch.from_arrays(
             [pa.array(table.column("_id").to_numpy()[row]), pa.array(table.column("_text_key").to_numpy()[row]),
-             _lists(start, each), _lists(size, each)], ["_id", "_text_key", "starts", "sizes"])
+             K.int_lists(start, each), K.int_lists(size, each)], ["_id", "_text_key", "starts", "sizes"])
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, length: int = 200,

@@ -60,7 +60,7 @@ def _partial(hashes: list[np.ndarray], cell_bits: int) -> Iterator[pa.RecordBatc
 
 
 def repeated(spark: SparkSession, texts: DataFrame, hashes_of: Callable, cell_bits: int = CELL_BITS) -> Broadcast:
-    """Broadcast bits of the cells counted at least twice.
+    """Broadcast compressed bits of the cells counted at least twice.
 
     `hashes_of(batch)` yields arrays of 64-bit hashes for an Arrow batch of
     `texts`.
@@ -104,7 +104,12 @@ def repeated(spark: SparkSession, texts: DataFrame, hashes_of: Callable, cell_bi
     bits = np.zeros((ROWS, 1 << (cell_bits - slice_bits), max(1, (1 << slice_bits) // 8)), np.uint8)
     for r in slices.collect():
         bits[r["part"] >> 16, r["part"] & 0xFFFF] = np.frombuffer(r["bits"], np.uint8)
-    return spark.sparkContext.broadcast(bits.reshape(ROWS, -1))
+    return spark.sparkContext.broadcast(zstandard.ZstdCompressor(level=1).compress(bits.tobytes()))
+
+
+def unpack_bits(packed: Broadcast) -> np.ndarray:
+    """The bits of a broadcast sketch, one row for each hash function."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.value), np.uint8).reshape(ROWS, -1)
 
 
 def flagged(hashes: np.ndarray, bits: np.ndarray, cell_bits: int = CELL_BITS) -> np.ndarray:
