@@ -26,8 +26,9 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 
-# Combining marks (accents written as separate code points) removed by `fold`.
-MARKS = r"\p{M}+"
+# Accents written as separate code points, removed by `fold`.  They belong to no
+# script of their own; vowel signs of Indic or Thai words do, and stay.
+MARKS = r"[\p{M}&&\p{IsInherited}]+"
 
 # Complaint words in the order that decides a review's complaint type.
 COMPLAINT_ORDER = ("damaged", "late", "defective", "broken", "poor", "slow", "average")
@@ -55,12 +56,15 @@ def trim_spaces(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
+def _is_accent(mark: str) -> bool:
+    return unicodedata.name(mark, "").startswith("COMBINING ") or 0x64B <= ord(mark) <= 0x655
+
+
 @lru_cache(maxsize=1)
 def accent_table() -> tuple[str, str]:
     """Precomposed letters and their base letters, built from the Unicode
     canonical decompositions: every code point of the Basic Multilingual
-    Plane whose decomposition is one base character followed only by
-    combining marks."""
+    Plane whose decomposition is one base character followed only by accents."""
     src, dst = [], []
     for cp in range(0x80, 0x10000):
         if 0xD800 <= cp <= 0xDFFF:
@@ -68,7 +72,7 @@ def accent_table() -> tuple[str, str]:
         ch = chr(cp)
         parts = unicodedata.normalize("NFD", ch)
         if parts != ch and not unicodedata.category(parts[0]).startswith("M") and all(
-                unicodedata.category(x).startswith("M") for x in parts[1:]):
+                _is_accent(x) for x in parts[1:]):
             src.append(ch)
             dst.append(parts[0])
     return "".join(src), "".join(dst)
@@ -78,7 +82,7 @@ def fold(c: str | Column) -> Column:
     """Case- and accent-insensitive key of a text value.
 
     Lower-cases, replaces precomposed letters by their base letter and drops
-    combining marks, so 'Web' and 'web', 'Éast' and 'East', and 'Café' in
+    combining accents, so 'Web' and 'web', 'Éast' and 'East', and 'Café' in
     precomposed or combining form all give one key; leading and trailing
     spaces still make values differ.  The key is a plain string, so Spark
     groups and joins on it with hash aggregates and hash joins.  Labels come

@@ -420,9 +420,9 @@ def dedup_incoming_reviews(spark: SparkSession, root: str) -> DataFrame:
                                             read_table(spark, root, "reviews"))
 
 
-def seed_products(spark: SparkSession, root: str) -> DataFrame:
+def seed_products(spark: SparkSession, root: str, rows: list[tuple]) -> DataFrame:
     """Existing products unchanged plus each seed row whose id is absent."""
-    return integrate.seed_products(spark, read_table(spark, root, "products"))
+    return integrate.seed_products(spark, read_table(spark, root, "products"), rows)
 
 
 def integrate_staged_sources(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
@@ -459,27 +459,18 @@ def clean_tables(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 # ---- feed import ---------------------------------------------------------------
 
-_IMPORT_RUNS: dict = {}
-
-
 def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("survey", "web", "external"),
                order: str = "feed", out: str | None = None, profile: str = "strict", write: str = "full"):
     """Import the landing tables under `root` into a copy of its store.
 
     Results are written to a new folder (under the session's checkpoint
-    folder unless `out` is given); repeated calls in one process for the same
-    store reuse the finished run.  See `plans.importer.import_feeds` for the
-    profiles and write modes."""
-    key = (root, feed_names, order, profile, write)
-    if out is None and key in _IMPORT_RUNS:
-        return _IMPORT_RUNS[key]
+    folder unless `out` is given), and every call loads what has been
+    delivered by then.  See `plans.importer.import_feeds` for the profiles and
+    write modes."""
     tables = {name: table for name, table, _ in FEEDS}
     landing = {f: read_landing(spark, root, tables[f]) for f in feed_names}
-    result = importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order,
-                                   profile=profile, write=write)
-    if out is None:
-        _IMPORT_RUNS[key] = result
-    return result
+    return importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order,
+                                 profile=profile, write=write)
 
 
 def import_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -557,10 +548,11 @@ def approx_top_comment_terms(spark: SparkSession, root: str, k: int = 20) -> Dat
     return approx.approx_top_comment_terms(read_table(spark, root, "reviews"), k)
 
 
-def comment_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train, then predict for unrated reviews: (predictions, metrics)."""
+def comment_sentiment_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train on rated reviews and predict for unrated ones; the accuracy on held-out
+    reviews is written as table `metrics` under `out`."""
     predictions, metrics = text_model.comment_sentiment_model(read_table(spark, root, "reviews"))
-    metrics.createOrReplaceTempView("comment_sentiment_model_metrics")
+    write_table(metrics, os.path.join(_out(spark, "comment-sentiment", out), "metrics.parquet"))
     return predictions
 
 
@@ -572,6 +564,24 @@ def feed_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.feed_arrival_summary(d, status)
 
 
+def _deliveries(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return feeds.deliveries(read_landing(spark, root, table))
+
+
+def customer_region_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose last survey record names another region than the store."""
+    records = validate.survey_records(feeds.split_survey(_deliveries(spark, root, "survey_files")))
+    return identity.customer_region_changes(records, read_table(spark, root, "customers"))
+
+
+def review_backlog_by_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, how many records arrived how many days after their own date."""
+    return arrivals.delivery_lag(
+        validate.survey_records(feeds.split_survey(_deliveries(spark, root, "survey_files"))),
+        feeds.split_web(_deliveries(spark, root, "web_files")),
+        feeds.split_external(_deliveries(spark, root, "xml_files")))
+
+
 # ---- referential actions (ids given by the caller) ------------------------------
 
 def delete_customers(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
@@ -597,45 +607,58 @@ def delete_products(spark: SparkSession, root: str, ids: DataFrame, out: str | N
 def rekey_ids(spark: SparkSession, root: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
     """Change customer ids by (old_id, new_id), checking collisions first."""
 
-    new = cleaning.rekey_customers(_t(spark, root), mapping, check=True)
+    new = cleaning.rekey_customers(_t(spark, root), mapping)
     path = _out(spark, "rekey", out)
     write_table(new.customers, os.path.join(path, "customers.parquet"))
     write_table(new.reviews, os.path.join(path, "reviews.parquet"))
     return spark.read.parquet(os.path.join(path, "reviews.parquet"))
 
 
+def rekey_products(spark: SparkSession, root: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
+    """Change product ids by (old_id, new_id), checking collisions first."""
+    new = cleaning.rekey_products(_t(spark, root), mapping)
+    path = _out(spark, "rekey-products", out)
+    write_table(new.products, os.path.join(path, "products.parquet"))
+    write_table(new.reviews, os.path.join(path, "reviews.parquet"))
+    return spark.read.parquet(os.path.join(path, "reviews.parquet"))
+
+
 # ---- streaming ------------------------------------------------------------------
+# Each job keeps its progress and its output under `work`.  Called again with the
+# same folder it goes on where it stopped; without one it starts anew.
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = _out(spark, name, None)
+def _stream_dirs(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
+    base = _out(spark, name, work)
     return os.path.join(base, "checkpoint"), os.path.join(base, "output")
 
 
-def stream_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep the monthly trend current as reviews stream in."""
-    ckpt, out = _stream_dirs(spark, "stream-monthly-trend")
-    return streams.stream_monthly_trend(spark, streams.read_review_stream(spark, root, "reviews.parquet"), ckpt, out)
+    ckpt, out = _stream_dirs(spark, "stream-monthly-trend", work)
+    reviews = streams.read_review_stream(spark, *streams.table_source(spark, root, "reviews"))
+    return streams.stream_monthly_trend(spark, reviews, ckpt, out)
 
 
-def stream_flagged_reviews(spark: SparkSession, root: str) -> DataFrame:
+def stream_flagged_reviews(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append each arriving flagged review to a Parquet sink, exactly once."""
-    ckpt, out = _stream_dirs(spark, "stream-flagged-reviews")
-    return streams.stream_flagged_reviews(spark, streams.read_review_stream(spark, root, "reviews.parquet"),
-                                          read_table(spark, root, "customers"), ckpt, out)
+    ckpt, out = _stream_dirs(spark, "stream-flagged-reviews", work)
+    reviews = streams.read_review_stream(spark, *streams.table_source(spark, root, "reviews"))
+    return streams.stream_flagged_reviews(spark, reviews, read_table(spark, root, "customers"), ckpt, out)
 
 
-def stream_product_ratings_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every micro-batch into the product rating table under `table`."""
-    ckpt, out = _stream_dirs(spark, "stream-product-ratings")
-    return streams.stream_product_ratings_merge(
-        spark, streams.read_review_stream(spark, root, "reviews.parquet"), ckpt, out)
+def stream_product_ratings_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Merge every micro-batch into the product rating table."""
+    ckpt, out = _stream_dirs(spark, "stream-product-ratings", work)
+    reviews = streams.read_review_stream(spark, *streams.table_source(spark, root, "reviews"))
+    return streams.stream_product_ratings_merge(spark, reviews, ckpt, out)
 
 
-def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Ingest arriving deliveries of all feeds with the import's rules."""
     checkpoint_root(spark)
-    ckpt, out = _stream_dirs(spark, "stream-feed-ingest")
-    landing = {feed: streams.read_landing_stream(spark, root, f"{table}.parquet") for feed, table, _ in FEEDS}
+    ckpt, out = _stream_dirs(spark, "stream-feed-ingest", work)
+    landing = {feed: streams.read_landing_stream(spark, *streams.table_source(spark, root, table))
+               for feed, table, _ in FEEDS}
     return streams.stream_feed_ingest(spark, landing, root, ckpt, out)
 
 

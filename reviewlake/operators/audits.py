@@ -385,7 +385,7 @@ def rejects_by_reason(rejects: DataFrame) -> DataFrame:
     reason = F.col("reason")
     names_field = reason.startswith("empty field") | reason.startswith("missing/empty key")
     kind = F.when(names_field, reason).otherwise(
-        F.trim(F.regexp_replace(F.regexp_replace(reason, r"'.*$", ""), r"\b\d+\b", "N")))
+        F.trim(F.regexp_replace(F.regexp_replace(reason, r"(?s)'.*$", ""), r"\b\d+\b", "N")))
     reasons = rejects.select("source", "level", F.explode("errors").alias("reason"))
     return (reasons.groupBy("source", "level", kind.alias("reason"))
             .agg(F.count(F.lit(1)).alias("records"))

@@ -116,28 +116,37 @@ class KeyCollision(ValueError):
     """A new id equals an id that stays unmapped."""
 
 
-def rekey_collisions(customers: DataFrame, reviews: DataFrame, mapping: DataFrame) -> DataFrame:
-    """New ids that equal a customer id (of a customer or a review) that is
-    not itself being remapped."""
-    used = customers.select("customer_id").unionByName(reviews.select("customer_id")).distinct()
-    unmapped = used.join(mapping.select(F.col("old_id").alias("customer_id")), "customer_id", "left_anti")
-    return mapping.join(unmapped, mapping["new_id"] == unmapped["customer_id"], "left_semi")
-
-
-def rekey_customers(tables: Tables, mapping: DataFrame, check: bool = True) -> Tables:
-    """Change customer ids by an (old_id, new_id) mapping and carry the new
-    ids over to reviews.  Raises `KeyCollision` when a new id would equal an
-    unmapped customer id or two old ids map to one new id."""
-    mapping = mapping.select(F.col("old_id").cast("bigint"), F.col("new_id").cast("bigint"))
-    if check:
-        clash = rekey_collisions(tables.customers, tables.reviews, mapping).limit(1).count()
-        merged = mapping.groupBy("new_id").agg(F.count_distinct("old_id").alias("n")).where("n > 1")
-        if clash or merged.limit(1).count():
-            raise KeyCollision("new customer ids collide with existing or other new ids")
-
-    def remap(df: DataFrame) -> DataFrame:
-        cols = df.columns
-        j = df.join(mapping, df["customer_id"] == mapping["old_id"], "left")
-        return j.withColumn("customer_id", F.coalesce(F.col("new_id"), F.col("customer_id"))).select(*cols)
-
-    return tables.with_(customers=remap(tables.customers), reviews=remap(tables.reviews))
+def rekey_collisions(tables: list[DataFrame], key: str, mapping: DataFrame) -> DataFrame:
+    """New ids that equal an id in use that is not itself being remapped."""
+    used = tables[0].select(key)
+    for t in tables[1:]:
+        used = used.union(t.select(key))
+    unmapped = used.distinct().join(mapping.select(F.col("old_id").alias(key)), key, "left_anti")
+    return mapping.join(unmapped, mapping["new_id"] == unmapped[key], "left_semi")
+
+
+def _rekey(tables: list[DataFrame], key: str, mapping: DataFrame, in_use: list[DataFrame]) -> list[DataFrame]:
+    """The tables with `key` changed by an (old_id, new_id) mapping, all ids at
+    once.  Raises `KeyCollision` when a new id would equal an id in use that
+    keeps its value, or two old ids map to one new id."""
+    mapping = mapping.select(F.col("old_id").cast("bigint"), F.col("new_id").cast("bigint")).distinct()
+    merged = mapping.groupBy("new_id").agg(F.count_distinct("old_id").alias("n")).where("n > 1")
+    if not rekey_collisions(in_use, key, mapping).isEmpty() or not merged.isEmpty():
+        raise KeyCollision(f"new values of {key} collide with existing or other new ones")
+    return [df.join(mapping, df[key] == mapping["old_id"], "left")
+            .withColumn(key, F.coalesce("new_id", key)).select(*df.columns) for df in tables]
+
+
+def rekey_customers(tables: Tables, mapping: DataFrame) -> Tables:
+    """Change customer ids and carry the new ids over to reviews.  Ids that
+    only reviews use count as in use."""
+    both = [tables.customers, tables.reviews]
+    customers, reviews = _rekey(both, "customer_id", mapping, both)
+    return tables.with_(customers=customers, reviews=reviews)
+
+
+def rekey_products(tables: Tables, mapping: DataFrame) -> Tables:
+    """Change product ids and carry the new ids over to reviews; reviews
+    without a product stay without."""
+    products, reviews = _rekey([tables.products, tables.reviews], "product_id", mapping, [tables.products])
+    return tables.with_(products=products, reviews=reviews)

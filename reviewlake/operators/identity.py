@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.checks import int_text_value
 from reviewlake.functions.text import fold, strip
 
 
@@ -95,3 +96,18 @@ def customer_identity_conflicts(customers: DataFrame, bulk: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("records")).where(F.col("linked") >= 2)
     emails = by_email.select(F.lit("email").alias("kind"), "value", "linked", "records")
     return ids.unionByName(emails).orderBy("kind", "value")
+
+
+def customer_region_changes(survey_records: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stored customers whose last survey record names another region, with both
+    values.  Regions compare stripped and ignoring case and accents; a missing
+    or blank stored region differs from any."""
+    region = strip("region")
+    last = (survey_records.select(int_text_value("customer_id").alias("customer_id"),
+                                  F.struct("received_at", "file", "position", region.alias("region")).alias("_r"))
+            .where(F.col("customer_id").isNotNull() & (F.coalesce(F.col("_r.region"), F.lit("")) != ""))
+            .groupBy("customer_id").agg(F.max("_r")["region"].alias("survey_region")))
+    both = customers.select("customer_id", F.col("region").alias("stored_region")).join(last, "customer_id")
+    same = fold(strip("stored_region")) == fold("survey_region")
+    return both.where(~F.coalesce(same, F.lit(False))).select(
+        "customer_id", "stored_region", "survey_region").orderBy("customer_id")

@@ -21,13 +21,6 @@ from reviewlake.schemas import PRODUCTS
 from reviewlake.sources.feeds import SURVEY_FIELDS
 from reviewlake.sources.store import Tables
 
-# The store's default catalogue rows for the three feed products.
-DEFAULT_SEED_PRODUCTS = [
-    (1, "Wireless Headphones", "Electronics", "79.99"),
-    (2, "Running Shoes", "Footwear", "59.99"),
-    (3, "Kitchen Blender", "Appliances", "49.99"),
-]
-
 
 # --------------------------------------------------------------------------
 # ids
@@ -107,7 +100,7 @@ def _email_key(c: str | Column) -> Column:
 
 
 def first_wins_customers(spark: SparkSession, records: DataFrame, customers: DataFrame,
-                         checkpoint: bool = True, max_rounds: int = 10_000) -> DataFrame:
+                         checkpoint: bool = True) -> DataFrame:
     """Records that insert-if-absent would add, walking them in `seq` order.
 
     A record is added when neither its customer_id nor its email key belongs
@@ -126,7 +119,7 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
     remaining = (records.join(stored_ids, "customer_id", "left_anti")
                  .join(stored_emails, "_ek", "left_anti"))
     accepted: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         by_id = remaining.groupBy("customer_id").agg(F.min("seq").alias("_first"))
         by_email = remaining.groupBy("_ek").agg(F.min("seq").alias("_first"))
         winners = (remaining.join(by_id, ["customer_id"], "inner").where(F.col("seq") == F.col("_first"))
@@ -139,12 +132,9 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
                 .join(winners.select("_ek"), "_ek", "left_anti"))
         if checkpoint:
             rest = rest.checkpoint()
-        if rest.limit(1).count() == 0:
-            break
+        if rest.isEmpty():
+            return accepted
         remaining = rest
-    if accepted is None:
-        return records.limit(0)
-    return accepted
 
 
 def survey_customer_records(bulk: DataFrame) -> DataFrame:
@@ -214,9 +204,9 @@ def upsert_customers(spark: SparkSession, customers: DataFrame, bulk: DataFrame,
                     "email", F.when(hit, F.col("_region")).otherwise(F.col("region")).alias("region"))
 
 
-def seed_products(spark: SparkSession, products: DataFrame, rows: list[tuple] | None = None) -> DataFrame:
-    """Existing products unchanged plus each seed row whose id is absent."""
-    rows = rows if rows is not None else DEFAULT_SEED_PRODUCTS
+def seed_products(spark: SparkSession, products: DataFrame, rows: list[tuple]) -> DataFrame:
+    """Existing products unchanged plus each seed row (id, name, category,
+    price) whose id is absent."""
     seeds = spark.createDataFrame([(int(a), b, c, d) for a, b, c, d in rows],
                                   "product_id bigint, name string, category string, price string").select(
         "product_id", "name", "category", F.col("price").cast("decimal(10,2)").alias("price"))
@@ -256,8 +246,16 @@ def _json_int_strict(x: Column) -> Column:
 
 
 def extract_web_payloads(raw: DataFrame, run_date: str) -> DataFrame:
-    """Typed review rows from staged web payloads by path extraction."""
-    v = F.try_parse_json(F.col("payload"))
+    """Typed review rows from staged web payloads by path extraction.
+
+    A payload that is not exactly one JSON object gives NULLs.  The parser
+    stops after a first value, so the payload must also parse as the only
+    element of an array and as the value of a key.  Of a repeated key the last
+    value counts, which the session has to allow."""
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = (F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "payload", F.lit("}"))).isNotNull())
+    v = F.when(alone, F.try_parse_json(F.col("payload")))
     df = raw.withColumn("_v", v).withColumn(
         "_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
 

@@ -43,12 +43,14 @@ def _errors(*parts: Column) -> Column:
 # whole-file checks
 
 
+def _has_all_columns() -> Column:
+    return F.forall(F.array(*[F.lit(n) for n in SURVEY_FIELDS]), lambda n: F.array_contains(F.col("header"), n))
+
+
 def survey_file_status(split: DataFrame) -> DataFrame:
     """ok when the header names all seven survey columns exactly."""
     header = split.where(F.col("position") == 1)
-    has_all = F.forall(F.array(*[F.lit(n) for n in SURVEY_FIELDS]),
-                       lambda n: F.array_contains(F.col("header"), n))
-    return header.select(*KEY, F.lit("survey").alias("source"), has_all.alias("ok")).withColumn(
+    return header.select(*KEY, F.lit("survey").alias("source"), _has_all_columns().alias("ok")).withColumn(
         "reason", F.when(~F.col("ok"), F.lit(MISSING_COLUMNS)))
 
 
@@ -66,11 +68,6 @@ def check_feed_files(survey_split: DataFrame, web_split: DataFrame, xml_split: D
     return out.select("source", "file", "received_at", "ok", "reason")
 
 
-def _ok_records(split: DataFrame, status: DataFrame, min_position: int) -> DataFrame:
-    ok = status.where("ok").select(*KEY)
-    return split.where(F.col("position") >= min_position).join(ok, KEY, "left_semi")
-
-
 # --------------------------------------------------------------------------
 # survey
 
@@ -85,8 +82,7 @@ def _field_by_name(name: str) -> Column:
 
 def survey_records(split: DataFrame) -> DataFrame:
     """Records of loadable survey files, with the seven fields matched by header name."""
-    status = survey_file_status(split)
-    recs = _ok_records(split, status, 2)
+    recs = split.where((F.col("position") >= 2) & _has_all_columns())
     return recs.select(*KEY, "position", *[_field_by_name(n).alias(n) for n in SURVEY_FIELDS])
 
 
@@ -122,8 +118,7 @@ def validate_survey_rows(records: DataFrame) -> DataFrame:
 
 def web_elements(split: DataFrame) -> DataFrame:
     """Elements of loadable web files: (file, received_at, position, element)."""
-    status = doc_file_status(split, "web")
-    return _ok_records(split, status, 1).select(*KEY, "position", "element")
+    return split.where(F.col("position") >= 1).select(*KEY, "position", "element")
 
 
 def _json_int(x: Column) -> Column:
@@ -208,8 +203,7 @@ def validate_web_records(elements: DataFrame, known: DataFrame, seq: Column | No
 
 def xml_reviews(split: DataFrame) -> DataFrame:
     """Review rows of well-formed external files, fields stripped."""
-    status = doc_file_status(split, "external")
-    recs = _ok_records(split, status, 1)
+    recs = split.where(F.col("position") >= 1)
     return recs.select(*KEY, "position", *[strip(F.col(k)).alias(f"_{k}") for k in FEED_FIELDS])
 
 

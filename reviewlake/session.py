@@ -38,14 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's `spark.checkpoint.dir` (or the SparkContext checkpoint
-    directory).  Only when neither is set, as in local tests, a fresh local
-    folder is created and registered so that `DataFrame.checkpoint()` works.
+    directory).  When neither is set, a local session gets a fresh folder, and
+    a session on several machines an error, since they share no local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="reviewlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():

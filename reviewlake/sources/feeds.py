@@ -19,6 +19,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import math
 import sys
 from collections.abc import Iterator
 
@@ -44,6 +45,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PARSE_ERROR = "parse error"
 NOT_AN_ARRAY = "not an array"
 MISSING_COLUMNS = "missing columns"
+LATIN_XML = r"""(?i)^<\?xml[^>]*encoding\s*=\s*["'](iso-8859-1|latin-?1|windows-1252)["']"""
 
 
 def deliveries(landing: DataFrame) -> DataFrame:
@@ -54,14 +56,19 @@ def deliveries(landing: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read raw feed files from storage as deliveries (file, received_at, body).
 
-    Each file is one row, decoded as UTF-8, with its modification time as the
-    time it arrived.  Files are read whole, one per task slot."""
+    Each file is one row with its modification time as the time it arrived.
+    Text is UTF-8, or Latin-1 where an XML declaration says so; bytes that are
+    not valid UTF-8 become replacement characters, so one bad character costs
+    no more than itself.  Files are read whole, one per task slot."""
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.option("recursiveFileLookup", "true").load(path)
+    latin = F.decode(F.substring("content", 1, 200), "ISO-8859-1").rlike(LATIN_XML)
+    body = F.when(latin, F.decode("content", "ISO-8859-1")).otherwise(
+        F.make_valid_utf8(F.col("content").cast("string")))
     return df.select(F.col("path").alias("file"), F.col("modificationTime").alias("received_at"),
-                     F.decode("content", "UTF-8").alias("body")).select(
+                     body.alias("body")).select(
         *[F.col(f.name).cast(f.dataType) for f in LANDING.fields])
 
 
@@ -98,21 +105,19 @@ def _csv_rows(body: str):
     Blank lines between records are skipped and not numbered, as a
     dictionary reader over the file does; the first record counts as the
     header whatever it holds."""
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(body, newline=""))
     first = True
     position = 1
-    try:
-        for row in reader:
-            if first:
-                yield 1, row
-                first = False
-                continue
-            if row == []:
-                continue
-            position += 1
-            yield position, row
-    except csv.Error:
-        pass
+    for row in reader:
+        if first:
+            yield 1, row
+            first = False
+            continue
+        if row == []:
+            continue
+        position += 1
+        yield position, row
     if first:
         yield 1, []
 
@@ -148,18 +153,40 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+def _integer(digits: str):
+    """An integer, or its text where it is beyond the range of a double."""
+    return int(digits) if len(digits) <= 300 else digits
+
+
+def _fraction(text: str):
+    """A float, or its text where it is beyond the range of a double."""
+    value = float(text)
+    return value if math.isfinite(value) else text
+
+
+def _element_text(value) -> str:
+    """JSON text of one element; escaped where it holds half a surrogate pair,
+    which has no UTF-8 form."""
+    text = json.dumps(value, ensure_ascii=False)
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return json.dumps(value)
+    return text
+
+
 def parse_json_document(body: str):
     """Strictly parse one JSON document: (reason, elements).
 
     reason is None for an array, 'not an array' for another JSON value and
     'parse error' for anything that is not exactly one strict JSON value."""
     try:
-        value = json.loads(body, parse_constant=_reject_constant)
+        value = json.loads(body, parse_constant=_reject_constant, parse_int=_integer, parse_float=_fraction)
     except (ValueError, RecursionError):
         return PARSE_ERROR, []
     if not isinstance(value, list):
         return NOT_AN_ARRAY, []
-    return None, [json.dumps(v, ensure_ascii=False) for v in value]
+    return None, [_element_text(v) for v in value]
 
 
 def split_json(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

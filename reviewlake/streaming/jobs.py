@@ -13,7 +13,8 @@ that a restart resumes where it stopped:
   versioned product table; a batch id that already has a committed version
   is skipped, so a replayed batch is not counted twice.
 * `stream_feed_ingest` applies the import's rules to each batch of arriving
-  deliveries against the store as the previous batch left it.
+  deliveries against the store as the previous batches left it, and writes
+  only the rows that the batch adds.
 
 `run_until_caught_up` drives a query with an available-now trigger, which
 processes everything present and stops; a scheduler runs it again later.
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewlake.functions.ratings import count_when, mean_2dp
+from reviewlake.plans import importer
 from reviewlake.schemas import LANDING, REVIEWS, STATS
+from reviewlake.sources.store import Tables, read_store
 
 MONTHLY_COLUMNS = ["month", "review_count", "avg_rating", "positive_reviews", "negative_reviews"]
 FLAGGED_COLUMNS = ["review_id", "customer_name", "email", "rating", "comments", "source", "review_date"]
@@ -38,6 +41,14 @@ PRODUCT_COLUMNS = ["product_id", "total_reviews", "rated_reviews", "rating_sum",
 COMMIT_MARKER = "_SUCCESS"
 
 
+def table_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """Folder to watch, and file name to keep to, for a stored table: its own
+    folder, or the store's folder where the table is a single file."""
+    name = f"{table}.parquet"
+    _, path, fs = _fs(spark, os.path.join(root, name))
+    return (path.toString(), None) if fs.getFileStatus(path).isDirectory() else (root, name)
+
+
 def read_review_stream(spark: SparkSession, folder: str, glob: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Reviews arriving as Parquet files in `folder`."""
@@ -233,20 +244,29 @@ def stream_product_ratings_merge(spark: SparkSession, reviews: DataFrame, checkp
 # continuous feed ingest
 
 
+def ingested_store(spark: SparkSession, initial_store: str, store: str) -> Tables:
+    """The initial store's tables with the rows of all committed batches."""
+    tables, versions = read_store(spark, initial_store), _committed_versions(spark, store).values()
+    if not versions:
+        return tables
+    grown = {}
+    for name in ("customers", "reviews", "raw_web_feedback", "raw_xml_reviews"):
+        new = spark.read.parquet(*[os.path.join(v, f"new_{name}.parquet") for v in versions])
+        grown[name] = getattr(tables, name).unionByName(new)
+    return tables.with_(**grown)
+
+
 def stream_feed_ingest(spark: SparkSession, landing: dict[str, DataFrame], initial_store: str, checkpoint: str,
                        store: str) -> DataFrame:
     """Ingest arriving deliveries of all feeds with the import's rules.
 
     `landing` maps feed name to a streaming frame of deliveries.  Each
     micro-batch is imported, in received_at order across feeds, against the
-    store version the previous batch committed (`initial_store` for the
-    first), and commits a new version `v=<batch id>` under `store`.  A
-    delivery already seen in an earlier batch is ignored, and a replayed
-    batch whose version is committed is skipped.  Returns the per-feed
-    counters summed over all committed batches."""
-    from reviewlake.plans import importer
-    from reviewlake.sources.store import read_store
-
+    initial store and the rows that earlier batches added.  It writes only its
+    own new rows, as `new_<table>` under `v=<batch id>` in `store`.  A delivery
+    already seen in an earlier batch is ignored, and a replayed batch whose
+    version is committed is skipped.  Returns the per-feed counters summed over
+    all committed batches."""
     tagged = None
     for feed, df in landing.items():
         part = df.select(F.lit(feed).alias("_feed"), "file", "received_at", "body")
@@ -256,20 +276,15 @@ def stream_feed_ingest(spark: SparkSession, landing: dict[str, DataFrame], initi
         done = _committed_versions(spark, store)
         if batch_id in done:
             return
-        prev = _previous_version(done, batch_id)
-        base = prev or initial_store
-        tables = read_store(spark, base)
+        tables = ingested_store(spark, initial_store, store)
         batch = batch.dropDuplicates(["_feed", "file", "received_at", "body"])
-        seen_path = os.path.join(base, "deliveries.parquet")
-        if prev:
-            seen = spark.read.parquet(seen_path)
+        if done:
+            seen = spark.read.parquet(*[os.path.join(v, "deliveries.parquet") for v in done.values()])
             batch = batch.join(seen, ["_feed", "file", "received_at"], "left_anti")
         feeds_in = {f: batch.where(F.col("_feed") == f).drop("_feed") for f in landing}
         target = _new_version_path(store, batch_id)
-        importer.import_feeds(spark, tables, feeds_in, target, order="time")
+        importer.import_feeds(spark, tables, feeds_in, target, order="time", write="delta")
         keys = batch.select("_feed", "file", "received_at").distinct()
-        if prev:
-            keys = keys.unionByName(spark.read.parquet(seen_path))
         keys.write.parquet(os.path.join(target, "deliveries.parquet"))
         _mark_committed(spark, target)
 

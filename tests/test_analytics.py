@@ -65,6 +65,15 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in comp.collect()} == {0}
 
 
+def test_components_of_a_chain_whose_ids_rise_then_fall(spark):
+    n = 2000
+    ids = [*range(0, n, 2), *range(n - 1, 0, -2)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "u bigint, v bigint")
+    nodes = spark.createDataFrame([(i,) for i in ids], "node bigint")
+    comp = identity.connected_components(spark, edges, nodes).collect()
+    assert len(comp) == n and {r["component"] for r in comp} == {0}
+
+
 def test_identity_conflicts_counts(spark):
     root = os.path.join(data_root(), "sf0.001")
     links = _links(spark, root)

@@ -49,7 +49,7 @@ def test_delete_customers_cascades_even_without_a_customer(spark):
 def test_delete_products_keeps_reviews_without_product(spark):
     t = _store(spark)
     out = cleaning.delete_products(t, spark.createDataFrame([(1,), (3,)], "product_id bigint"))
-    assert sorted(r["product_id"] for r in out.products.collect()) == [2]
+    assert sorted(r["product_id"] for r in out.products.collect()) == [2, 4]
     rows = {r["review_id"]: r["product_id"] for r in out.reviews.collect()}
     assert rows == {10: None, 11: 2, 12: None, 13: None}
     assert out.reviews.columns == t.reviews.columns

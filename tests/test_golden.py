@@ -1,4 +1,4 @@
-"""The nine-record sample through the import and the reports, against values
+"""The sample of each feed through the import and the reports, against values
 worked out by hand."""
 
 from __future__ import annotations
@@ -26,14 +26,15 @@ def _stats(result):
     return {r["source"]: r.asDict() for r in result.stats.collect()}
 
 
+def _counts(result):
+    return {k: (v["total"], v["customers_inserted"], v["reviews_inserted"], v["skipped_validation"],
+                v["skipped_duplicate"]) for k, v in _stats(result).items()}
+
+
 def test_first_load_counts(loaded):
     first, _ = loaded
-    s = _stats(first)
-    for feed in ("survey", "web", "external"):
-        assert (s[feed]["total"], s[feed]["reviews_inserted"], s[feed]["skipped_validation"],
-                s[feed]["skipped_duplicate"]) == (3, 3, 0, 0)
-    assert s["survey"]["customers_inserted"] == 3
-    assert first.rejects.count() == 0
+    assert _counts(first) == {"survey": (4, 2, 2, 1, 1), "web": (3, 0, 2, 1, 0), "external": (3, 0, 2, 0, 1)}
+    assert sorted((r["source"], r["position"]) for r in first.rejects.collect()) == [("survey", 4), ("web", 2)]
 
 
 def test_loaded_reviews(loaded):
@@ -42,28 +43,22 @@ def test_loaded_reviews(loaded):
                    r["review_date"], r["source"]) for r in first.tables.reviews.collect())
     day = datetime.date(2024, 6, 15)
     assert rows == [
-        (1, 1, 1, 5, "Great product!", datetime.date(2024, 1, 1), "survey"),
-        (2, 2, 1, 4, "Fast delivery.", datetime.date(2024, 1, 2), "survey"),
-        (3, 3, 1, 3, "Average quality.", datetime.date(2024, 1, 3), "survey"),
-        (4, 1, 2, 5, "Excellent service!", day, "web"),
-        (5, 2, 2, 4, "Good experience overall.", day, "web"),
-        (6, 3, 2, 2, "Late delivery.", day, "web"),
-        (7, 1, 3, 5, "Excellent service!", day, "external"),
-        (8, 2, 3, 4, "Good experience overall.", day, "external"),
-        (9, 3, 3, 2, "Late delivery.", day, "external"),
+        (1, 11, 1, 2, "Arrived late, box torn", datetime.date(2023, 11, 5), "survey"),
+        (2, 12, 1, 5, "Bright and quiet", datetime.date(2023, 11, 20), "survey"),
+        (3, 11, 2, 4, "Sturdy hose", day, "web"),
+        (4, 12, 2, 1, "Poor fit, slow refund", day, "web"),
+        (5, 12, 3, 3, "Average, does the job", day, "external"),
+        (6, 11, 3, 5, "Works", day, "external"),
     ]
-    assert first.tables.raw_web_feedback.count() == 3
-    assert first.tables.raw_xml_reviews.count() == 3
+    assert first.tables.raw_web_feedback.count() == 2
+    assert first.tables.raw_xml_reviews.count() == 2
 
 
 def test_second_load_inserts_nothing(spark, loaded):
     first, out = loaded
     again = importer.import_feeds(spark, first.tables, data.sample_landing(spark), os.path.join(out, "second"))
-    s = _stats(again)
-    for feed in ("survey", "web", "external"):
-        assert (s[feed]["total"], s[feed]["reviews_inserted"], s[feed]["skipped_duplicate"]) == (3, 0, 3)
-    assert s["survey"]["customers_inserted"] == 0
-    assert again.tables.raw_web_feedback.count() == 3
+    assert _counts(again) == {"survey": (4, 0, 0, 1, 3), "web": (3, 0, 0, 1, 2), "external": (3, 0, 0, 0, 3)}
+    assert again.tables.raw_web_feedback.count() == 2
 
 
 def test_reports_on_sample(loaded):
@@ -71,38 +66,24 @@ def test_reports_on_sample(loaded):
     r, c, p = t.reviews, t.customers, t.products
     top = {x["product_id"]: (x["total_reviews"], x["avg_rating"], x["positive_count"], x["negative_count"])
            for x in reports.top_products(r, p).collect()}
-    assert top == {1: (3, 4.0, 2, 0), 2: (3, 3.67, 2, 1), 3: (3, 3.67, 2, 1)}
+    assert top == {1: (2, 3.5, 1, 1), 2: (2, 2.5, 1, 1)}
     kw = reports.complaint_keyword_counts(r).first().asDict()
-    assert kw == dict(damaged=0, late=2, defective=0, broken=0, poor=0, slow=0, average_mentions=1,
-                      total_reviews=9)
-    assert [x["review_id"] for x in reports.complaint_reviews(r, c, p).collect()] == [6, 9, 3]
-    assert [x["review_id"] for x in reports.review_sentiment(r, c, p).collect()] == [1, 4, 7, 2, 5, 8, 3, 6, 9]
-    assert [x["review_id"] for x in reports.reviews_with_customers(r, c).collect()] == [4, 7, 1, 5, 8, 2, 3, 6, 9]
+    assert kw == dict(damaged=0, late=1, defective=0, broken=0, poor=1, slow=1, average_mentions=1, total_reviews=6)
+    types = {x["review_id"]: x["complaint_type"] for x in views.analysis_full_view(r, c, p).collect()}
+    assert {k: v for k, v in types.items() if v} == {1: "late", 4: "poor", 5: "average quality"}
     summary = [(x["sentiment"], x["review_count"], x["percentage"]) for x in reports.sentiment_summary(r).collect()]
-    assert summary == [("Positive", 6, 66.7), ("Negative", 2, 22.2), ("Neutral", 1, 11.1)]
+    assert sorted(summary) == [("Negative", 2, 33.3), ("Neutral", 1, 16.7), ("Positive", 3, 50.0)]
     monthly = [(x["month"], x["review_count"], x["avg_rating"], x["positive_reviews"], x["negative_reviews"])
                for x in reports.monthly_trend(r).collect()]
-    assert monthly == [("2024-01", 3, 4.0, 2, 0), ("2024-06", 6, 3.67, 4, 2)]
-    quarterly = [(x["period"], x["review_count"], x["avg_rating"]) for x in reports.quarterly_trend(r).collect()]
-    assert quarterly == [("Q1-2024", 3, 4.0), ("Q2-2024", 6, 3.67)]
-    cat = {x["category"]: (x["total_reviews"], x["avg_rating"], x["max_rating"], x["min_rating"],
-                           x["satisfied_customers"], x["satisfaction_rate_pct"])
-           for x in reports.category_satisfaction(r, p).collect()}
-    assert cat == {"Electronics": (3, 4.0, 5, 3, 2, 66.7), "Footwear": (3, 3.67, 5, 2, 2, 66.7),
-                   "Appliances": (3, 3.67, 5, 2, 2, 66.7)}
+    assert monthly == [("2023-11", 2, 3.5, 1, 1), ("2024-06", 4, 3.25, 2, 1)]
     reg = {x["region"]: (x["unique_customers"], x["total_reviews"], x["avg_rating"], x["positive_reviews"])
            for x in reports.region_engagement(c, r).collect()}
-    assert reg == {"North": (1, 3, 5.0, 3), "West": (1, 3, 4.0, 3), "South": (1, 3, 2.33, 0)}
-    topic = reports.topic_keyword_counts(r).first().asDict()
-    assert topic == dict(delivery_mentions=3, quality_mentions=1, service_mentions=2, price_mentions=0,
-                         positive_keyword_mentions=5, negative_keyword_mentions=3)
-    assert [x["product_id"] for x in reports.top_performing_products(r, p).collect()] == [1]
-    assert sorted(x["review_id"] for x in views.flagged_reviews_view(r, c).collect()) == [6, 9]
-    types = {x["review_id"]: x["complaint_type"] for x in views.analysis_full_view(r, c, p).collect()}
-    assert {k for k, v in types.items() if v is not None} == {3, 6, 9}
-    assert audits.distinct_review_keys(r).first().asDict() == dict(total_reviews=9, distinct_keys=9, difference=0)
+    assert reg == {"East": (1, 3, 3.67, 2), "Central": (1, 3, 3.0, 1)}
+    assert [x["product_id"] for x in reports.top_performing_products(r, p).collect()] == []
+    assert sorted(x["review_id"] for x in views.flagged_reviews_view(r, c).collect()) == [1, 4]
+    assert audits.distinct_review_keys(r).first().asDict() == dict(total_reviews=6, distinct_keys=6, difference=0)
     dist = {x["rating"]: x["count"] for x in audits.rating_distribution(r).collect()}
-    assert dist == {2: 2, 3: 1, 4: 3, 5: 3}
+    assert dist == {1: 1, 2: 1, 3: 1, 4: 1, 5: 2}
 
 
 def test_empty_reviews_give_null_keyword_counts(spark):

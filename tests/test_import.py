@@ -13,8 +13,9 @@ import pytest
 
 from reviewlake import jobs
 from reviewlake.plans import importer
+from reviewlake.sources import store
 from reviewlake.sources.store import read_landing, read_store
-from tests import loader_model
+from tests import data, loader_model
 from tests.conftest import data_root
 
 
@@ -109,12 +110,19 @@ def test_rerun_inserts_nothing(spark, both):
         assert r["reviews_inserted"] == 0 and r["customers_inserted"] == 0
 
 
-def test_job_wrappers_share_one_run(spark):
-    root = os.path.join(data_root(), "sf0.001")
-    a = jobs.run_import(spark, root)
-    b = jobs.run_import(spark, root)
-    assert a is b
-    assert jobs.import_feeds(spark, root).count() == 3
+def test_a_later_call_loads_what_arrived_since(spark):
+    """The customers and comments are made up for the test."""
+    root = tempfile.mkdtemp(prefix="two-calls-")
+    store.write_store(data.empty_store(spark), root)
+    landing = data.sample_landing(spark)
+    for feed, table in (("survey", "survey_files"), ("web", "web_files"), ("external", "xml_files")):
+        landing[feed].write.parquet(os.path.join(root, f"{table}.parquet"))
+    before = {r["source"]: r["total"] for r in jobs.import_feeds(spark, root).collect()}
+    more = data.SAMPLE_CSV.replace("Bright", "Warm").replace("bright", "warm")
+    data.landing(spark, [("later.csv", data.RUN_DAY, more)]).write.mode("append").parquet(
+        os.path.join(root, "survey_files.parquet"))
+    after = {r["source"]: r["total"] for r in jobs.import_feeds(spark, root).collect()}
+    assert (before["survey"], after["survey"]) == (4, 8)
 
 
 def test_rejects_by_reason_counts_every_reason(both):
