@@ -50,7 +50,9 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     """Hash of values[start:end] for every pair of bounds."""
     p, inverse = powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * p[: len(values)], out=sums[1:])
+    np.add(values, np.uint64(1), out=sums[1:])
+    sums[1:] *= p[: len(values)]
+    np.cumsum(sums, out=sums)
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 

@@ -8,7 +8,7 @@ stems still count.  Windows overlap and cover the whole document; a logistic
 layer turns the document's highest and mean window scores into its own.
 
 The network is trained in numpy on a bounded sample of labelled documents
-(`SAMPLE` of each label, `SAMPLE_WINDOWS` windows of each document).  A window
+(`SAMPLE` by label, `SAMPLE_WINDOWS` windows of each document).  A window
 of a toxic document need not be toxic itself, so after the first pass only its
 highest-scoring windows count as such.
 """
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from reviewlake.llm import kernels as K
 from reviewlake.llm.marks import without
 
-SAMPLE = 1500
-SAMPLE_WINDOWS = 24
+SAMPLE = {1: 700, 0: 1400}
+SAMPLE_WINDOWS = 12
 SPAN, STEP = 48, 36
 STRETCH = 4 << 20
 SIZE, STATE = 16, 8
 TRIGRAMS = 1 << 14
-KNOWN_FROM = 3
+KNOWN_FROM = 5
 SPLIT = K._separators(c for c in range(128) if not chr(c).isalnum())
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -158,8 +158,9 @@ def _gradients(model: dict, vectors: np.ndarray, at: np.ndarray, labels: np.ndar
     return grad, d_vectors[:-1]
 
 
-def train(texts: list[str], toxic: np.ndarray, passes: int = 6, batch: int = 256, rate: float = 0.01) -> dict:
-    """Fit the network, then the layer that scores whole documents."""
+def train(texts: list[str], toxic: np.ndarray, passes: int = 4, batch: int = 128, rate: float = 0.01) -> dict:
+    """Fit the network on three quarters of the documents, then the layer that
+    scores whole documents on the others, whose windows it has not seen."""
     rng = np.random.default_rng(7)
     data, bounds = K.text_buffer(pa.array(texts, pa.string()))
     hashes, codes, begin, place, first = read_words(data, bounds)
@@ -167,7 +168,8 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 6, batch: int = 256
     turn = rng.permutation(len(at))
     turn = turn[np.argsort(text[turn], kind="stable")]
     rank = np.arange(len(turn)) - np.searchsorted(text[turn], text[turn])
-    used = np.sort(turn[rank < SAMPLE_WINDOWS])
+    apart = np.arange(len(texts)) % 4 == 3 if len(texts) > 40 else np.zeros(len(texts), bool)
+    used = np.sort(turn[(rank < SAMPLE_WINDOWS) & ~apart[text[turn]]])
     at, text = at[used], text[used]
 
     spread = np.unique(np.stack([np.repeat(np.arange(len(texts)), np.diff(first)), place]), axis=1)[1]
@@ -214,8 +216,10 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 6, batch: int = 256
 
     vectors, _ = _word_vectors(model, hashes, codes, begin)
     at, text = windows(first, len(hashes), place)
-    features = _document_features(window_scores(model, vectors, at), text, len(texts))
-    model["document"] = _logistic(features, toxic)
+    apart = apart if apart.any() else ~apart
+    mine = apart[text]
+    features = _document_features(window_scores(model, vectors, at[mine]), text[mine], len(texts))
+    model["document"] = _logistic(features[apart], toxic[apart])
     return {k: v.astype(np.float32) if v.dtype == float else v for k, v in model.items()}
 
 
@@ -229,31 +233,47 @@ def _document_features(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarr
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Newton steps for a logistic layer, each label weighing the same."""
-    weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
+    """Newton steps for a logistic layer."""
     w = np.zeros(features.shape[1])
     for _ in range(25):
         p = _sigmoid(features @ w)
-        bend = (features.T * (weight * p * (1 - p))) @ features + 0.1 * np.eye(len(w))
-        w = w - np.linalg.solve(bend, features.T @ (weight * (p - labels)) + 0.1 * w)
+        bend = (features.T * (p * (1 - p))) @ features + 0.1 * np.eye(len(w))
+        w = w - np.linalg.solve(bend, features.T @ (p - labels) + 0.1 * w)
     return w
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> dict:
-    """Train on a sample of labelled documents outside the held-out fifth.
+    """Train on a sample of labelled documents outside the held-out fifth, in
+    one task, since the sample is bounded.
 
-    Without a document of either label the model scores every text alike.
+    Without documents of both labels the model holds no text to be toxic.
     """
     own = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    sample = _sample(documents, own)
+
+    def learn(batches):
+        rows = sorted(r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        texts, toxic = [r[1] for r in rows], np.array([r[2] for r in rows])
+        both = len(set(toxic.tolist())) == 2
+        model = train(texts, toxic) if both else train(["a", "a"], np.array([0, 1]))
+        if not both:
+            model["document"] = np.array([-9, 0, 0], np.float32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(model)), pa.array([v.dtype.str for v in model.values()]),
+             pa.array([list(v.shape) for v in model.values()], pa.list_(pa.int64())),
+             pa.array([v.tobytes() for v in model.values()], pa.binary())], ["name", "kind", "shape", "data"])
+
+    found = sample.repartition(1).mapInArrow(learn, "name string, kind string, shape array<long>, data binary").collect()
+    return {r["name"]: np.frombuffer(r["data"], r["kind"]).reshape(r["shape"]) for r in found}
+
+
+def _sample(documents: DataFrame, own: DataFrame) -> DataFrame:
+    """(doc_id, text, toxic) of at most `SAMPLE` labelled documents of each label,
+    in no order that their label follows."""
     order = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = own.withColumn("_n", order).where(F.col("_n") <= SAMPLE).select("doc_id", "toxic")
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").limit(
-        4 * SAMPLE).collect()
-    rows = sorted(rows, key=lambda r: (r["doc_id"], r["text"]))
-    toxic = np.array([r["toxic"] for r in rows])
-    if len(set(toxic.tolist())) < 2:
-        rows, toxic = [{"text": "a"}, {"text": "a"}], np.array([0, 1])
-    return train([r["text"] for r in rows], toxic)
+    chosen = own.withColumn("_n", order).where(F.col("_n") <= F.when(F.col("toxic") == 1, SAMPLE[1]).otherwise(SAMPLE[0])).select("doc_id", "toxic")
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    return rows.limit(4 * sum(SAMPLE.values()))
 
 
 def held_out():
