@@ -26,7 +26,7 @@ from reviewlake.llm.marks import without
 SAMPLE = {1: 700, 0: 1400}
 SAMPLE_WINDOWS = 12
 SPAN, STEP = 48, 36
-STRETCH = 4 << 20
+STRETCH = 3 << 19
 SIZE, STATE = 16, 8
 TRIGRAMS = 1 << 14
 KNOWN_FROM = 5
@@ -162,15 +162,12 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 4, batch: int = 128
     """Fit the network on three quarters of the documents, then the layer that
     scores whole documents on the others, whose windows it has not seen."""
     rng = np.random.default_rng(7)
+    apart = np.arange(len(texts)) % 4 == 3 if len(texts) > 40 else np.zeros(len(texts), bool)
+    every, labels_of_all = texts, toxic
+    texts, toxic = [_stretch(t, rng) for t, a in zip(texts, apart) if not a], toxic[~apart]
     data, bounds = K.text_buffer(pa.array(texts, pa.string()))
     hashes, codes, begin, place, first = read_words(data, bounds)
     at, text = windows(first, len(hashes), place)
-    turn = rng.permutation(len(at))
-    turn = turn[np.argsort(text[turn], kind="stable")]
-    rank = np.arange(len(turn)) - np.searchsorted(text[turn], text[turn])
-    apart = np.arange(len(texts)) % 4 == 3 if len(texts) > 40 else np.zeros(len(texts), bool)
-    used = np.sort(turn[(rank < SAMPLE_WINDOWS) & ~apart[text[turn]]])
-    at, text = at[used], text[used]
 
     spread = np.unique(np.stack([np.repeat(np.arange(len(texts)), np.diff(first)), place]), axis=1)[1]
     known = hashes[np.bincount(spread, minlength=len(hashes)) >= KNOWN_FROM]
@@ -214,15 +211,31 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 4, batch: int = 128
                 v += 0.01 * (g * g - v)
                 model[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
 
-    vectors, _ = _word_vectors(model, hashes, codes, begin)
-    at, text = windows(first, len(hashes), place)
     apart = apart if apart.any() else ~apart
-    mine = apart[text]
-    features = _document_features(window_scores(model, vectors, at[mine]), text[mine], len(texts))
-    model["document"] = _logistic(features[apart], toxic[apart])
+    unseen = pa.array([t for t, a in zip(every, apart) if a], pa.string())
+    features = np.concatenate([f for _, f, _ in read_documents(model, unseen)])
+    model["document"] = _logistic(features, labels_of_all[apart])
     return {k: v.astype(np.float32) if v.dtype == float else v for k, v in model.items()}
 
 
+def _stretch(text: str, rng) -> str:
+    """A random stretch of at most `SAMPLE_WINDOWS` windows of a text."""
+    words = text.split()
+    size = SPAN + STEP * (SAMPLE_WINDOWS - 1)
+    begin = int(rng.integers(0, max(1, len(words) - size + 1)))
+    return " ".join(words[begin : begin + size])
+
+
+def read_documents(model: dict, column: pa.Array):
+    """Per stretch of a text column: first row, features and window count of each text."""
+    for row, data, bounds in K.chunks(*K.text_buffer(column), STRETCH):
+        hashes, codes, begin, place, first = read_words(data, bounds)
+        vectors, _ = _word_vectors(model, hashes, codes, begin)
+        at, text = windows(first, len(hashes), place)
+        n = len(bounds) - 1
+        yield row, _document_features(window_scores(model, vectors, at), text, n), np.bincount(text, minlength=n)
+
+
 def _document_features(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """Constant, highest score, and mean probability of each text's windows on a log scale."""
     best = np.full(n, -np.inf)
@@ -293,14 +306,9 @@ def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame
     def scan(batches):
         for batch in batches:
             score, count = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for row, data, bounds in K.chunks(*K.text_buffer(batch.column(1)), STRETCH):
-                hashes, codes, begin, place, first = read_words(data, bounds)
-                vectors, _ = _word_vectors(model.value, hashes, codes, begin)
-                at, text = windows(first, len(hashes), place)
-                n = len(bounds) - 1
-                features = _document_features(window_scores(model.value, vectors, at), text, n)
-                score[row : row + n] = _sigmoid(features @ model.value["document"])
-                count[row : row + n] = np.bincount(text, minlength=n)
+            for row, features, n in read_documents(model.value, batch.column(1)):
+                score[row : row + len(n)] = _sigmoid(features @ model.value["document"])
+                count[row : row + len(n)] = n
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(count)],
                                              ["doc_id", "score", "n_windows"])
 
