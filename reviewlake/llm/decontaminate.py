@@ -1,7 +1,8 @@
 """Find benchmark items in training text with a positional inverted index.
 
 The index stores a posting (term, document, position) for every training word
-that is also a benchmark word, sorted by term.  Each window of an item is
+that is also a benchmark word, sorted by term; terms are numbers from a
+dictionary of the benchmark's words.  Each window of an item is
 looked up by its rarest term: the term's postings, moved back by its offset,
 give the alignments of item and document that can hold the window.  The other
 terms' postings are then intersected at their own offsets, and runs of at
@@ -47,16 +48,20 @@ def _documents(documents: DataFrame) -> DataFrame:
 
 
 def item_terms(benchmark: DataFrame) -> DataFrame:
-    """(item_id, _item, _length, k, term): the words of every item in order."""
+    """(item_id, _item, _length, k, word, term): the words of every item in
+    order, each with its number in the dictionary."""
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("_item"),
                              words(F.col("text")).alias("_words")).dropDuplicates(["_item"])
-    return items.select("item_id", "_item", F.size("_words").alias("_length"), F.posexplode("_words").alias("k", "term"))
+    items = _stored(items.select("item_id", "_item", F.size("_words").alias("_length"),
+                                 F.posexplode("_words").alias("k", "word")), "benchmark-words")
+    dictionary = _stored(items.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
+    return _stored(items.join(dictionary, "word"), "benchmark-terms")
 
 
 def build_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Write and reread the postings (term, _doc, pos) of the given terms."""
-    postings = _documents(documents).select("_doc", F.posexplode("_words").alias("pos", "term"))
-    postings = postings.join(_small(terms.select("term").distinct()), "term")
+    postings = _documents(documents).select("_doc", F.posexplode("_words").alias("pos", "word"))
+    postings = postings.join(_small(terms.select("word", "term").distinct()), "word")
     return _stored(postings.select("term", "_doc", "pos").sortWithinPartitions("term"), "postings")
 
 
@@ -86,8 +91,8 @@ def phrase_matches(index: DataFrame, terms: DataFrame, window: int) -> DataFrame
 def proximity_matches(index: DataFrame, terms: DataFrame, rarest: int = 3, reach: int = 20) -> DataFrame:
     """(item_id, _doc, start, end): places where the item's `rarest` rarest
     terms all occur within `reach` words, in any order."""
-    rank = F.row_number().over(Window.partitionBy("_item").orderBy("df", "term"))
-    few = (terms.where("df > 0").select("item_id", "_item", "term", "df").distinct().withColumn("_rank", rank)
+    rank = F.row_number().over(Window.partitionBy("_item").orderBy("df", "word"))
+    few = (terms.where("df > 0").select("item_id", "_item", "word", "term", "df").distinct().withColumn("_rank", rank)
            .where(F.col("_rank") <= rarest).select("item_id", "_item", "term"))
     back = Window.partitionBy("_doc", "_item").orderBy("pos").rangeBetween(-reach, 0)
     near = index.join(_small(few), "term")
@@ -107,7 +112,7 @@ def contamination_report(spark: SparkSession, documents: DataFrame, benchmark: D
     words match nothing.  An item without an id marks words but is not listed.
     Other columns are ignored.
     """
-    terms = _stored(item_terms(benchmark), "benchmark-terms")
+    terms = item_terms(benchmark)
     index = build_index(documents, terms)
     counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     terms = _stored(terms.join(counts, "term", "left").withColumn("df", F.coalesce("df", F.lit(0))), "terms")
