@@ -3,16 +3,18 @@
 Text nodes with the same path of tags from the root belong together: article
 paragraphs share a path, menu entries share another.  Each path gets the text
 per node, and the punctuation per character, of all its nodes.  Both are
-smoothed along the page, fused into one value and compared with the page's
-threshold.  Paths inside elements that never hold an article (menus, footers,
-forms, scripts, comments and the like) do not compete, and where a page marks
-its article, only paths inside it do; there, text without links is the
-article's own, however short.
+smoothed between neighbouring paths of one container, fused into one value and
+compared with the page's threshold.  Markup only shifts that value: an element
+that is usually no article (menu, footer, form, comments and the like) lowers
+it; a marked article raises it by the share of the page's text that it holds.  Lists,
+tables and short lines go with the chosen text of their container, headings
+with the text below them.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -30,30 +32,46 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                    "hr main menu nav ol pre section table ul".split())
-NEVER = frozenset("head nav footer aside form button menu dialog".split())
+SELDOM = frozenset("head nav footer aside form button menu dialog".split())
 PARTS = frozenset("ad ads advert advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice pagination popup "
                   "promo promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar "
                   "contentinfo complementary search widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FLOW = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th "
+                            "details summary header hgroup".split())
+PENALTY = 0.005
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element never holds article text, from its tag and names."""
-    if tag in NEVER or (tag == "header" and not in_article):
-        return True
-    if "=" not in attributes or tag in ("html", "body", "article", "main"):
+def _has_part_name(attributes: str) -> bool:
+    """Whether a class, id or role has a word that names a part around articles."""
+    if "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
     return not PARTS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
-def text_nodes(html: str) -> list[tuple[str, str, bool, bool]]:
-    """(path, text, inside a link, inside a marked article) of the text of each
-    block that may be content, in page order.  A block ends at every tag that
-    is not inline."""
-    out, stack, link, at = [], [], 0, 0
-    dropped = article = 0
+@dataclass(slots=True)
+class Element:
+    """An element of the page, and what its path is worth."""
+
+    tag: str
+    parent: int
+    doubtful: bool
+    marked: bool
+    size: int = 0
+    path: int = 0
+    container: int = 0
+    share: float = 0.0
+
+
+def text_nodes(html: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
+    """The elements of a page, parents first, and (element, text, inside a
+    link) of the text of each block, in page order.  A block ends at every tag
+    that is not inline."""
+    elements, nodes, stack, link, at = [Element("", 0, False, False)], [], [0], 0, 0
+    article = 0
     block: list[str] = []
     linked = 0
 
@@ -61,19 +79,17 @@ def text_nodes(html: str) -> list[tuple[str, str, bool, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(block)).split())
         if text:
-            out.append(("/".join(s[0] for s in stack), text, 2 * linked > len(text), article > 0))
+            nodes.append((stack[-1], text, 2 * linked > len(text)))
         block.clear()
         linked = 0
 
     def pop(k):
-        nonlocal dropped, article
-        for _, bad, marked in stack[k:]:
-            dropped -= bad
-            article -= marked
+        nonlocal article
+        article -= sum(elements[i].marked for i in stack[k:])
         del stack[k:]
 
     for token in TOKEN.finditer(html):
-        if token.start() > at and not dropped:
+        if token.start() > at:
             piece = html[at : token.start()]
             block.append(piece)
             linked += len(piece) if link else 0
@@ -88,58 +104,101 @@ def text_nodes(html: str) -> list[tuple[str, str, bool, bool]]:
             continue
         close()
         if token[2]:
-            k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0].split(".")[0] == tag), None)
+            k = next((k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag), None)
             if k is not None:
                 pop(k)
                 link = 0
         elif tag not in VOID:
             ends = CLOSES.get(tag, {"p"} if tag in ENDS_P else ())
-            if stack and stack[-1][0].split(".")[0] in ends:
+            if elements[stack[-1]].tag in ends:
                 pop(len(stack) - 1)
             if tag == "body":
-                pop(next((k for k, s in enumerate(stack) if s[0] == "head"), len(stack)))
+                pop(next((k for k, i in enumerate(stack) if elements[i].tag == "head"), len(stack)))
+            named = tag not in ("html", "body") and _has_part_name(token[4] or "")
             marked = tag in ("article", "main")
-            bad = _is_boilerplate(tag, token[4] or "", article > 0)
-            stack.append((tag, bad, marked))
-            dropped += bad
+            doubtful = not marked and (named or tag in SELDOM or (tag == "header" and not article))
+            elements.append(Element(tag, stack[-1], doubtful, marked))
+            stack.append(len(elements) - 1)
             article += marked
-    if at < len(html) and not dropped:
+    if at < len(html):
         block.append(html[at:])
     close()
-    return out
-
-
-def content_paths(nodes: list[tuple[str, str, bool, bool]], smooth: float = 0.25, share: float = 0.2) -> set[str]:
+    return elements, nodes
+
+
+def number_paths(elements: list[Element], nodes: list[tuple[int, str, bool]]) -> dict[int, float]:
+    """Give every element its path and container, and return the factor by
+    which markup changes the value of each path."""
+    for i, text, linked in nodes:
+        elements[i].size += 0 if linked else len(text)
+    for e in reversed(elements[1:]):
+        elements[e.parent].size += e.size
+    total = max(elements[0].size, 1)
+    numbers: dict[tuple[int, str, bool], int] = {}
+    factor = {0: 1.0}
+    lowered = {0: False}
+    for e in elements[1:]:
+        above = elements[e.parent]
+        low = e.doubtful
+        e.path = numbers.setdefault((above.path, e.tag, low), len(numbers) + 1)
+        e.container = above.container if e.tag in FLOW and not low else e.path
+        e.share = max(above.share, e.size / total if e.marked else 0.0)
+        lowered[e.path] = low or lowered[above.path]
+        factor[e.path] = max(factor.get(e.path, 0.0), (PENALTY if lowered[e.path] else 1.0) * (1 + 4 * e.share))
+    return factor
+
+
+def content_paths(elements: list[Element], nodes: list[tuple[int, str, bool]], factor: dict[int, float],
+                  smooth: float = 0.25, share: float = 0.2) -> set[int]:
     """Paths whose fused and smoothed ratios reach the page's threshold."""
-    length: dict[str, int] = {}
-    marks: dict[str, int] = {}
-    count: dict[str, int] = {}
-    for path, text, linked, _ in nodes:
+    length: dict[int, int] = {}
+    marks: dict[int, int] = {}
+    count: dict[int, int] = {}
+    container: dict[int, int] = {}
+    for i, text, linked in nodes:
+        path = elements[i].path
         length[path] = length.get(path, 0) + (0 if linked else len(text))
         marks[path] = marks.get(path, 0) + len(PUNCTUATION.findall(text))
         count[path] = count.get(path, 0) + 1
+        container[path] = elements[i].container
     order = list(count)
 
     def smoothed(values):
-        padded = [values[0], *values, values[-1]]
-        return [smooth * a + (1 - 2 * smooth) * b + smooth * c for a, b, c in zip(padded, padded[1:], padded[2:])]
+        out = []
+        for k, own in enumerate(values):
+            beside = [values[j] if 0 <= j < len(order) and container[order[j]] == container[order[k]] else own for j in (k - 1, k + 1)]
+            out.append(smooth * sum(beside) + (1 - 2 * smooth) * own)
+        return out
 
     per_node = smoothed([length[p] / count[p] for p in order])
     per_char = smoothed([marks[p] / max(length[p], 1) for p in order])
-    fused = [a * (0.01 + min(b, 0.1)) for a, b in zip(per_node, per_char)]
+    fused = [a * (0.01 + min(b, 0.1)) * factor[p] for a, b, p in zip(per_node, per_char, order)]
     threshold = share * max(fused)
     return {p for p, v in zip(order, fused) if v >= threshold and length[p]}
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by single spaces."""
-    nodes = text_nodes(html or "")
-    inside = [n for n in nodes if n[3]]
-    nodes = inside or nodes
+    elements, nodes = text_nodes(html or "")
     if not nodes:
         return ""
-    chosen = content_paths(nodes)
-    return " ".join(text for path, text, linked, marked in nodes if path in chosen or (marked and not linked))
+    factor = number_paths(elements, nodes)
+    chosen = content_paths(elements, nodes, factor)
+    containers = {elements[i].container for i, _, _ in nodes if elements[i].path in chosen}
+    kept = []
+    heads = below_heading = False
+    for i, text, linked in reversed(nodes):
+        e = elements[i]
+        keep = e.path in chosen or (e.container in containers and not linked)
+        if e.tag in HEADINGS:
+            keep = keep or (heads and not linked and factor[e.path] >= 1)
+            below_heading = True
+        else:
+            heads = keep or (heads and not below_heading)
+            below_heading = False
+        if keep:
+            kept.append(text)
+    return " ".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

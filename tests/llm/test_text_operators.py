@@ -234,6 +234,17 @@ def test_main_text_leaves_out_everything_else(spark):
     assert got[4][0] == ("A long sentence, with words. " * 9).strip()
 
 
+PROSE = "A long sentence, with words, stands here for the reader. " * 6
+
+
+def test_ratios_decide_inside_and_outside_of_marked_articles():
+    """The pages are made up for the test."""
+    article = f"<article><header><h1>Title</h1></header><p>{PROSE}</p><ul><li>Eggs</li></ul><p>Short end.</p>"
+    assert html_text.main_text(article + "<div class=hint>Sign up now</div></article>") == f"Title {PROSE}Eggs Short end."
+    cards = "".join(f"<article><h3><a href={k}>Card {k}</a></h3><p>Teaser {k}</p></article>" for k in range(4))
+    assert html_text.main_text(f"<body><div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>{cards}</body>") == f"Title {PROSE}{PROSE}".strip()
+
+
 def test_toxicity_on_held_out_documents(spark, sf01, empty):
     docs, labels = (spark.read.parquet(os.path.join(os.path.dirname(sf01), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     got = toxicity.score_documents(spark, docs, labels).join(labels, "doc_id").where("held_out").collect()
