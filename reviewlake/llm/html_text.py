@@ -6,7 +6,8 @@ per node, and the punctuation per character, of all its nodes.  Both are
 smoothed between neighbouring paths of one container, fused into one value and
 compared with the page's threshold.  Markup only shifts that value: an element
 that is usually no article (menu, footer, form, comments and the like) lowers
-it; a marked article raises it by the share of the page's text that it holds.  Lists,
+it, unless it holds a marked article or most of the page's text; a marked
+article raises it by the share of the page's text that it holds.  Lists,
 tables and short lines go with the chosen text of their container, headings
 with the text below them.
 """
@@ -40,6 +41,7 @@ PARTS = frozenset("ad ads advert advertisement advertising adsense banner breadc
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FLOW = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th "
                             "details summary header hgroup".split())
+MOST_FROM = 250
 PENALTY = 0.005
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
@@ -61,6 +63,7 @@ class Element:
     doubtful: bool
     marked: bool
     size: int = 0
+    holds_article: bool = False
     path: int = 0
     container: int = 0
     share: float = 0.0
@@ -117,7 +120,7 @@ def text_nodes(html: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
             named = tag not in ("html", "body") and _has_part_name(token[4] or "")
             marked = tag in ("article", "main")
             doubtful = not marked and (named or tag in SELDOM or (tag == "header" and not article))
-            elements.append(Element(tag, stack[-1], doubtful, marked))
+            elements.append(Element(tag, stack[-1], doubtful, marked, holds_article=marked and not named))
             stack.append(len(elements) - 1)
             article += marked
     if at < len(html):
@@ -133,13 +136,14 @@ def number_paths(elements: list[Element], nodes: list[tuple[int, str, bool]]) ->
         elements[i].size += 0 if linked else len(text)
     for e in reversed(elements[1:]):
         elements[e.parent].size += e.size
+        elements[e.parent].holds_article |= e.holds_article and e.size > 0
     total = max(elements[0].size, 1)
     numbers: dict[tuple[int, str, bool], int] = {}
     factor = {0: 1.0}
     lowered = {0: False}
     for e in elements[1:]:
         above = elements[e.parent]
-        low = e.doubtful
+        low = e.doubtful and not e.holds_article and not (2 * e.size > total and e.size >= MOST_FROM)
         e.path = numbers.setdefault((above.path, e.tag, low), len(numbers) + 1)
         e.container = above.container if e.tag in FLOW and not low else e.path
         e.share = max(above.share, e.size / total if e.marked else 0.0)

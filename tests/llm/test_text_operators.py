@@ -245,6 +245,15 @@ def test_ratios_decide_inside_and_outside_of_marked_articles():
     assert html_text.main_text(f"<body><div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>{cards}</body>") == f"Title {PROSE}{PROSE}".strip()
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class=elementor-widget-container", "form id=page"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_with_telling_names_keep_their_article(wrapper, inner):
+    """The page is made up for the test."""
+    page = (f"<body><{wrapper}><nav>Home, shop and more.</nav><{inner}><h1>Title</h1><p>{PROSE}</p></{inner}>"
+            f"<div class=comments><p>Great post, thanks!</p></div></{wrapper.split()[0]}><footer>Us.</footer></body>")
+    assert html_text.main_text(page) == f"Title {PROSE}".strip()
+
+
 def test_toxicity_on_held_out_documents(spark, sf01, empty):
     docs, labels = (spark.read.parquet(os.path.join(os.path.dirname(sf01), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     got = toxicity.score_documents(spark, docs, labels).join(labels, "doc_id").where("held_out").collect()
