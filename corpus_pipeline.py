@@ -10,10 +10,8 @@ remaining document its shard.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.llm import decontaminate, mixing, sharding, simhash, toxicity
-from reviewlake.llm.marks import without
 from reviewlake.session import scratch_path
 
 
@@ -23,17 +21,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group.
-    Rows that repeat a doc_id stay or go together."""
-    groups = simhash.near_duplicate_groups(spark, docs, shingle=3, distance=3)
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row of each near-duplicate group, with its smallest doc_id."""
+    return simhash.keep_one_of_each_group(spark, docs, shingle=3, distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents of whose words less than a twentieth repeat benchmark items."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    report = decontaminate.contamination_report(spark, docs, benchmark)
-    return without(docs, report.where("contaminated"))
+    return decontaminate.keep_uncontaminated(spark, docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

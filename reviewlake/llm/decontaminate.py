@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlake.llm.marks import row_keys, without
 from reviewlake.session import scratch_path
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,7 +45,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _documents(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("_doc"), words(F.col("text")).alias("_words"))
+    return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("_doc"), words(F.col("text")).alias("_words"), *row_keys())
 
 
 def item_terms(benchmark: DataFrame) -> DataFrame:
@@ -112,6 +113,12 @@ def contamination_report(spark: SparkSession, documents: DataFrame, benchmark: D
     words match nothing.  An item without an id marks words but is not listed.
     Other columns are ignored.
     """
+    return _report(spark, documents, benchmark, window, min_share).drop("_id", "_text_key")
+
+
+def _report(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, window: int = 13,
+            min_share: float = 0.05) -> DataFrame:
+    """The report with the _id and _text_key of every document."""
     terms = item_terms(benchmark)
     index = build_index(documents, terms)
     counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -126,10 +133,15 @@ def contamination_report(spark: SparkSession, documents: DataFrame, benchmark: D
     found = hit.join(items, "_doc").join(near, "_doc", "full")
 
     none = F.lit(0).cast("long")
-    rows = _documents(documents).select("doc_id", "_doc", F.greatest(F.size("_words"), F.lit(0)).cast("long").alias("n_words"))
+    rows = _documents(documents).select("doc_id", "_doc", "_id", "_text_key", F.greatest(F.size("_words"), F.lit(0)).cast("long").alias("n_words"))
     rows = rows.join(found, "_doc", "left").withColumn("n_hit", F.coalesce("n_hit", none))
     return rows.select(
         "doc_id", "n_words", "n_hit", F.coalesce(F.size("_ids").cast("long"), none).alias("n_items"),
         F.sha2(F.coalesce(F.array_join("_ids", ","), F.lit("")), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(min_share) * F.col("n_words"))).alias("contaminated"),
-        F.coalesce("n_near_items", none).alias("n_near_items"), "_doc")
+        F.coalesce("n_near_items", none).alias("n_near_items"), "_id", "_text_key")
+
+
+def keep_uncontaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, with all their columns."""
+    return without(documents, _report(spark, documents, benchmark).where("contaminated"))

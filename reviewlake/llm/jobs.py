@@ -42,8 +42,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark items."""
-    return decontaminate.contamination_report(
-        spark, _read(spark, root, "documents"), _read(spark, root, "benchmark")).drop("_doc")
+    return decontaminate.contamination_report(spark, _read(spark, root, "documents"), _read(spark, root, "benchmark"))
 
 
 def repeated_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared steps of the operators that cut repeated passages out of texts.
+"""Shared steps of the operators that cut or drop texts.
 
 Documents are identified inside a job by (doc_id, hash of the text), so rows
 that repeat a doc_id with another text stay apart.  A missing doc_id counts as
@@ -14,10 +14,14 @@ LAST_ID = (1 << 63) - 1
 BROADCAST_ROWS = 1_000_000
 
 
+def row_keys() -> list:
+    """Columns _id and _text_key, made from doc_id and text."""
+    return [F.coalesce(F.col("doc_id"), F.lit(LAST_ID)).alias("_id"), F.xxhash64("text").alias("_text_key")]
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """(doc_id, text, _id, _text_key) of every document, whatever else it has."""
-    return documents.select("doc_id", "text", F.coalesce(F.col("doc_id"), F.lit(LAST_ID)).alias("_id"),
-                            F.xxhash64("text").alias("_text_key"))
+    return documents.select("doc_id", "text", *row_keys())
 
 
 def with_ranges(texts: DataFrame, found: DataFrame) -> DataFrame:
@@ -28,10 +32,25 @@ def with_ranges(texts: DataFrame, found: DataFrame) -> DataFrame:
     return texts.join(per_text, ["_id", "_text_key"], "left")
 
 
+def _matching(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Documents joined with checkpointed (_id, _text_key), by their own keys."""
+    keys = keys.select(F.struct("_id", "_text_key").alias("_listed"))
+    if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    return documents.join(keys, (F.coalesce(documents["doc_id"], F.lit(LAST_ID)) == keys["_listed._id"])
+                          & (F.xxhash64(documents["text"]) == keys["_listed._text_key"]), how)
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected ones, with all
-    their columns.  A missing doc_id matches a missing one."""
-    ids = rejected.select(F.struct("doc_id").alias("_rejected")).distinct().checkpoint()
-    if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["_rejected.doc_id"]), "left_anti")
+    """The documents whose (_id, _text_key) is not among the rejected ones,
+    with all their columns."""
+    return _matching(documents, rejected.select("_id", "_text_key").distinct().checkpoint(), "left_anti")
+
+
+def without_repeats(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents with one row of each repeated (_id, _text_key)."""
+    repeated = repeated.select("_id", "_text_key").distinct().checkpoint()
+    if repeated.isEmpty():
+        return documents
+    again = _matching(documents, repeated, "left_semi").select(F.struct("*").alias("_row"), *row_keys())
+    return _matching(documents, repeated, "left_anti").union(again.dropDuplicates(["_id", "_text_key"]).select("_row.*"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.marks import LAST_ID
+from reviewlake.llm.marks import LAST_ID, keyed_texts, without, without_repeats
 from reviewlake.operators.identity import connected_components
 from reviewlake.session import checkpoint_root
 
@@ -50,13 +50,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, _id, _print) of every document."""
+    """(doc_id, _text_key, _print, _id) of every document."""
     def scan(batches):
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "_print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints.view(np.int64))],
+                                             ["doc_id", "_text_key", "_print"])
 
-    found = documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, _print long")
+    found = keyed_texts(documents).select("doc_id", "text", "_text_key").mapInArrow(
+        scan, "doc_id long, _text_key long, _print long")
     return found.withColumn("_id", F.coalesce("doc_id", F.lit(LAST_ID)))
 
 
@@ -242,14 +244,8 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(verify, "u long, v long").distinct())
 
 
-def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id of every document.
-
-    A group holds every document that linked fingerprints lead to; its id is
-    its smallest doc_id.  Documents without words, or without a text, have
-    fingerprint zero and are linked like any other.  A missing doc_id counts as
-    the largest; repeated rows share a group; other columns are ignored.
-    """
+def _grouped(spark: SparkSession, documents: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The rows of `fingerprints` with their _group and its smallest _id, component_id."""
     checkpoint_root(spark)
     rows = fingerprints(documents, shingle).checkpoint()
     firsts = rows.groupBy("_print").agg(F.min("_id").alias("_id")).checkpoint()
@@ -259,7 +255,31 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: in
     firsts = firsts.join(members, F.col("_print") == F.col("node"), "left").select(
         "_print", "_id", F.coalesce("component", "_print").alias("_group"))
     ids = firsts.groupBy("_group").agg(F.min("_id").alias("component_id"))
-    groups = firsts.join(ids, "_group").select("_print", "component_id")
-    return rows.join(groups, "_print").select(
+    groups = firsts.join(ids, "_group").select("_print", "_group", "component_id")
+    return rows.join(groups, "_print")
+
+
+def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """doc_id, fingerprint (16 hex digits) and component_id of every document.
+
+    A group holds every document that linked fingerprints lead to; its id is
+    its smallest doc_id.  Documents without words, or without a text, have
+    fingerprint zero and are linked like any other.  A missing doc_id counts as
+    the largest; repeated rows share a group; other columns are ignored.
+    """
+    return _grouped(spark, documents, shingle, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"),
         F.when(F.col("component_id") < LAST_ID, F.col("component_id")).alias("component_id"))
+
+
+def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with
+    the smallest doc_id, and among several of those any one text."""
+    rows = _grouped(spark, documents, shingle, distance).groupBy("_group", "component_id", "_id", "_text_key").agg(
+        F.count(F.lit(1)).alias("_rows")).checkpoint()
+    lowest = rows.where("_id = component_id")
+    tied = lowest.groupBy("_group").agg(F.min("_text_key").alias("_first"), F.max("_text_key").alias("_last")).where("_first < _last")
+    others = lowest.join(tied, "_group").where("_text_key > _first")
+    keys = ["_id", "_text_key"]
+    kept = without(documents, rows.where("_id > component_id").select(keys).union(others.select(keys)))
+    return without_repeats(kept, lowest.where("_rows > 1"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm import kernels as K
-from reviewlake.llm.marks import without
+from reviewlake.llm.marks import LAST_ID, keyed_texts, without
 
 SAMPLE = {1: 700, 0: 1400}
 SAMPLE_WINDOWS = 12
@@ -294,13 +294,8 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.5)
-    of every document, and n_windows, the windows that were scored.
-
-    Only the text enters the score.  A missing or empty text scores as one
-    empty window; repeated rows score alike; other columns are ignored.
-    """
+def _scored(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, _text_key, score, n_windows, _id) of every document."""
     model = spark.sparkContext.broadcast(fit(documents, labels))
 
     def scan(batches):
@@ -309,15 +304,25 @@ def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame
             for row, features, n in read_documents(model.value, batch.column(1)):
                 score[row : row + len(n)] = _sigmoid(features @ model.value["document"])
                 count[row : row + len(n)] = n
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(count)],
-                                             ["doc_id", "score", "n_windows"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(score), pa.array(count)],
+                                             ["doc_id", "_text_key", "score", "n_windows"])
+
+    found = keyed_texts(documents).select("doc_id", "text", "_text_key").mapInArrow(
+        scan, "doc_id long, _text_key long, score double, n_windows long")
+    return found.withColumn("_id", F.coalesce("doc_id", F.lit(LAST_ID)))
 
-    found = documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, score double, n_windows long")
-    return found.select("doc_id", held_out().alias("held_out"), "score",
-                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_windows")
+
+def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.5)
+    of every document, and n_windows, the windows that were scored.
+
+    Only the text enters the score.  A missing or empty text scores as one
+    empty window; repeated rows score alike; other columns are ignored.
+    """
+    return _scored(spark, documents, labels).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_windows")
 
 
 def keep_clean(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents not predicted to be toxic, with all their columns.  Rows
-    that repeat a doc_id go if one of them is toxic."""
-    return without(documents, score_documents(spark, documents, labels).where("predicted = 1"))
+    """The documents not predicted to be toxic, with all their columns."""
+    return without(documents, _scored(spark, documents, labels).where("score >= 0.5"))

@@ -269,3 +269,23 @@ def test_pipeline_stages_keep_the_columns(spark, docs, sf01):
         kept = kept.checkpoint()
         assert kept.count() > 0
     assert corpus_pipeline.STAGES[-1][1](spark, kept, sf01).count() == kept.count()
+
+
+def test_stages_drop_rows_and_not_whole_ids(spark, sf01):
+    """Rows without a doc_id, or with a repeated one, stand for themselves."""
+    x, y, z = TEXTS[10], TEXTS[11], TEXTS[12]
+    rows = [(5, x), (8, x), (5, y), (3, y), (None, z), (None, z), (None, TEXTS[13]), (7, TEXTS[14]), (7, TEXTS[14])]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    order = lambda found: sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    expected = [(5, x), (3, y), (None, z), (None, TEXTS[13]), (7, TEXTS[14])]
+    assert order(corpus_pipeline.drop_near_duplicates(spark, docs, sf01)) == sorted(expected, key=str)
+
+    bench = spark.createDataFrame([(1, z), (2, y)], "item_id long, text string")
+    assert order(decontaminate.keep_uncontaminated(spark, docs, bench)) == sorted(
+        [r for r in rows if r[1] not in (y, z)], key=str)
+
+    known, labels = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("documents", "labels"))
+    mixed = known.select("doc_id", "text").union(known.select(F.lit(None).cast("long"), "text"))
+    toxic = toxicity.score_documents(spark, mixed, labels).groupBy("doc_id").agg(F.sum(1 - F.col("predicted")).alias("n"))
+    clean = toxic.where("doc_id is null").first()["n"]
+    assert clean > 0 and toxicity.keep_clean(spark, mixed, labels).where("doc_id is null").count() == clean
