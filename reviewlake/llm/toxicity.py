@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import kernels as K
@@ -283,8 +283,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict:
 def _sample(documents: DataFrame, own: DataFrame) -> DataFrame:
     """(doc_id, text, toxic) of at most `SAMPLE` labelled documents of each label,
     in no order that their label follows."""
-    order = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = own.withColumn("_n", order).where(F.col("_n") <= F.when(F.col("toxic") == 1, SAMPLE[1]).otherwise(SAMPLE[0])).select("doc_id", "toxic")
+    clean, toxic = (own.where(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE[x]) for x in (0, 1))
+    chosen = clean.union(toxic)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
     return rows.limit(4 * sum(SAMPLE.values()))
 

@@ -289,3 +289,12 @@ def test_stages_drop_rows_and_not_whole_ids(spark, sf01):
     toxic = toxicity.score_documents(spark, mixed, labels).groupBy("doc_id").agg(F.sum(1 - F.col("predicted")).alias("n"))
     clean = toxic.where("doc_id is null").first()["n"]
     assert clean > 0 and toxicity.keep_clean(spark, mixed, labels).where("doc_id is null").count() == clean
+
+
+def test_training_sample_sorts_only_what_it_keeps(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", {0: 3, 1: 2})
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("words").alias("text"))
+    sample = toxicity._sample(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert Counter(r["toxic"] for r in sample.collect()) == {0: 3, 1: 2}
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
