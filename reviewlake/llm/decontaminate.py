@@ -91,14 +91,16 @@ def phrase_matches(index: DataFrame, terms: DataFrame, window: int) -> DataFrame
 
 def proximity_matches(index: DataFrame, terms: DataFrame, rarest: int = 3, reach: int = 20) -> DataFrame:
     """(item_id, _doc, start, end): places where the item's `rarest` rarest
-    terms all occur within `reach` words, in any order."""
+    terms all occur within `reach` words, in any order.  Of an item with fewer
+    terms in the documents, all of them must."""
     rank = F.row_number().over(Window.partitionBy("_item").orderBy("df", "word"))
     few = (terms.where("df > 0").select("item_id", "_item", "word", "term", "df").distinct().withColumn("_rank", rank)
-           .where(F.col("_rank") <= rarest).select("item_id", "_item", "term"))
+           .where(F.col("_rank") <= rarest)
+           .withColumn("_needed", F.max("_rank").over(Window.partitionBy("_item"))).select("item_id", "_item", "term", "_needed"))
     back = Window.partitionBy("_doc", "_item").orderBy("pos").rangeBetween(-reach, 0)
     near = index.join(_small(few), "term")
     near = near.withColumn("_terms", F.size(F.collect_set("term").over(back))).withColumn("start", F.min("pos").over(back))
-    return near.where(F.col("_terms") == rarest).select("item_id", "_doc", "start", F.col("pos").alias("end"))
+    return near.where(F.col("_terms") == F.col("_needed")).select("item_id", "_doc", "start", F.col("pos").alias("end"))
 
 
 def contamination_report(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, window: int = 13,

@@ -291,6 +291,13 @@ def test_stages_drop_rows_and_not_whole_ids(spark, sf01):
     assert clean > 0 and toxicity.keep_clean(spark, mixed, labels).where("doc_id is null").count() == clean
 
 
+def test_items_of_few_words_can_be_near(spark):
+    docs = spark.createDataFrame([(1, "blue then a green kite"), (2, "blue sky"), (3, "kite")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "green blue"), (2, "kite")], "item_id long, text string")
+    got = decontaminate.contamination_report(spark, docs, bench).collect()
+    assert {r["doc_id"]: r["n_near_items"] for r in got} == {1: 2, 2: 0, 3: 1}
+
+
 def test_training_sample_sorts_only_what_it_keeps(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE", {0: 3, 1: 2})
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("words").alias("text"))
