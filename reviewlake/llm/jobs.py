@@ -12,6 +12,7 @@ from reviewlake.llm import (
     decontaminate,
     html_text,
     line_quality,
+    lsh_forest,
     mixing,
     passage_dedup,
     sharding,
@@ -40,6 +41,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicate_groups(spark, _read(spark, root, "documents"))
 
 
+def shingle_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of documents that share four fifths of their word pairs, and the one kept."""
+    return lsh_forest.near_duplicate_groups(spark, _read(spark, root, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark items."""
     return decontaminate.contamination_report(spark, _read(spark, root, "documents"), _read(spark, root, "benchmark"))
