@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 
 from reviewlake.session import checkpoint_root
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+LETTERS = "[A-Za-zÀ-ÿ]"
 
 
 def count_words(documents: DataFrame, min_letters: int = 6, min_count: int = 5) -> DataFrame:
     """(word, n): runs of Latin letters, A-Z lower-cased, with their number in all texts."""
+    long_runs = re.compile(f"{LETTERS}{{{min_letters},}}")
+
     def count(batches):
         for batch in batches:
             found = Counter()
             for text in batch.column(0):
-                found.update(LETTERS.findall((text.as_py() or "").encode().lower().decode()))
-            long = [w for w in found if len(w) >= min_letters]
-            yield pa.RecordBatch.from_arrays([pa.array(long, pa.string()), pa.array([found[w] for w in long], pa.int64())],
+                found.update(long_runs.findall((text.as_py() or "").encode().lower().decode()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
                                              ["word", "n"])
 
     found = documents.select("text").mapInArrow(count, "word string, n long")
@@ -68,15 +69,16 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     skipping = F.expr("""if(edits = 0 and position < length(word),
         array(struct(position, edits), struct(position + 1 as position, 1 as edits)), array(struct(position, edits)))""")
     for level in range(first, last + 2):
-        here = frontier.union(starts.where(F.length("node") == level)).coalesce(tasks).select(
-            "side", "word", "node", "ends", F.explode(skipping).alias("_s")).select("side", "word", "node", "ends", "_s.*")
-        found.append(here.where("ends and edits = 1 and position = length(word)").select("side", "word", "node"))
+        here = frontier.union(starts.where(F.length("node") == level)).coalesce(tasks)
+        # At a word's node: all letters used with one edit, or leaving out the last one.
+        found.append(here.where("ends and position + 1 - edits = length(word)").select("side", "word", "node"))
+        here = here.select("side", "word", "node", F.explode(skipping).alias("_s")).select("side", "word", "node", "_s.*")
         below = edges.where(F.col("level") == level).selectExpr("side", "node", "letter", "ends as _ends")
         own = F.expr("position < length(word) and letter = substring(word, position + 1, 1)")
         steps = F.when(own, F.expr("array(struct(position + 1 as position, edits))")).when(F.col("edits") == 0, F.expr(
             "filter(array(struct(position + 1 as position, 1 as edits), struct(position, 1 as edits)), "
             "s -> s.position <= length(word))"))
-        frontier = here.drop("ends").join(below, ["side", "node"]).select(
+        frontier = here.join(below, ["side", "node"]).select(
             "side", "word", F.concat("node", "letter").alias("node"), F.col("_ends").alias("ends"),
             F.explode(steps).alias("_s")).select("side", "word", "_s.position", "node", "_s.edits", "ends").checkpoint()
     pairs = found[0]
