@@ -25,9 +25,10 @@ from reviewlake.operators import (
     validate,
     views,
 )
-from reviewlake.plans import importer, integration
+from reviewlake.plans import analysis, database, importer, incremental, integration, refresh
+from reviewlake.schemas import REJECTS
 from reviewlake.session import checkpoint_root, scratch_path
-from reviewlake.sources import feeds
+from reviewlake.sources import feeds, runs
 from reviewlake.sources.feeds import FEEDS
 from reviewlake.sources.store import read_landing, read_store, read_table, write_table
 from reviewlake.streaming import jobs as streams
@@ -427,10 +428,11 @@ def seed_products(spark: SparkSession, root: str, rows: list[tuple]) -> DataFram
 
 def integrate_staged_sources(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
                              out: str | None = None) -> DataFrame:
-    """Run the all-sources procedure and write customers and reviews under `out`."""
+    """Run the all-sources procedure and write customers, reviews and its status row under `out`."""
     checkpoint_root(spark)
-    new, _ = integration.integrate_staged_sources(spark, _t(spark, root), _survey_split(spark, root),
-                                                  run_date, _out(spark, "integrate", out))
+    out = _out(spark, "integrate", out)
+    new, status = integration.integrate_staged_sources(spark, _t(spark, root), _survey_split(spark, root), run_date, out)
+    write_table(status, os.path.join(out, "status.parquet"))
     return new.reviews
 
 
@@ -459,6 +461,11 @@ def clean_tables(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 # ---- feed import ---------------------------------------------------------------
 
+def _landing(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("survey", "web", "external")):
+    tables = {name: table for name, table, _ in FEEDS}
+    return {f: read_landing(spark, root, tables[f]) for f in feed_names}
+
+
 def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("survey", "web", "external"),
                order: str = "feed", out: str | None = None, profile: str = "strict", write: str = "full"):
     """Import the landing tables under `root` into a copy of its store.
@@ -467,9 +474,7 @@ def run_import(spark: SparkSession, root: str, feed_names: tuple[str, ...] = ("s
     folder unless `out` is given), and every call loads what has been
     delivered by then.  See `plans.importer.import_feeds` for the profiles and
     write modes."""
-    tables = {name: table for name, table, _ in FEEDS}
-    landing = {f: read_landing(spark, root, tables[f]) for f in feed_names}
-    return importer.import_feeds(spark, _t(spark, root), landing, _out(spark, "import", out), order,
+    return importer.import_feeds(spark, _t(spark, root), _landing(spark, root, feed_names), _out(spark, "import", out), order,
                                  profile=profile, write=write)
 
 
@@ -485,22 +490,27 @@ def import_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def import_customers(spark: SparkSession, root: str) -> DataFrame:
     """The customers table after the import: stored rows plus customers new on id and email."""
-    return run_import(spark, root).tables.customers
+    return run_import(spark, root, ("survey",)).tables.customers
+
 
+def import_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every file and record the import rejected, with feed, position, level and reasons.
 
-def import_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file and record the import rejected, with feed, position, level and reasons."""
-    return run_import(spark, root).rejects
+    They are kept as table `rejects` under `out`, where those of a finished run
+    replace the earlier ones."""
+    out = _out(spark, "rejects", out)
+    runs.append_run(spark, out, {"rejects": run_import(spark, root, write="delta").rejects})
+    return runs.run_rows(spark, out, "rejects", REJECTS, last=True)
 
 
 def import_staged_web(spark: SparkSession, root: str) -> DataFrame:
     """The web payloads the import appended to raw_web_feedback, one per inserted record."""
-    return run_import(spark, root).staged_web.select("file", "received_at", "position", "payload")
+    return run_import(spark, root, write="delta").staged_web.select("file", "received_at", "position", "payload")
 
 
 def import_staged_external(spark: SparkSession, root: str) -> DataFrame:
     """The external rows the import appended to raw_xml_reviews, one per inserted record."""
-    return run_import(spark, root).staged_external.select(
+    return run_import(spark, root, write="delta").staged_external.select(
         "file", "received_at", "position", "customer_id", "rating", "comments")
 
 
@@ -519,6 +529,51 @@ def load_external_feed(spark: SparkSession, root: str) -> DataFrame:
     return run_import(spark, root, ("external",)).stats.drop("source", "customers_inserted")
 
 
+def incremental_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load what was delivered since the last call with the same `out`, month by
+    month, and return the counters of every month and feed.  `out` grows by the
+    added rows; the store under `root` is read together with them."""
+    return incremental.import_new_deliveries(spark, _t(spark, root), _landing(spark, root),
+                                             _out(spark, "incremental-import", out))
+
+
+def retry_rejected_reviews(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Ingest what has arrived, then load the web and external reviews whose customer
+    a later survey file introduced.  Both keep their progress and output under `work`."""
+    work = _out(spark, "retry-rejected", work)
+    stream_feed_ingest(spark, root, work)
+    store = os.path.join(work, "output")
+    if streams.latest_version(spark, store) is None:
+        return spark.createDataFrame([(feed, 0, 0, 0, 0) for feed in ("external", "web")], incremental.RETRY_STATS)
+    return incremental.retry_unknown_customers(
+        spark, streams.ingested_store(spark, root, store), streams.ingested_rows(spark, store, "rejects"),
+        streams.ingested_rows(spark, store, "waiting"), os.path.join(work, "retries"))
+
+
+# ---- upkeep of the whole store ------------------------------------------------------
+
+def repair_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The reviews without orphans and repeats, with real products and ratings from 1 to 5."""
+    return refresh.repair_store(spark, _t(spark, root), _out(spark, "repair", out))
+
+
+def analysis_script(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write all reports, the analysis rows and the checks as tables; list their sizes."""
+    return analysis.run_analysis(spark, _t(spark, root), _out(spark, "analysis", out))
+
+
+def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Import, clean, repair and report in one go; summarise the store afterwards."""
+    return refresh.full_refresh(spark, _t(spark, root), _landing(spark, root), _out(spark, "refresh", out))
+
+
+def create_database(spark: SparkSession, root: str, name: str, products: list[tuple],
+                    location: str | None = None) -> DataFrame:
+    """Named tables and views over the store's rows, default products included."""
+    checkpoint_root(spark)
+    return database.create_database(spark, name, _out(spark, name, location), _t(spark, root), products)
+
+
 # ---- identity, approximate and text analytics ------------------------------------
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -681,7 +736,7 @@ def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     that quote the offending value are counted by kind (the value and any customer number left
     out, so every "rating out of range" counts together); reasons naming a missing field keep
     the name."""
-    return audits.rejects_by_reason(run_import(spark, root).rejects)
+    return audits.rejects_by_reason(run_import(spark, root, write="delta").rejects)
 
 
 def lenient_import(spark: SparkSession, root: str) -> DataFrame:

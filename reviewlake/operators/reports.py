@@ -63,8 +63,10 @@ def rollup_rating_aggs() -> list[Column]:
 
 
 def product_rating_stats(reviews: DataFrame) -> DataFrame:
-    """Per product_id (non-NULL): review count, rating sum, rated count, splits."""
-    return reviews.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(*rating_aggs())
+    """Per product_id (non-NULL): review count, rating sum, rated count, splits,
+    best and worst rating."""
+    return reviews.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        *rating_aggs(), F.max("rating").alias("_max"), F.min("rating").alias("_min"))
 
 
 def customer_rating_stats(reviews: DataFrame) -> DataFrame:
@@ -96,9 +98,10 @@ def fold_rollup(df: DataFrame, label: str, keys: list[str], aggs: list[Column])
 # product reports
 
 
-def top_products(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The k best-rated reviewed products (ties: more reviews, then lower id)."""
-    stats = product_rating_stats(reviews)
+def top_products(reviews: DataFrame, products: DataFrame, k: int = 10, stats: DataFrame | None = None) -> DataFrame:
+    """The k best-rated reviewed products (ties: more reviews, then lower id).
+    `stats` are the reviews' `product_rating_stats`, if at hand."""
+    stats = stats or product_rating_stats(reviews)
     joined = stats.join(products, "product_id", "inner")
     out = joined.select(
         "product_id",
@@ -132,9 +135,10 @@ LIMIT 10
 """
 
 
-def product_sentiment(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product, reviewed or not, with its sentiment split and average."""
-    stats = product_rating_stats(reviews)
+def product_sentiment(reviews: DataFrame, products: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Every product, reviewed or not, with its sentiment split and average.
+    `stats` are the reviews' `product_rating_stats`, if at hand."""
+    stats = stats or product_rating_stats(reviews)
     joined = products.join(stats, "product_id", "left")
     out = joined.select(
         "product_id",
@@ -561,10 +565,10 @@ ORDER BY 1, 2 NULLS FIRST
 # category and region reports
 
 
-def category_satisfaction(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category: count, average, max, min, satisfied reviews and rate."""
-    per_product = reviews.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        *rating_aggs(), F.max("rating").alias("_max"), F.min("rating").alias("_min"))
+def category_satisfaction(reviews: DataFrame, products: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Per category: count, average, max, min, satisfied reviews and rate.
+    `stats` are the reviews' `product_rating_stats`, if at hand."""
+    per_product = stats or product_rating_stats(reviews)
     joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
     per_value = joined.groupBy("category").agg(*rollup_rating_aggs(), F.max("_max").alias("_max"),
                                                F.min("_min").alias("_min"))

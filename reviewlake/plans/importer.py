@@ -22,7 +22,9 @@ How one run works, all as Spark jobs:
 
 Load order is feed by feed (survey, web, external) and, within a feed, by
 received_at, file and record position.  With `order="time"` deliveries of
-all feeds interleave by received_at, as a continuous ingest sees them.
+all feeds interleave by received_at, as a continuous ingest sees them; with
+`order="month"` each UTC month is loaded feed by feed before the next one, and
+the counters are kept by month.
 """
 
 from __future__ import annotations
@@ -52,6 +54,7 @@ class ImportResult:
     stats: DataFrame
     staged_web: DataFrame
     staged_external: DataFrame
+    waiting: DataFrame
     out: str
 
 
@@ -62,8 +65,15 @@ def utc_day(ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, tz))
 
 
+def utc_month(ts: Column) -> Column:
+    return F.date_format(utc_day(ts), "yyyy-MM")
+
+
 def _seq(feed: str, order: str) -> Column:
     rank = F.lit(feeds.FEED_RANK[feed])
+    if order == "month":
+        return F.struct(utc_month(F.col("received_at")).alias("a"), F.struct(rank, "received_at").alias("b"),
+                        F.col("file").alias("c"), F.col("position").alias("d"))
     if order == "time":
         return F.struct(F.col("received_at").alias("a"), rank.alias("b"), F.col("file").alias("c"),
                         F.col("position").alias("d"))
@@ -174,9 +184,11 @@ def classify(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame],
         status = status.unionByName(s)
     status = status.select("source", "file", "received_at", "ok", "reason")
     if added is None:
-        added = spark.createDataFrame([], "customer_id bigint, name string, email string, region string")
+        added = spark.createDataFrame([], "customer_id bigint, name string, email string, region string, month string")
     else:
-        added = _persist(spark, added.drop("since"), os.path.join(work, "added_customers"))
+        month = F.col("since.a") if order == "month" else F.lit(None)
+        added = _persist(spark, added.withColumn("month", month.cast("string")).drop("since"),
+                         os.path.join(work, "added_customers"))
     return classified, status, added, _file_rejects(status)
 
 
@@ -229,6 +241,47 @@ def number_inserted(inserted: DataFrame, review_start: int, stage_starts: dict[s
             .drop("_rn", "_all", "_own"))
 
 
+def number_for_store(inserted: DataFrame, tables: Tables) -> DataFrame:
+    """Inserted records with ids that follow those of the store."""
+    return number_inserted(inserted, integrate.max_id(tables.reviews, "review_id"),
+                           {"web": integrate.max_id(tables.raw_web_feedback, "id"),
+                            "external": integrate.max_id(tables.raw_xml_reviews, "id")})
+
+
+def new_rows(numbered: DataFrame) -> dict[str, DataFrame]:
+    """The rows that numbered records add to reviews and to both staging tables."""
+    product = F.when(F.col("feed") == "survey", 1).when(F.col("feed") == "web", 2).otherwise(3)
+    customer, rating = F.col("customer_id").cast("bigint"), F.col("rating").cast("int")
+    return {
+        "reviews": numbered.select("review_id", customer.alias("customer_id"), product.cast("bigint").alias("product_id"),
+                                   rating.alias("rating"), "comments", F.col("review_date").cast("date").alias("review_date"),
+                                   F.col("feed").alias("source")),
+        "raw_web_feedback": numbered.where(F.col("feed") == "web").select(F.col("stage_id").alias("id"), "payload"),
+        "raw_xml_reviews": numbered.where(F.col("feed") == "external").select(
+            F.col("stage_id").alias("id"), customer.alias("customer_id"), rating.alias("rating"), "comments")}
+
+
+def _counters(classified: DataFrame, numbered: DataFrame, added: DataFrame, loads: DataFrame, order: str) -> DataFrame:
+    """Outcome counts per feed, or per month and feed: one row for each in `loads`."""
+    key = ["month", "source"] if order == "month" else ["source"]
+
+    def by(df: DataFrame) -> DataFrame:
+        return df.withColumn("month", utc_month(F.col("received_at"))) if order == "month" else df
+
+    count = F.count(F.lit(1))
+    parts = [
+        by(classified).withColumnRenamed("feed", "source").groupBy(*key).agg(
+            count.alias("total"), F.count(F.when(~F.col("valid"), 1)).alias("skipped_validation"),
+            F.count(F.when(F.col("valid"), 1)).alias("_valid")),
+        by(numbered).withColumnRenamed("feed", "source").groupBy(*key).agg(count.alias("reviews_inserted")),
+        added.withColumn("source", F.lit("survey")).groupBy(*key).agg(count.alias("customers_inserted"))]
+    stats = by(loads).select(*key).distinct()
+    for part in parts:
+        stats = stats.join(part, key, "left")
+    stats = stats.na.fill(0).withColumn("skipped_duplicate", F.col("_valid") - F.col("reviews_inserted"))
+    return stats.select(*key[:-1], *[F.col(f.name).cast(f.dataType) for f in STATS.fields])
+
+
 def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFrame], out: str,
                  order: str = "feed", checkpoint: bool = True, profile: str = "strict",
                  write: str = "full") -> ImportResult:
@@ -256,72 +309,41 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
     valid = classified.where("valid")
     inserted = first_inserts(valid, tables.reviews, checkpoint)
 
-    numbered = _persist(spark, number_inserted(
-        inserted, integrate.max_id(tables.reviews, "review_id"),
-        {"web": integrate.max_id(tables.raw_web_feedback, "id"),
-         "external": integrate.max_id(tables.raw_xml_reviews, "id")}), os.path.join(work, "numbered"))
-    product = F.when(F.col("feed") == "survey", 1).when(F.col("feed") == "web", 2).otherwise(3)
-    new_reviews = numbered.select(
-        "review_id", F.col("customer_id").cast("bigint"), product.cast("bigint").alias("product_id"),
-        F.col("rating").cast("int"), "comments", F.col("review_date").cast("date"),
-        F.col("feed").alias("source"))
+    numbered = _persist(spark, number_for_store(inserted, tables), os.path.join(work, "numbered"))
     web_new = numbered.where(F.col("feed") == "web").withColumn("id", F.col("stage_id"))
     xml_new = numbered.where(F.col("feed") == "external").withColumn("id", F.col("stage_id"))
-
-    customers = tables.customers.select("customer_id", "name", "email", "region").unionByName(added)
-    reviews = tables.reviews.select(*REVIEW_COLUMNS).unionByName(new_reviews)
-    raw_web = tables.raw_web_feedback.select("id", "payload").unionByName(web_new.select("id", "payload"))
-    raw_xml = tables.raw_xml_reviews.select("id", "customer_id", "rating", "comments").unionByName(
-        xml_new.select("id", F.col("customer_id").cast("bigint"), F.col("rating").cast("int"), "comments"))
+    added_rows = {"customers": added.select("customer_id", "name", "email", "region"), **new_rows(numbered)}
 
     record_rejects = classified.where(~F.col("valid")).select(
         F.col("feed").alias("source"), "file", "received_at", "position", F.lit("WARNING").alias("level"),
         "errors")
     rejects = file_rejects.unionByName(record_rejects).select(*[f.name for f in REJECTS.fields])
 
-    per_feed = classified.groupBy(F.col("feed").alias("source")).agg(
-        F.count(F.lit(1)).alias("total"), F.count(F.when(~F.col("valid"), 1)).alias("skipped_validation"),
-        F.count(F.when(F.col("valid"), 1)).alias("_valid"))
-    ins_counts = numbered.groupBy(F.col("feed").alias("source")).agg(F.count(F.lit(1)).alias("reviews_inserted"))
-    n_added = added.agg(F.count(F.lit(1)).alias("customers_inserted")).select(
-        F.lit("survey").alias("source"), "customers_inserted")
-    feeds_present = spark.createDataFrame([(f,) for f in FEED_ORDER if f in landing], "source string")
-    stats = (feeds_present.join(per_feed, "source", "left").join(ins_counts, "source", "left")
-             .join(n_added, "source", "left"))
-    zero = F.lit(0).cast("bigint")
-    stats = stats.select(
-        "source", F.coalesce("total", zero).alias("total"),
-        F.coalesce("customers_inserted", zero).alias("customers_inserted"),
-        F.coalesce("reviews_inserted", zero).alias("reviews_inserted"),
-        F.coalesce("skipped_validation", zero).alias("skipped_validation"),
-        (F.coalesce("_valid", zero) - F.coalesce("reviews_inserted", zero)).alias("skipped_duplicate"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in STATS.fields])
+    stats = _counters(classified, numbered, added, status if order == "month" else spark.createDataFrame(
+        [(f,) for f in FEED_ORDER if f in landing], "source string"), order)
+    # Records whose only fault is a customer whom nobody had introduced may be tried again.
+    waiting = classified.where(~F.col("valid") & F.col("feed").isin("web", "external") & (F.size("errors") == 1)
+                               & F.col("errors")[0].rlike(r"^customer_id -?\d+ not in customers table$"))
 
     staged_web = web_new.select("id", "file", "received_at", "position", "payload")
     staged_external = xml_new.select("id", "file", "received_at", "position", F.col("customer_id").cast("bigint"),
                                      F.col("rating").cast("int"), "comments")
-    side = {"rejects": rejects, "stats": stats, "staged_web": staged_web, "staged_external": staged_external}
+    side = {"rejects": rejects, "stats": stats, "staged_web": staged_web, "staged_external": staged_external,
+            "waiting": waiting}
+    stored = {name: getattr(tables, name).select(*rows.columns) for name, rows in added_rows.items()}
     if write == "delta":
         # Only the rows this load adds are written; the caller appends them to
         # its tables, and the returned tables read stored and new rows together.
-        added_rows = {"customers": added, "reviews": new_reviews, "raw_web_feedback": web_new.select("id", "payload"),
-                      "raw_xml_reviews": xml_new.select("id", F.col("customer_id").cast("bigint"),
-                                                        F.col("rating").cast("int"), "comments")}
         read = {}
         for name, df in {**{f"new_{k}": v for k, v in added_rows.items()}, **side}.items():
             path = os.path.join(out, f"{name}.parquet")
             write_table(df, path)
             read[name] = spark.read.parquet(path)
-        stored = {"customers": tables.customers.select("customer_id", "name", "email", "region"),
-                  "reviews": tables.reviews.select(*REVIEW_COLUMNS),
-                  "raw_web_feedback": tables.raw_web_feedback.select("id", "payload"),
-                  "raw_xml_reviews": tables.raw_xml_reviews.select("id", "customer_id", "rating", "comments")}
         new_tables = Tables(products=tables.products,
                             **{k: v.unionByName(read[f"new_{k}"]) for k, v in stored.items()})
         return ImportResult(new_tables, read["rejects"], read["stats"], read["staged_web"],
-                            read["staged_external"], out)
-    full = {"customers": customers, "products": tables.products, "reviews": reviews, "raw_web_feedback": raw_web,
-            "raw_xml_reviews": raw_xml}
+                            read["staged_external"], read["waiting"], out)
+    full = {"products": tables.products, **{name: stored[name].unionByName(rows) for name, rows in added_rows.items()}}
     read = {}
     for name, df in {**full, **side}.items():
         path = os.path.join(out, f"{name}.parquet")
@@ -330,4 +352,4 @@ def import_feeds(spark: SparkSession, tables: Tables, landing: dict[str, DataFra
     new_tables = Tables(customers=read["customers"], products=read["products"], reviews=read["reviews"],
                         raw_web_feedback=read["raw_web_feedback"], raw_xml_reviews=read["raw_xml_reviews"])
     return ImportResult(new_tables, read["rejects"], read["stats"], read["staged_web"], read["staged_external"],
-                        out)
+                        read["waiting"], out)

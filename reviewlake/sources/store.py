@@ -46,7 +46,7 @@ def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     return _conform(df, LANDING)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -59,7 +59,7 @@ def create_store(spark: SparkSession, root: str) -> list[str]:
     made = []
     for name, schema in STORE_TABLES.items():
         path = os.path.join(root, f"{name}.parquet")
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.parquet(path)
             made.append(name)
     return made

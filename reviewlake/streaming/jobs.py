@@ -256,6 +256,11 @@ def ingested_store(spark: SparkSession, initial_store: str, store: str) -> Table
     return tables.with_(**grown)
 
 
+def ingested_rows(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Rows that all committed batches wrote to one of the import's side tables."""
+    return spark.read.parquet(*[os.path.join(v, f"{table}.parquet") for v in _committed_versions(spark, store).values()])
+
+
 def stream_feed_ingest(spark: SparkSession, landing: dict[str, DataFrame], initial_store: str, checkpoint: str,
                        store: str) -> DataFrame:
     """Ingest arriving deliveries of all feeds with the import's rules.
