@@ -8,8 +8,9 @@ compared with the page's threshold.  Markup only shifts that value: an element
 that is usually no article (menu, footer, form, comments and the like) lowers
 it, unless it holds a marked article or most of the page's text; a marked
 article raises it by the share of the page's text that it holds.  Lists,
-tables and short lines go with the chosen text of their container, headings
-with the text below them.
+tables and short lines go with the chosen text of their container (lists of links
+only inside a marked article), short sentences also with that of one around it,
+and headings with the text below them.
 """
 
 from __future__ import annotations
@@ -21,14 +22,17 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RAW = "script|style|noscript|template|title|textarea|svg|iframe|object|math|select"
+# Elements whose content is no text of the page; a script or style sheet that never ends takes the rest.
+RAW = "noscript|template|title|textarea|svg|iframe|object|select|annotation|annotation-xml"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<({RAW})(?=[\s/>])[^>]*(?<!/)>.*?</\2\s*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr img".split())
+                   "strong sub sup time tt u var wbr img math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub "
+                   "msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -38,20 +42,21 @@ PARTS = frozenset("ad ads advert advertisement advertising adsense banner breadc
                   "cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice pagination popup "
                   "promo promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar "
                   "contentinfo complementary search widget".split())
+# Outside an article these name reader comments, inside one they may be its sections.
+DEBATES = frozenset("discussion discussions replies responses".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FLOW = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th "
                             "details summary header hgroup".split())
-MOST_FROM = 250
 PENALTY = 0.005
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
 
-def _has_part_name(attributes: str) -> bool:
-    """Whether a class, id or role has a word that names a part around articles."""
+def _has_name(attributes: str, words: frozenset) -> bool:
+    """Whether a class, id or role has one of these words."""
     if "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return not PARTS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    return not words.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
 @dataclass(slots=True)
@@ -67,6 +72,7 @@ class Element:
     path: int = 0
     container: int = 0
     share: float = 0.0
+    inside: bool = False
 
 
 def text_nodes(html: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
@@ -97,27 +103,27 @@ def text_nodes(html: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
             block.append(piece)
             linked += len(piece) if link else 0
         at = token.end()
-        tag = token[3]
+        tag = token[4]
         if tag is None:
             continue
         tag = tag.lower()
         if tag in INLINE:
             if tag == "a":
-                link = int(not token[2])
+                link = int(not token[3])
             continue
         close()
-        if token[2]:
+        if token[3]:
             k = next((k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag), None)
             if k is not None:
                 pop(k)
                 link = 0
-        elif tag not in VOID:
+        elif tag not in VOID and not token[5].endswith("/"):
             ends = CLOSES.get(tag, {"p"} if tag in ENDS_P else ())
             if elements[stack[-1]].tag in ends:
                 pop(len(stack) - 1)
             if tag == "body":
                 pop(next((k for k, i in enumerate(stack) if elements[i].tag == "head"), len(stack)))
-            named = tag not in ("html", "body") and _has_part_name(token[4] or "")
+            named = tag not in ("html", "body") and _has_name(token[5], PARTS if article else PARTS | DEBATES)
             marked = tag in ("article", "main")
             doubtful = not marked and (named or tag in SELDOM or (tag == "header" and not article))
             elements.append(Element(tag, stack[-1], doubtful, marked, holds_article=marked and not named))
@@ -143,7 +149,9 @@ def number_paths(elements: list[Element], nodes: list[tuple[int, str, bool]]) ->
     lowered = {0: False}
     for e in elements[1:]:
         above = elements[e.parent]
-        low = e.doubtful and not e.holds_article and not (2 * e.size > total and e.size >= MOST_FROM)
+        # Where an article is marked, a footer or the like may outweigh a short one.
+        most = 2 * e.size > total and not (e.tag in SELDOM and elements[0].holds_article)
+        low = e.doubtful and not e.holds_article and not most
         e.path = numbers.setdefault((above.path, e.tag, low), len(numbers) + 1)
         e.container = above.container if e.tag in FLOW and not low else e.path
         e.share = max(above.share, e.size / total if e.marked else 0.0)
@@ -189,11 +197,15 @@ def main_text(html: str | None) -> str:
     factor = number_paths(elements, nodes)
     chosen = content_paths(elements, nodes, factor)
     containers = {elements[i].container for i, _, _ in nodes if elements[i].path in chosen}
+    for e in elements:
+        e.inside = e.container in containers or (elements[e.parent].inside and factor[e.path] >= 1)
     kept = []
     heads = below_heading = False
     for i, text, linked in reversed(nodes):
         e = elements[i]
-        keep = e.path in chosen or (e.container in containers and not linked)
+        keep = e.path in chosen or (
+            not linked or (e.share > 0 and factor[e.path] >= 1) if e.container in containers
+            else e.inside and not linked and PUNCTUATION.search(text) is not None)
         if e.tag in HEADINGS:
             keep = keep or (heads and not linked and factor[e.path] >= 1)
             below_heading = True

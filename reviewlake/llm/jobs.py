@@ -57,9 +57,9 @@ def repeated_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """The reading order of a mix as large as the corpus, with the sources'
-    entropy raised to 97 % of the largest possible."""
-    mixed = mixing.mix_sources(_read(spark, root, "documents").select("doc_id", "source", "text"), entropy=0.97)
+    """The reading order of a mix as large as the corpus, in which all sources have
+    nearly the same weight (99.99 % of the largest possible entropy)."""
+    mixed = mixing.mix_sources(_read(spark, root, "documents").select("doc_id", "source", "text"), entropy=0.9999)
     return mixed.select("doc_id", "source", "_mix.*")
 
 

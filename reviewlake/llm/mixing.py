@@ -112,8 +112,9 @@ def mix_sources(documents: DataFrame, entropy: float | None = None, max_repeats:
                 seed: int = 0) -> DataFrame:
     """The documents in the mix, one row per pass that reads them.
 
-    Keeps every column and adds struct `_mix` (epoch, block, place): reading by
-    epoch, block and place gives each source's permutation.  Documents without
+    Keeps every column and adds struct `_mix` (epoch, block, place, position):
+    reading by epoch, block and place gives each source's permutation, reading by
+    position (0 to 1) all sources at their weights throughout.  Documents without
     a source form a source of their own; rows that repeat a doc_id share its
     place; an empty table stays empty.
     """
@@ -124,7 +125,9 @@ def mix_sources(documents: DataFrame, entropy: float | None = None, max_repeats:
                             F.col("source").alias("_source"), _place(seed).alias("_place"))
     rows = rows.join(bounded, F.col("_source").eqNullSafe(F.col("_s")))
     n = F.col("_whole") + (F.col("_place") <= F.col("_upto")).cast("int")
-    rows = rows.where(n > 0).select("_row", "_place", F.explode(F.sequence(F.lit(0), n - 1)).alias("_epoch"))
+    rows = rows.where(n > 0).select("_row", "_place", "_whole", "_upto", F.explode(F.sequence(F.lit(0), n - 1)).alias("_epoch"))
+    end = F.col("_whole") + (F.col("_upto") + 1) / F.lit(float(1 << 62))
     return rows.select("_row.*", F.struct(
         F.col("_epoch").alias("epoch"), F.shiftright("_place", 62 - BLOCK_BITS).cast("int").alias("block"),
-        F.col("_place").alias("place")).alias("_mix"))
+        F.col("_place").alias("place"),
+        ((F.col("_epoch") + F.col("_place") / F.lit(float(1 << 62))) / end).alias("position")).alias("_mix"))

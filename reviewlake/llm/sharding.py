@@ -63,3 +63,45 @@ def shard_by_bytes(documents: DataFrame, shards: int = 40, row_bytes: int = 16)
     return placed.join(firsts, "shard").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         (F.col("_row") - F.col("_first")).cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _in_order(rows: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Add the place of each row in an even mix: copies of one document stand as far
+    apart as they can, and each source keeps its share everywhere in the order.
+    With the totals before each range also the bytes and rows before each row."""
+    copies = Window.partitionBy("doc_id", "_text")
+    start = F.shiftrightunsigned(F.xxhash64("doc_id", "_text"), 11) / F.lit(float(1 << 53))
+    rows = rows.withColumn("_copy", F.row_number().over(copies.orderBy("size")) - 1).withColumn(
+        "_at", (F.col("_copy") + start) / F.count(F.lit(1)).over(copies)).withColumn(
+        "_range", F.floor(F.col("_at") * (1 << RANGE_BITS)))
+    if ranges is None:
+        return rows
+    upto = Window.partitionBy("_range").orderBy("_at", "doc_id", "_text", "_copy").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_byte", F.sum("size").over(upto)).withColumn("_row", F.count(F.lit(1)).over(upto) - 1)
+            .join(F.broadcast(ranges), "_range")
+            .withColumn("_byte", F.col("_byte") + F.col("_b")).withColumn("_row", F.col("_row") + F.col("_r")))
+
+
+def shard_documents(documents: DataFrame, shards: int = 40, row_bytes: int = 16) -> DataFrame:
+    """The documents with their size, shard and slot: training data ready to write.
+
+    Reading the shards one after another, each by slot, gives an even mix: a
+    repeated document comes back as late as it can.  Shards hold nearly equal
+    bytes (see `shard_by_bytes`) and slots count from 0 without gaps.  The order is
+    first worked out without the texts, whose rows are then placed by it.  Missing
+    texts have no bytes, every repeated row keeps a place of its own, and columns
+    named size, shard or slot are replaced."""
+    checkpoint_root(documents.sparkSession)
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = documents.drop("size", "shard", "slot")
+    rows = rows.select(F.struct("*").alias("_document"), "doc_id", F.xxhash64(text).alias("_text"),
+                       (F.octet_length(text) + F.lit(row_bytes)).cast("long").alias("size"))
+    light = rows.drop("_document").checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = _in_order(light).groupBy("_range").agg(F.sum("size").alias("_b"), F.count(F.lit(1)).alias("_r")).select(
+        "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_b", "_r")]).checkpoint()
+    total = light.agg(F.sum("size")).first()[0] or 1
+    shard = F.expr(f"cast(((2 * _byte - size) * {shards}L) div {2 * total}L as int)")
+    firsts = _in_order(light, ranges).groupBy(shard.alias("shard")).agg(F.min("_row").alias("_first")).checkpoint()
+    return _in_order(rows, ranges).withColumn("shard", shard).join(F.broadcast(firsts), "shard").select(
+        "_document.*", "size", "shard", (F.col("_row") - F.col("_first")).alias("slot"))
