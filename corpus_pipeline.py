@@ -4,7 +4,7 @@ Each stage takes (spark, docs, root) and returns the documents it keeps; its
 result is written as Parquet and read again as the next stage's documents.
 Toxic documents go, one document of each near-duplicate group stays,
 contaminated documents go, sources are mixed, and the last stage gives every
-remaining document its shard.
+remaining document its shard and its slot there, in the order to train in.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Shard and slot of every document."""
-    return sharding.shard_by_bytes(docs)
+    """Every document with its text, shard and slot, repeated ones far apart."""
+    return sharding.shard_documents(docs)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions import sql as S
 from reviewlake.functions.text import strip
 from reviewlake.operators.cleaning import REVIEW_COLUMNS, clamp_ratings
 from reviewlake.operators.integrate import review_key
@@ -40,3 +41,14 @@ def flag_reviews(reviews: DataFrame, customers: DataFrame, products: DataFrame)
     reason = F.when(F.col("_cid").isNull(), UNKNOWN_CUSTOMER).when(F.col("review_id") > F.col("_first"), REPEATED)
     return clamp_ratings(flagged.withColumn("reason", reason).withColumn("product_id", F.col("_pid"))).select(
         *REVIEW_COLUMNS, "reason")
+
+
+REPAIRED_REVIEWS_SQL = f"""
+WITH k AS (SELECT *, {S.fold('source')} AS ks, {S.fold(S.strip('comments'))} AS kt FROM reviews),
+first AS (SELECT customer_id AS c, ks AS s, kt AS t, min(review_id) AS kept FROM k WHERE kt <> '' GROUP BY ALL)
+SELECT review_id, customer_id,
+       CASE WHEN product_id IN (SELECT product_id FROM products) THEN product_id END AS product_id,
+       CASE WHEN rating < 1 THEN 1 WHEN rating > 5 THEN 5 ELSE rating END AS rating, comments, review_date, source
+FROM k LEFT JOIN first ON customer_id = c AND ks IS NOT DISTINCT FROM s AND kt = t
+WHERE customer_id IN (SELECT customer_id FROM customers) AND coalesce(review_id = kept, true)
+"""
