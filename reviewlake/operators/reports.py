@@ -677,8 +677,10 @@ def region_category_satisfaction(reviews: DataFrame, customers: DataFrame,
     """Average rating and satisfaction rate per (region, category) pair.
 
     Each output group is a pair of case- and accent-insensitive region and
-    category groups, labelled by the smallest region and category among its
-    reviews.  Reviews are aggregated per raw (region, category) first."""
+    category groups.  A region group has the same label in all its pairs, its
+    smallest member among the reviews counted here, and so has a category group.
+    Reviews are aggregated per raw (region, category) first, so the labels are
+    taken from few rows."""
     c = customers.select("customer_id", "region")
     p = products.select("product_id", "category")
     j = (reviews.select("customer_id", "product_id", "review_id", "rating")
@@ -686,18 +688,23 @@ def region_category_satisfaction(reviews: DataFrame, customers: DataFrame,
     per_value = j.groupBy("region", "category").agg(*rating_aggs())
     pairs = (per_value.groupBy(fold("region").alias("_rk"), fold("category").alias("_ck"))
              .agg(F.min("region").alias("region"), F.min("category").alias("category"), *rollup_rating_aggs()))
-    out = pairs.select("region", "category", F.col("_n").alias("total_reviews"), _avg(),
+    region, category = (F.min(c).over(Window.partitionBy(k)).alias(c) for c, k in (("region", "_rk"), ("category", "_ck")))
+    out = pairs.select(region, category, F.col("_n").alias("total_reviews"), _avg(),
                        pct_1dp("_pos", "_n").alias("satisfaction_rate_pct"))
     return out.orderBy(F.col("region").asc_nulls_first(), F.col("category").asc_nulls_first())
 
 
 REGION_CATEGORY_SATISFACTION_SQL = f"""
-SELECT min(c.region) AS region, min(p.category) AS category, CAST(count(*) AS BIGINT) AS total_reviews,
-       {S.mean_2dp('sum(r.rating)', 'count(r.rating)')} AS avg_rating,
-       {S.pct_1dp('count(*) FILTER (WHERE r.rating >= 4)', 'count(*)')} AS satisfaction_rate_pct
-FROM reviews r JOIN customers c ON r.customer_id = c.customer_id
-JOIN products p ON r.product_id = p.product_id
-GROUP BY {S.fold('c.region')}, {S.fold('p.category')}
+WITH j AS (SELECT c.region, p.category, r.rating, {S.fold('c.region')} AS rk, {S.fold('p.category')} AS ck
+           FROM reviews r JOIN customers c ON r.customer_id = c.customer_id
+           JOIN products p ON r.product_id = p.product_id),
+rl AS (SELECT rk, min(region) AS label FROM j GROUP BY rk),
+cl AS (SELECT ck, min(category) AS label FROM j GROUP BY ck)
+SELECT rl.label AS region, cl.label AS category, CAST(count(*) AS BIGINT) AS total_reviews,
+       {S.mean_2dp('sum(rating)', 'count(rating)')} AS avg_rating,
+       {S.pct_1dp('count(*) FILTER (WHERE rating >= 4)', 'count(*)')} AS satisfaction_rate_pct
+FROM j JOIN rl ON j.rk IS NOT DISTINCT FROM rl.rk JOIN cl ON j.ck IS NOT DISTINCT FROM cl.ck
+GROUP BY rl.label, cl.label
 ORDER BY region NULLS FIRST, category NULLS FIRST
 """
 
