@@ -1,8 +1,8 @@
 """Clean documents line by line, then reject those that lost too much.
 
 Every line is judged on its own: its punctuation (symbols in place of words,
-shouting), navigation (entries between bars or arrows, few words without an
-end) and boilerplate (licence, cookie and sign-up phrases).  Failing lines are
+shouting), navigation (entries between bars or arrows, up to three words without
+digits or an end) and boilerplate (one licence, consent or sign-up phrase in 40 words).  Failing lines are
 removed, and a document is rejected when less than `min_kept` of its words
 remain.  Documents that are short or repeat themselves fail beforehand.
 """
@@ -20,9 +20,13 @@ from reviewlake.llm import kernels as K
 SYMBOLS = b"#*$%&|<>"
 BLANK = b" \t\n\r\x0b\x0c"
 NAVIGATION = re.compile(r"\s[|>»›·•]\s")
+ENTRY = re.compile(r"[^\W\d_]['’\w\s&-]*")
+DIGIT = re.compile(r"\d")
 BOILERPLATE = re.compile(
-    r"licensed under|all rights reserved|copyright (?:\(c\)|©|\d)|©|terms of (?:use|service)|privacy policy|cookie"
-    r"|subscribe to|sign up|click here|javascript|permission is hereby granted|without warrant", re.I)
+    r"licensed under|all rights reserved|copyright (?:\(c\)|©|\d)|©|terms of (?:use|service)|privacy policy"
+    r"|(?:use|uses|using|accept|allow|reject|manage|enable)(?: all| our| of)? cookies|cookie (?:policy|settings|notice|consent)"
+    r"|subscribe to (?:our|the|this)|sign up (?:for|to|now|today)|click here|(?:enable|requires?|turn on) javascript"
+    r"|permission is hereby granted|without warrant", re.I)
 
 
 def line_fault(line: str, words: int) -> str | None:
@@ -34,7 +38,9 @@ def line_fault(line: str, words: int) -> str | None:
         return "punctuation"
     if len(NAVIGATION.findall(line)) * 3 > words:
         return "navigation"
-    if words <= 60 and BOILERPLATE.search(line):
+    if words <= 3 and ENTRY.fullmatch(line.strip()) and not DIGIT.search(line):
+        return "navigation"
+    if len(BOILERPLATE.findall(line)) * 40 >= words:
         return "boilerplate"
     return None
 

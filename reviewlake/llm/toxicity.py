@@ -7,10 +7,10 @@ only) and the mean vector of its character trigrams, so new spellings of known
 stems still count.  Windows overlap and cover the whole document; a logistic
 layer turns the document's highest and mean window scores into its own.
 
-The network is trained in numpy on a bounded sample of labelled documents
-(`SAMPLE` by label, `SAMPLE_WINDOWS` windows of each document).  A window
-of a toxic document need not be toxic itself, so after the first pass only its
-highest-scoring windows count as such.
+The network is trained in numpy on the whole texts of a bounded sample of
+labelled documents: at most `SAMPLE` by label, none longer than `SAMPLE_BYTES`.
+A window of a toxic document need not be toxic itself, so after the first pass
+only its highest-scoring windows count as such.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from reviewlake.llm import kernels as K
 from reviewlake.llm.marks import LAST_ID, keyed_texts, without
 
 SAMPLE = {1: 700, 0: 1400}
-SAMPLE_WINDOWS = 12
+SAMPLE_BYTES = 1 << 18
 SPAN, STEP = 48, 36
 STRETCH = 3 << 19
 SIZE, STATE = 16, 8
@@ -160,11 +160,12 @@ def _gradients(model: dict, vectors: np.ndarray, at: np.ndarray, labels: np.ndar
 
 def train(texts: list[str], toxic: np.ndarray, passes: int = 4, batch: int = 128, rate: float = 0.01) -> dict:
     """Fit the network on three quarters of the documents, then the layer that
-    scores whole documents on the others, whose windows it has not seen."""
+    scores whole documents on the others, whose windows it has not seen.  With
+    40 documents or fewer there are none to spare, and both learn from all."""
     rng = np.random.default_rng(7)
     apart = np.arange(len(texts)) % 4 == 3 if len(texts) > 40 else np.zeros(len(texts), bool)
     every, labels_of_all = texts, toxic
-    texts, toxic = [_stretch(t, rng) for t, a in zip(texts, apart) if not a], toxic[~apart]
+    texts, toxic = [t for t, a in zip(texts, apart) if not a], toxic[~apart]
     data, bounds = K.text_buffer(pa.array(texts, pa.string()))
     hashes, codes, begin, place, first = read_words(data, bounds)
     at, text = windows(first, len(hashes), place)
@@ -218,14 +219,6 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 4, batch: int = 128
     return {k: v.astype(np.float32) if v.dtype == float else v for k, v in model.items()}
 
 
-def _stretch(text: str, rng) -> str:
-    """A random stretch of at most `SAMPLE_WINDOWS` windows of a text."""
-    words = text.split()
-    size = SPAN + STEP * (SAMPLE_WINDOWS - 1)
-    begin = int(rng.integers(0, max(1, len(words) - size + 1)))
-    return " ".join(words[begin : begin + size])
-
-
 def read_documents(model: dict, column: pa.Array):
     """Per stretch of a text column: first row, features and window count of each text."""
     for row, data, bounds in K.chunks(*K.text_buffer(column), STRETCH):
@@ -285,7 +278,8 @@ def _sample(documents: DataFrame, own: DataFrame) -> DataFrame:
     in no order that their label follows."""
     clean, toxic = (own.where(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE[x]) for x in (0, 1))
     chosen = clean.union(toxic)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(
+        F.octet_length("text") <= SAMPLE_BYTES)
     return rows.limit(4 * sum(SAMPLE.values()))
 
 
