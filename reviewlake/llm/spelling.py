@@ -10,7 +10,8 @@ edit made are near words.
 The edit lies in the second half of the word or in the second half of its mirror
 image, so the walk runs over the words and over the reversed words, each from the
 node of the word's first half.  Near the root, where nodes have most children, no
-state ever branches.
+state ever branches.  Every edge also carries a mask of the word endings below it: a
+state that has made its edit goes on only where its own ending may follow.
 """
 
 from __future__ import annotations
@@ -44,12 +45,14 @@ def count_words(documents: DataFrame, min_letters: int = 6, min_count: int = 5)
 
 
 def _edges(sides: DataFrame) -> DataFrame:
-    """(side, level, node, letter, ends) for every step of the tries: the node is
-    the prefix it stands for, and `ends` says that the step completes a word."""
+    """(side, level, node, letter, ends, endings) for every step of the tries: the
+    node is the prefix it stands for, `ends` says that the step completes a word, and
+    `endings` has a bit set for the hash of whatever follows the step in some word."""
     at = sides.select("side", "word", F.explode(F.expr("sequence(length(word) div 2, length(word) - 1)")).alias("level"))
     return at.groupBy("side", "level", F.expr("left(word, level)").alias("node"),
                       F.expr("substring(word, level + 1, 1)").alias("letter")).agg(
-        F.max(F.expr("level + 1 = length(word)")).alias("ends"))
+        F.max(F.expr("level + 1 = length(word)")).alias("ends"),
+        F.bit_or(F.expr("shiftleft(1L, hash(substring(word, level + 2)) & 63)")).alias("endings"))
 
 
 def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
@@ -73,11 +76,16 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
         # At a word's node: all letters used with one edit, or leaving out the last one.
         found.append(here.where("ends and position + 1 - edits = length(word)").select("side", "word", "node"))
         here = here.select("side", "word", "node", F.explode(skipping).alias("_s")).select("side", "word", "node", "_s.*")
-        below = edges.where(F.col("level") == level).selectExpr("side", "node", "letter", "ends as _ends")
+        below = edges.where(F.col("level") == level).selectExpr("side", "node", "letter", "ends as _ends", "endings")
         own = F.expr("position < length(word) and letter = substring(word, position + 1, 1)")
-        steps = F.when(own, F.expr("array(struct(position + 1 as position, edits))")).when(F.col("edits") == 0, F.expr(
-            "filter(array(struct(position + 1 as position, 1 as edits), struct(position, 1 as edits)), "
-            "s -> s.position <= length(word))"))
+        # A replaced letter is used up, an inserted one leaves the word where it was.
+        follows, stays = (F.expr(f"(shiftright(endings, hash(substring(word, position + {k})) & 63) & 1) = 1") for k in (2, 1))
+        on, replaced, inserted = (F.expr(f"struct({state})") for state in (
+            "position + 1 as position, edits", "position + 1 as position, 1 as edits", "position, 1 as edits"))
+        replaces = follows & F.expr("position < length(word)")
+        steps = F.when(own, F.when((F.col("edits") == 0) | follows, F.array(on))).when(
+            F.col("edits") == 0, F.when(replaces & stays, F.array(replaced, inserted)).when(replaces, F.array(replaced))
+            .when(stays, F.array(inserted)))
         frontier = here.join(below, ["side", "node"]).select(
             "side", "word", F.concat("node", "letter").alias("node"), F.col("_ends").alias("ends"),
             F.explode(steps).alias("_s")).select("side", "word", "_s.position", "node", "_s.edits", "ends").checkpoint()
