@@ -28,7 +28,7 @@ def email_links(customers: DataFrame, bulk: DataFrame) -> DataFrame:
     return stored.unionByName(recs).withColumn("_ek", fold("email"))
 
 
-def _star_edges(links: DataFrame) -> DataFrame:
+def star_edges(links: DataFrame) -> DataFrame:
     """Id-id edges: each id to the smallest id sharing an email key (a star
     per email, never all pairs)."""
     m = links.groupBy("_ek").agg(F.min("customer_id").alias("_hub"))
@@ -77,7 +77,7 @@ def customer_identity_clusters(spark: SparkSession, customers: DataFrame, bulk:
     """One row per linked id: the smallest id of its cluster and the cluster size."""
     links = email_links(customers, bulk)
     nodes = links.select(F.col("customer_id").alias("node")).distinct()
-    comp = connected_components(spark, _star_edges(links), nodes, checkpoint)
+    comp = connected_components(spark, star_edges(links), nodes, checkpoint)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size").orderBy(

@@ -11,12 +11,14 @@ delivered file at most.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.checks import date_text_value, int_text_value
 from reviewlake.functions.text import fold, strip
 from reviewlake.operators.cleaning import REVIEW_COLUMNS
+from reviewlake.operators.identity import connected_components, star_edges
 from reviewlake.schemas import PRODUCTS
 from reviewlake.sources.feeds import SURVEY_FIELDS
 from reviewlake.sources.store import Tables
@@ -99,6 +101,39 @@ def _email_key(c: str | Column) -> Column:
     return fold(strip(F.col(c) if isinstance(c, str) else c))
 
 
+def _walk_in_order(spark: SparkSession, records: DataFrame, checkpoint: bool) -> DataFrame:
+    """The records that a walk in `seq` order adds, none of them clashing with a
+    stored customer.
+
+    Only records linked by shared ids and emails can block each other, so each such
+    group is walked on its own.  A group streams through its task in order; only its
+    added ids and emails are held there."""
+    rest = [c for c in records.columns if c not in ("seq", "customer_id", "_ek")]
+    firsts = records.groupBy("customer_id", "_ek").agg(F.min(F.struct("seq", *rest)).alias("_r"))
+    if checkpoint:
+        firsts = firsts.checkpoint()
+    groups = connected_components(spark, star_edges(firsts), firsts.select(F.col("customer_id").alias("node")).distinct(),
+                                  checkpoint)
+
+    def walk(batches):
+        group, taken = None, set()
+        for batch in batches:
+            added = []
+            for row, (of, who, email) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                if of != group:
+                    group, taken = of, set()
+                if who not in taken and email not in taken:
+                    taken |= {who, email}
+                    added.append(row)
+            yield batch.take(pa.array(added, pa.int64())).select(["customer_id", "_ek"])
+
+    ordered = (firsts.join(groups, F.col("customer_id") == F.col("node")).select(
+        "component", "customer_id", "_ek", F.col("_r.seq").alias("seq"))
+        .repartition("component").sortWithinPartitions("component", "seq").drop("seq"))
+    added = ordered.mapInArrow(walk, firsts.select("customer_id", "_ek").schema)
+    return firsts.join(added, ["customer_id", "_ek"]).select("customer_id", "_ek", "_r.*")
+
+
 def first_wins_customers(spark: SparkSession, records: DataFrame, customers: DataFrame,
                          checkpoint: bool = True) -> DataFrame:
     """Records that insert-if-absent would add, walking them in `seq` order.
@@ -108,8 +143,9 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
     drop records clashing with stored customers; accept every record that
     comes first among the remaining ones on both its id and its email (no
     earlier record can block it); drop the remaining records that clash with
-    those; repeat.  Each round accepts at least the earliest remaining
-    record, and ordinary data needs one or two rounds.
+    those; repeat once.  Ordinary data needs no more, and no id or email with
+    many records is left.  What then remains are chains of clashing records,
+    which are walked in order, each linked group on its own.
 
     `records` has columns seq, customer_id, _ek (email key) and payload
     columns; returns the accepted records.
@@ -119,7 +155,7 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
     remaining = (records.join(stored_ids, "customer_id", "left_anti")
                  .join(stored_emails, "_ek", "left_anti"))
     accepted: DataFrame | None = None
-    while True:
+    for _ in range(2):
         by_id = remaining.groupBy("customer_id").agg(F.min("seq").alias("_first"))
         by_email = remaining.groupBy("_ek").agg(F.min("seq").alias("_first"))
         winners = (remaining.join(by_id, ["customer_id"], "inner").where(F.col("seq") == F.col("_first"))
@@ -135,6 +171,8 @@ def first_wins_customers(spark: SparkSession, records: DataFrame, customers: Dat
         if rest.isEmpty():
             return accepted
         remaining = rest
+    chained = _walk_in_order(spark, remaining, checkpoint)
+    return accepted.unionByName(chained.checkpoint() if checkpoint else chained)
 
 
 def survey_customer_records(bulk: DataFrame) -> DataFrame:

@@ -90,6 +90,19 @@ def test_first_wins_matches_row_by_row_on_random_chains(spark):
         assert sorted(r["customer_id"] for r in added.collect()) == sorted(_model_first_wins(recs, stored))
 
 
+def test_a_long_chain_of_clashing_records_needs_few_jobs(spark):
+    """Each record shares its id or its email with the one before, 10,000 times."""
+    recs = [((i + 1) // 2 + 1, f"e{i // 2}@x.io") for i in range(10_000)]
+    body = [f"{cid},N,{email},R,5,c,2024-01-01\n" for cid, email in recs]
+    spark.sparkContext.setJobGroup("chain", "customers in a long chain")
+    _, added = integrate.insert_new_customers(spark, _stored(spark, []), integrate.survey_customer_records(_bulk(spark, body)))
+    got = sorted(r["customer_id"] for r in added.collect())
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == sorted(_model_first_wins(recs, []))
+    assert len(got) == 5_000 and jobs_run < 1_000
+
+
 def test_insert_new_customers_matches_model_on_tables(spark):
     root = os.path.join(data_root(), "odd")
     files = pq.read_table(os.path.join(root, "survey_files.parquet")).to_pylist()
