@@ -20,8 +20,12 @@ import csv
 import io
 import json
 import math
+import re
 import sys
+from collections import deque
 from collections.abc import Iterator
+from itertools import islice
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,6 +46,8 @@ DEFAULT_PRODUCT = {name: product for name, _, product in FEEDS}
 # value means executors need no installed copy of the package to run them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FRAME_ROWS = 10_000
+XML_STEP = 1 << 16
 PARSE_ERROR = "parse error"
 NOT_AN_ARRAY = "not an array"
 MISSING_COLUMNS = "missing columns"
@@ -122,22 +128,27 @@ def _csv_rows(body: str):
         yield 1, []
 
 
-def split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _csv_records(body: str):
+    header = None
+    for position, fields in _csv_rows(body):
+        header = fields if header is None else header
+        yield position, header, fields
+
+
+def _frames(batches: Iterator[pd.DataFrame], records, names: list[str]) -> Iterator[pd.DataFrame]:
+    """The records of every delivery, in frames of at most `FRAME_ROWS` rows, so
+    that a large file is never held as a list of its records."""
     for pdf in batches:
-        files, times, positions, headers, fields = [], [], [], [], []
-        for f, t, body in zip(pdf["file"], pdf["received_at"], pdf["body"]):
-            header = None
-            for pos, row in _csv_rows(body or ""):
-                if header is None:
-                    header = row
-                files.append(f)
-                times.append(t)
-                positions.append(pos)
-                headers.append(header)
-                fields.append(row)
-        yield pd.DataFrame({"file": files, "received_at": pd.Series(times, dtype=pdf["received_at"].dtype),
-                            "position": pd.Series(positions, dtype="int64"), "header": headers,
-                            "fields": fields})
+        rows = ((f, t, *record) for f, t, body in zip(pdf["file"], pdf["received_at"], pdf["body"])
+                for record in records(body or ""))
+        while part := list(islice(rows, FRAME_ROWS)):
+            columns = dict(zip(names, map(list, zip(*part))))
+            columns["received_at"] = pd.Series(columns["received_at"], dtype=pdf["received_at"].dtype)
+            yield pd.DataFrame(columns)
+
+
+def split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _frames(batches, _csv_records, CSV_SPLIT.names)
 
 
 JSON_SPLIT = T.StructType([
@@ -175,39 +186,58 @@ def _element_text(value) -> str:
     return text
 
 
-def parse_json_document(body: str):
-    """Strictly parse one JSON document: (reason, elements).
+_BLANKS = re.compile(r"[ \t\n\r]*")
+
+
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=_integer, parse_float=_fraction)
+
 
-    reason is None for an array, 'not an array' for another JSON value and
-    'parse error' for anything that is not exactly one strict JSON value."""
+def _json_elements(body: str):
+    """The elements of a JSON array, one after another; ValueError as soon as the
+    text turns out not to be exactly one strict array."""
+    def skip(at: int) -> int:
+        return _BLANKS.match(body, at).end()
+
+    decoder = _decoder()
+    at = skip(skip(0) + 1)
+    more = not body.startswith("]", at)
+    while more:
+        value, at = decoder.raw_decode(body, at)
+        yield value
+        at = skip(at)
+        more = body.startswith(",", at)
+        if more:
+            at = skip(at + 1)
+    if not body.startswith("]", at) or skip(at + 1) != len(body):
+        raise ValueError("not one JSON array")
+
+
+def _json_fault(body: str) -> str | None:
+    """None for an array, 'not an array' for another JSON value and 'parse error'
+    for anything that is not exactly one strict JSON value."""
     try:
-        value = json.loads(body, parse_constant=_reject_constant, parse_int=_integer, parse_float=_fraction)
+        if body.startswith("[", _BLANKS.match(body).end()):
+            deque(_json_elements(body), maxlen=0)
+            return None
+        _decoder().decode(body)
     except (ValueError, RecursionError):
-        return PARSE_ERROR, []
-    if not isinstance(value, list):
-        return NOT_AN_ARRAY, []
-    return None, [_element_text(v) for v in value]
+        return PARSE_ERROR
+    return NOT_AN_ARRAY
+
+
+def _json_records(body: str):
+    """The file row, then the elements.  The text is read twice, since only its end
+    tells whether any of its elements count."""
+    fault = _json_fault(body)
+    yield 0, fault, None
+    if fault is None:
+        for position, value in enumerate(_json_elements(body), start=1):
+            yield position, None, _element_text(value)
 
 
 def split_json(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        files, times, positions, reasons, elements = [], [], [], [], []
-        for f, t, body in zip(pdf["file"], pdf["received_at"], pdf["body"]):
-            reason, items = parse_json_document(body or "")
-            files.append(f)
-            times.append(t)
-            positions.append(0)
-            reasons.append(reason)
-            elements.append(None)
-            for i, item in enumerate(items, start=1):
-                files.append(f)
-                times.append(t)
-                positions.append(i)
-                reasons.append(None)
-                elements.append(item)
-        yield pd.DataFrame({"file": files, "received_at": pd.Series(times, dtype=pdf["received_at"].dtype),
-                            "position": pd.Series(positions, dtype="int64"), "reason": reasons,
-                            "element": elements})
+    return _frames(batches, _json_records, JSON_SPLIT.names)
 
 
 XML_SPLIT = T.StructType([
@@ -221,43 +251,38 @@ XML_SPLIT = T.StructType([
 ])
 
 
-def parse_xml_document(body: str):
-    """Parse one XML document: (reason, reviews).
-
-    reviews holds, for every <review> element directly under the root, the
-    own text of the first child of each field name ('' when absent or empty),
-    not yet stripped."""
-    import xml.etree.ElementTree as ET
-
+def _xml_reviews(body: str):
+    """For every <review> element directly under the root, the own text of the first
+    child of each field name ('' when absent or empty), not yet stripped; ParseError
+    where the text is not one well-formed document.  Elements are let go once read."""
+    parser, depth, root = ElementTree.XMLPullParser(("start", "end")), 0, None
+    for begin in range(0, len(body) + 1, XML_STEP):
+        parser.feed(body[begin : begin + XML_STEP])
+        if begin + XML_STEP > len(body):
+            parser.close()
+        for event, element in parser.read_events():
+            depth += 1 if event == "start" else -1
+            root = element if root is None else root
+            if event == "end" and depth == 1:
+                if element.tag == "review":
+                    yield tuple(element.findtext(name, default="") for name in FEED_FIELDS)
+                root.clear()
+
+
+def _xml_records(body: str):
+    """The file row, then the reviews; the text is read twice, as for JSON."""
     try:
-        root = ET.fromstring(body)
-    except (ET.ParseError, ValueError):
-        return PARSE_ERROR, []
-    out = []
-    for review in root.findall("review"):
-        out.append(tuple(review.findtext(name, default="") for name in FEED_FIELDS))
-    return None, out
+        deque(_xml_reviews(body), maxlen=0)
+    except (ElementTree.ParseError, ValueError):
+        yield 0, PARSE_ERROR, None, None, None
+        return
+    yield 0, None, None, None, None
+    for position, fields in enumerate(_xml_reviews(body), start=1):
+        yield position, None, *fields
 
 
 def split_xml(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        cols = {k: [] for k in ("file", "received_at", "position", "reason", *FEED_FIELDS)}
-        for f, t, body in zip(pdf["file"], pdf["received_at"], pdf["body"]):
-            reason, reviews = parse_xml_document(body or "")
-            rows = [(0, reason, None, None, None)] + [
-                (i, None, *fields) for i, fields in enumerate(reviews, start=1)]
-            for pos, rsn, cid, rating, comments in rows:
-                cols["file"].append(f)
-                cols["received_at"].append(t)
-                cols["position"].append(pos)
-                cols["reason"].append(rsn)
-                cols["customer_id"].append(cid)
-                cols["rating"].append(rating)
-                cols["comments"].append(comments)
-        out = pd.DataFrame(cols)
-        out["received_at"] = pd.Series(cols["received_at"], dtype=pdf["received_at"].dtype)
-        out["position"] = out["position"].astype("int64")
-        yield out
+    return _frames(batches, _xml_records, XML_SPLIT.names)
 
 
 def split_survey(d: DataFrame) -> DataFrame:
