@@ -70,7 +70,9 @@ def _one_edit(a, b):
     return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
 
 
-def test_spelling_variants(spark):
+@pytest.mark.parametrize("leaf", [1, 3, 100])
+def test_spelling_variants(spark, monkeypatch, leaf):
+    monkeypatch.setattr(spelling, "LEAF_WORDS", leaf)
     rng = np.random.default_rng(8)
     words = {"".join(rng.choice(list("abé"), rng.integers(3, 8))) for _ in range(150)} | {"aaaaaa", "aaaaaaa", "aaaaaaaa", "Größe"}
     texts = [(k, " ".join(rng.permutation(np.repeat([w], int(rng.choice([1, 3, 20, 110])))))) for k, w in enumerate(sorted(words))]
