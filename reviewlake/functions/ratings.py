@@ -25,6 +25,12 @@ def mean_2dp(total: str | Column, n: str | Column) -> Column:
     return (scaled / F.lit(100)).cast("double")
 
 
+def mean_1dp(total: str | Column, n: str | Column) -> Column:
+    """Mean of non-negative values rounded half up to 1 place, exactly; NULL when n is 0."""
+    s, m = _col(total).cast("bigint"), _col(n).cast("bigint")
+    return (_intdiv(s * 20 + m, F.when(m > 0, m * 2)) / F.lit(10)).cast("double")
+
+
 def pct_1dp(k: str | Column, n: str | Column) -> Column:
     """k * 100 / n rounded half up to 1 place, exactly; NULL when n is 0."""
     kk, nn = _col(k).cast("bigint"), _col(n).cast("bigint")

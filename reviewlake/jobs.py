@@ -18,6 +18,7 @@ from reviewlake.operators import (
     arrivals,
     audits,
     cleaning,
+    history,
     identity,
     integrate,
     reports,
@@ -557,6 +558,11 @@ def repair_store(spark: SparkSession, root: str, out: str | None = None) -> Data
     return refresh.repair_store(spark, _t(spark, root), _out(spark, "repair", out))
 
 
+def standardise_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the store with one spelling per region, category and source; list what changed."""
+    return refresh.standardise_labels(_t(spark, root), _out(spark, "labels", out))
+
+
 def analysis_script(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write all reports, the analysis rows and the checks as tables; list their sizes."""
     return analysis.run_analysis(spark, _t(spark, root), _out(spark, "analysis", out))
@@ -629,6 +635,12 @@ def customer_region_changes(spark: SparkSession, root: str) -> DataFrame:
     return identity.customer_region_changes(records, read_table(spark, root, "customers"))
 
 
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every name, email and region that a customer had, with the time each version held."""
+    records = validate.survey_records(feeds.split_survey(_deliveries(spark, root, "survey_files")))
+    return history.customer_history(validate.validate_survey_rows(records).where("valid"), read_table(spark, root, "customers"))
+
+
 def review_backlog_by_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, how many records arrived how many days after their own date."""
     return arrivals.delivery_lag(
@@ -731,6 +743,12 @@ def source_rating_gap(spark: SparkSession, root: str) -> DataFrame:
     return reports.source_rating_gap(t.reviews, t.products)
 
 
+def return_after_complaint(spark: SparkSession, root: str) -> DataFrame:
+    """Per complaint type: do customers come back after a low rating, how soon, and how do they rate then."""
+    t = _t(spark, root)
+    return reports.return_after_complaint(t.reviews, t.customers)
+
+
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """How many rejected records or files each reason accounts for, per feed and level. Reasons
     that quote the offending value are counted by kind (the value and any customer number left

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import sql as S
-from reviewlake.functions.ratings import count_when, mean_2dp, pct_1dp, sentiment, sum_when
+from reviewlake.functions.ratings import count_when, mean_1dp, mean_2dp, pct_1dp, sentiment, sum_when
 from reviewlake.functions.text import (
     AVERAGE_LABEL,
     COMPLAINT_KEYWORDS,
@@ -842,3 +842,48 @@ FROM g LEFT JOIN products p ON g.product_id = p.product_id
 WHERE g.sources >= 2
 ORDER BY gap DESC, g.product_id
 """
+
+
+def return_after_complaint(reviews: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per complaint type: complaints, how many were followed by a review of the same
+    customer on a later date, after how many days on average, and with which rating.
+
+    A complaint is a dated review of a known customer rated 2 or lower; its follow-up
+    is the customer's next dated review by date and then id.  Reviews are first reduced
+    to one row per customer and day, since all complaints of a day share a follow-up."""
+    kinds = [AVERAGE_LABEL if w == "average" else w for w in COMPLAINT_ORDER] + [None]
+    low = reviews.where("review_date IS NOT NULL").withColumn(
+        "_kind", F.when(F.col("rating") <= 2, F.coalesce(complaint_type("comments"), F.lit(""))))
+    days = low.groupBy("customer_id", "review_date").agg(
+        F.min(F.struct("review_id", "rating"))["rating"].alias("_rating"),
+        *[count_when(F.col("_kind") == (k or "")).alias(f"_k{i}") for i, k in enumerate(kinds)])
+    ahead = Window.partitionBy("customer_id").orderBy("review_date")
+    days = days.join(customers.select("customer_id"), "customer_id", "left_semi").withColumns(
+        {"_days": F.date_diff(F.lead("review_date").over(ahead), "review_date"), "_next": F.lead("_rating").over(ahead)})
+    days = days.select("_days", "_next", F.explode(F.array(*[
+        F.struct(F.lit(k).cast("string").alias("complaint_type"), F.col(f"_k{i}").alias("n")) for i, k in enumerate(kinds)])).alias("_c"))
+    n = F.col("_c.n")
+    return days.where("_c.n > 0").groupBy("_c.complaint_type").agg(
+        F.sum(n).alias("complaints"), F.sum(F.when(F.col("_days").isNotNull(), n).otherwise(0)).alias("returned"),
+        F.sum(F.col("_days") * n).alias("_days"), F.sum(F.col("_next") * n).alias("_s"),
+        F.sum(F.when(F.col("_next").isNotNull(), n)).alias("_m")).select(
+        "complaint_type", "complaints", "returned", mean_1dp("_days", "returned").alias("avg_days"),
+        mean_2dp("_s", "_m").alias("avg_next_rating")).orderBy("complaint_type")
+
+
+RETURN_AFTER_COMPLAINT_SQL = f"""
+WITH r AS (SELECT * FROM reviews WHERE review_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM customers)),
+c AS (
+  SELECT a.review_id, {S.complaint_type('a.comments')} AS complaint_type, a.review_date,
+         (SELECT min(struct_pack(d := b.review_date, i := b.review_id, r := b.rating)) FROM r b
+          WHERE b.customer_id = a.customer_id AND b.review_date > a.review_date) AS f
+  FROM r a WHERE a.rating <= 2),
+t AS (
+  SELECT complaint_type, count(*) AS complaints, count(f) AS returned, CAST(sum(f.d - review_date) AS BIGINT) AS days,
+         CAST(sum(f.r) AS BIGINT) AS s, count(f.r) AS m
+  FROM c GROUP BY complaint_type)
+SELECT complaint_type, complaints, returned,
+       CAST(CASE WHEN returned > 0 THEN (days * 20 + returned) // (2 * returned) / 10 END AS DOUBLE) AS avg_days,
+       {S.mean_2dp('s', 'm')} AS avg_next_rating
+FROM t
+"""
