@@ -26,7 +26,7 @@ from reviewlake.operators import (
     validate,
     views,
 )
-from reviewlake.plans import analysis, database, importer, incremental, integration, refresh
+from reviewlake.plans import analysis, database, erasure, importer, incremental, integration, refresh
 from reviewlake.schemas import REJECTS
 from reviewlake.session import checkpoint_root, scratch_path
 from reviewlake.sources import feeds, runs
@@ -661,6 +661,11 @@ def delete_customers(spark: SparkSession, root: str, ids: DataFrame, out: str |
     return spark.read.parquet(os.path.join(path, "reviews.parquet"))
 
 
+def erase_customers(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
+    """Write the store, its staging tables and the delivered files without the customers in `ids`."""
+    return erasure.erase_customers(spark, _t(spark, root), _landing(spark, root), ids, _out(spark, "erase-customers", out))
+
+
 def delete_products(spark: SparkSession, root: str, ids: DataFrame, out: str | None = None) -> DataFrame:
     """Delete the products in `ids`; their reviews stay with no product."""
 

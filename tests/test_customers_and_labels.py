@@ -15,7 +15,8 @@ from reviewlake.functions.text import WHITESPACE
 from reviewlake.operators import labels, reports
 from reviewlake.operators.history import customer_history
 from reviewlake.schemas import CUSTOMERS, REVIEWS
-from reviewlake.sources.store import read_store, read_table
+from reviewlake.sources import trim
+from reviewlake.sources.store import read_store, read_table, write_table
 from tests.compare import assert_same
 from tests.conftest import data_root
 from tests.data import empty_store
@@ -103,3 +104,39 @@ def test_a_value_that_returns_is_a_new_version(spark):
     stored = spark.createDataFrame([(5, "Ana", "a@b.test", None)], CUSTOMERS)
     got = customer_history(records, stored).orderBy("version").select("version", "region", F.day("valid_from"), F.day("valid_to"))
     assert [tuple(r) for r in got.collect()] == [(1, None, None, 1), (2, "East", 1, 3), (3, None, 3, None)]
+
+
+# ---- erasure (the files are made up)
+
+
+def test_records_leave_files_and_all_else_stays():
+    text = 'id,comment\r\n1,"two\r\nlines"\r\n\r\n2,"a ""b"""\r\n3,c'
+    assert trim.without_csv_records(text, {2}) == 'id,comment\r\n\r\n2,"a ""b"""\r\n3,c'
+    assert trim.without_csv_records(text, {3, 4}) == 'id,comment\r\n1,"two\r\nlines"\r\n\r\n'
+    assert trim.without_json_elements(' [ {"a": 1.0},\n [2, "],"] , 1e999]', {1}) == '[[2, "],"], 1e999]'
+    assert trim.without_json_elements('["a"]', {1}) == "[]"
+    text = ("<reviews><review><customer_id> 1<!-- x --> </customer_id></review><batch>é<review><x/><customer_id><![CDATA[2]]>"
+            "</customer_id><customer_id>3</customer_id></review ></batch><review/></reviews>")
+    assert [own for _, _, own in trim.xml_review_spans(text)] == [" 1 ", "2", ""]
+    assert trim.without_xml_reviews(text, {1, 2}) == "<reviews><batch>é</batch><review/></reviews>"
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_erased_customers_do_not_come_back(spark, folder, name):
+    root = os.path.join(data_root(), name)
+    customers = read_table(spark, root, "customers")
+    ids = customers.where("region IS NULL").select("customer_id")
+    gone = {r[0] for r in ids.collect()}
+    emails = {r[0].strip().lower() for r in customers.where("region IS NULL AND email IS NOT NULL").select("email").collect()}
+    removed = {r[0]: r[1] for r in jobs.erase_customers(spark, root, ids, folder).collect()}
+    assert len(removed) == 7
+    assert removed["customers"] == customers.where("region IS NULL AND customer_id IS NOT NULL").count()
+    assert removed["survey_files"] and removed["web_files"] and removed["xml_files"]
+    write_table(read_table(spark, root, "products"), os.path.join(folder, "products.parquet"))
+    for table in ("survey_files", "web_files", "xml_files"):
+        assert spark.read.parquet(f"{folder}/{table}.parquet").count() == spark.read.parquet(f"{root}/{table}.parquet").count()
+    again = jobs.erase_customers(spark, folder, ids, os.path.join(folder, "again")).collect()
+    assert {r["removed"] for r in again} == {0}
+    after = jobs.run_import(spark, folder, out=os.path.join(folder, "import")).tables
+    assert not gone & {r[0] for r in after.reviews.select("customer_id").union(after.customers.select("customer_id")).collect()}
+    assert not emails & {r[0].strip().lower() for r in after.customers.where("email IS NOT NULL").select("email").collect()}
