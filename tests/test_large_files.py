@@ -7,6 +7,7 @@ import tracemalloc
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from reviewlake.sources import feeds
@@ -37,6 +38,14 @@ def test_memory_does_not_grow_with_the_records_of_a_file(split):
     assert peaks[1] < 1.5 * peaks[0]
 
 
+def test_many_files_of_one_batch_are_unpacked_a_few_at_a_time():
+    sizes = [300_000] * 20 + [3_000_000, 0, 10]
+    batch = pa.RecordBatch.from_pydict({"file": [str(k) for k in range(len(sizes) + 1)], "body": ["x" * n for n in sizes] + [None]})
+    frames = list(feeds._few_at_a_time(iter([batch, batch.slice(0, 0)])))
+    assert [f for frame in frames for f in frame["file"]] == batch.column("file").to_pylist()
+    assert max(frame["body"].str.len().iloc[1:].sum() for frame in frames) <= feeds.PART_BYTES
+
+
 @pytest.mark.parametrize("split", ["split_json", "split_xml"])
 def test_junk_after_a_large_document_rejects_all_of_it(split):
     begin, record, end = RECORDS[split]
