@@ -1,8 +1,8 @@
 """Approximate distinct counts and frequent comment terms.
 
-Distinct counts use Spark's HyperLogLog++ (`approx_count_distinct`), whose
-sketches merge map-side, so a product or region holding a large share of
-all reviews costs one small sketch per task instead of a shuffle of ids.
+Distinct counts use Spark's HyperLogLog sketches (`hll_sketch_agg`), which
+merge map-side, so a product or region holding a large share of all reviews
+costs one small sketch per task instead of a shuffle of ids.
 """
 
 from __future__ import annotations
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import fold
 
-# Relative standard deviation of the distinct-count sketches; about 1%, so
-# estimates stay well within a few percent of the exact counts.
-DEFAULT_RSD = 0.01
 # Log2 of the mergeable HLL sketch size (2^14 buckets, about 0.8% error).
 DEFAULT_LG_K = 14
 # A term is a maximal run of Unicode letters, at least three long.
@@ -41,11 +38,14 @@ def approx_region_engagement(customers: DataFrame, reviews: DataFrame, lg_k: int
     return out.drop("_rk").orderBy(F.col("region").asc_nulls_first())
 
 
-def approx_distinct_reviewers_by_product(reviews: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Per product_id: exact review count and estimated distinct reviewers."""
+def approx_distinct_reviewers_by_product(reviews: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per product_id: exact review count and estimated distinct reviewers.
+
+    These sketches grow with what they have counted, so many products with few
+    reviews each need little memory."""
     return (reviews.where(F.col("product_id").isNotNull()).groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("total_reviews"),
-                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_reviewers"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_reviewers"))
             .orderBy("product_id"))
 
 

@@ -100,6 +100,14 @@ def test_approx_counts_within_five_percent(spark):
         assert row["approx_customers"] >= 0 and row["approx_reviewers"] <= row["approx_customers"] * 1.05
 
 
+def test_products_with_few_reviewers_need_no_full_size_counters(spark):
+    reviews = spark.range(10).selectExpr("id % 3 AS product_id", "id % 2 AS customer_id")
+    counts = approx.approx_distinct_reviewers_by_product(reviews)
+    assert [tuple(r) for r in counts.collect()] == [(0, 4, 2.0), (1, 3, 2.0), (2, 3, 2.0)]
+    # Spark's other estimate keeps over 1,000 registers (named MS) for every product.
+    assert "MS[" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_terms_match_brute_force(spark):
     root = os.path.join(data_root(), "sf0.01")
     rows = pq.read_table(os.path.join(root, "reviews.parquet"), columns=["rating", "comments"]).to_pylist()
