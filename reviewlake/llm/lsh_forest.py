@@ -86,12 +86,13 @@ def _spread(members: DataFrame) -> DataFrame:
         F.xxhash64("region", "_part").alias("region"), "node")
 
 
-def _regions(nodes: DataFrame) -> DataFrame:
+def _regions(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """(region, node): the neighbourhoods of all trees, each small enough for one
     task.  A crowded region is divided by longer prefixes, and the first document of
-    each part also meets those of the other parts."""
+    each part also meets those of the other parts.  The crowded regions follow whole,
+    if there are any."""
     at = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).withColumn("above", F.lit(0).cast("long"))
-    found, depth = [], DEPTH
+    found, depth, crowded_regions = [], DEPTH, None
     while True:
         prefix = F.expr(f"substring(concat(signature, signature), 1 + tree * {2 * (VALUES // TREES)}, {2 * depth})")
         members = at.select("above", "tree", F.xxhash64("tree", prefix).alias("region"), "node", "n_shingles")
@@ -107,11 +108,34 @@ def _regions(nodes: DataFrame) -> DataFrame:
             break
         crowded = members.join(crowds, "region", "left_semi").select(F.col("region").alias("above"), "tree", "node")
         at = crowded.join(nodes, "node").checkpoint()
+        if crowded_regions is None:
+            crowded_regions = at.select(F.col("above").alias("region"), "node", "n_shingles")
         depth = min(2 * depth, VALUES)
     regions = found[0]
     for more in found[1:]:
         regions = regions.union(more)
-    return regions
+    return regions, crowded_regions
+
+
+def _apart(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """(region, node, group): blocks, each small enough for one task, in which any two
+    documents of a crowd meet that are not yet in one group.  Only those outside the
+    crowd's largest group have to meet all others."""
+    members = crowds.join(groups, "node")
+    sizes = members.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s")).groupBy("region").agg(
+        F.max(F.struct("n", "group", "s")).alias("_most"), F.sum("n").alias("_n"), F.sum("s").alias("_s")).where("_n > _most.n")
+
+    def parts(n, s):
+        return F.greatest(F.ceil(2 * n / REGION_DOCUMENTS), F.ceil(2 * s / REGION_SHINGLES)).cast("int")
+
+    met = members.join(sizes.select("region", F.col("_most.group").alias("_main"), parts(F.col("_n"), F.col("_s")).alias("_columns"),
+                                    parts(F.col("_n") - F.col("_most.n"), F.col("_s") - F.col("_most.s")).alias("_rows")), "region")
+    outside = F.col("group") != F.col("_main")
+    row, column = (F.pmod(F.xxhash64("node", F.lit(k)), c).cast("int") for k, c in enumerate(("_rows", "_columns")))
+    down = F.transform(F.sequence(F.lit(0), F.col("_rows") - 1), lambda r: F.struct(r.alias("r"), column.alias("c")))
+    across = F.transform(F.sequence(F.lit(0), F.col("_columns") - 1), lambda c: F.struct(row.alias("r"), c.alias("c")))
+    blocks = F.when(outside, F.array_union(down, across)).otherwise(down)
+    return met.withColumn("_b", F.explode(blocks)).select(F.xxhash64("region", "_b.r", "_b.c").alias("region"), "node", "group")
 
 
 def _whole_regions(batches):
@@ -130,12 +154,13 @@ def _whole_regions(batches):
 
 
 def _alike(regions: DataFrame, least: float) -> DataFrame:
-    """(region, node) of documents whose sketch agrees with another one's of the
-    region in at least this share of the values."""
+    """(region, node) of documents whose sketch agrees with that of another group's
+    document in the region in at least this share of the values."""
     def compare(batches):
         for rows in _whole_regions(batches):
             region, node = rows.column(0).to_numpy(), rows.column(1)
             sketches = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint8).reshape(-1, VALUES)
+            group = rows.column(3).to_numpy()
             near = np.zeros(len(region), bool)
             at, gap = np.arange(len(region)), 1
             while True:
@@ -143,7 +168,8 @@ def _alike(regions: DataFrame, least: float) -> DataFrame:
                 at = at[region[at] == region[at + gap]]
                 if not len(at):
                     break
-                for part in np.array_split(at, len(at) // 65536 + 1):
+                apart = at[group[at] != group[at + gap]]
+                for part in np.array_split(apart, len(apart) // 65536 + 1):
                     close = part[(sketches[part] == sketches[part + gap]).mean(1) >= least]
                     near[close] = near[close + gap] = True
                 gap += 1
@@ -217,8 +243,8 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: in
     its group has no other id; repeated rows share a group; other columns are
     ignored.  A pair at exactly 80 percent that no other link connects is missed
     with a probability of about one in 5,000.  In a crowd of more than
-    REGION_DOCUMENTS different near copies each one meets those nearest to it in
-    every tree, so one at the edge of the crowd may lose its only distant link.
+    REGION_DOCUMENTS documents each one first meets those nearest to it in every
+    tree; then all that are not yet in one group meet, block by block.
     """
     checkpoint_root(spark)
     table = scratch_path(spark, "shingle-sets")
@@ -228,14 +254,26 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: in
     nodes = rows.join(firsts.select("node"), "node", "left_semi").select("node", "n_shingles", "signature")
     # Four standard deviations below the similarity sought.
     share = percent / 100
-    met = _regions(nodes).join(rows.select("node", "sketch"), "node").select("region", "node", "sketch")
-    members = _alike(met, share - 4 * (share * (1 - share) / VALUES) ** 0.5).checkpoint()
-    if members.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    edges = _confirmed(rows.select("node", "hashes").join(members, "node").select("region", "node", "hashes"), percent).checkpoint()
-    ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    grouped = firsts.join(connected_components(spark, edges, ends), "node", "left").withColumn(
-        "_group", F.coalesce("component", "node"))
+    least = share - 4 * (share * (1 - share) / VALUES) ** 0.5
+
+    def links(regions: DataFrame) -> DataFrame:
+        met = regions.join(rows.select("node", "sketch"), "node").select("region", "node", "sketch", "group")
+        members = _alike(met, least).checkpoint()
+        if members.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+            members = F.broadcast(members)
+        return _confirmed(rows.select("node", "hashes").join(members, "node").select("region", "node", "hashes"), percent).checkpoint()
+
+    def groups(edges: DataFrame) -> DataFrame:
+        ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+        return firsts.join(connected_components(spark, edges, ends), "node", "left").withColumn("_group", F.coalesce("component", "node"))
+
+    regions, crowds = _regions(nodes)
+    edges = links(regions.withColumn("group", F.col("node")))
+    grouped = groups(edges)
+    if crowds is not None:
+        more = links(_apart(crowds, grouped.select("node", F.col("_group").alias("group"))))
+        if not more.isEmpty():
+            grouped = groups(edges.union(more))
     lowest = grouped.groupBy("_group").agg(F.min("_id").alias("_low"))
     labels = grouped.join(lowest, "_group").select("digest", "_low")
     low = F.coalesce("_low", "_id")

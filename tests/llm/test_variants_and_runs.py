@@ -38,7 +38,7 @@ def _copies(shares):
     return rows + [rows[3], (None, texts[4]), (None, "alone here in this text")]
 
 
-@pytest.mark.parametrize("limit, shares", [(4096, [0.02, 0.06, 0.1]), (6, [0.01, 0.03])])
+@pytest.mark.parametrize("limit, shares", [(4096, [0.02, 0.06, 0.1]), (6, [0.01, 0.03]), (6, [0.02, 0.06, 0.1])])
 def test_links_equal_those_of_all_pairs(spark, monkeypatch, limit, shares):
     """Also where a group outnumbers what one region may hold."""
     monkeypatch.setattr(lsh_forest, "REGION_DOCUMENTS", limit)
