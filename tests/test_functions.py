@@ -64,6 +64,13 @@ def test_fold_treats_combining_and_precomposed_alike(spark):
     assert keys == ["cafe", "cafe", "cafe "]
 
 
+def test_fold_looks_up_letters_only_in_text_that_has_accents(spark):
+    df = spark.createDataFrame([("PLAIN",), ("İé",), (None,), ("",)], "t string").select(fold("t").alias("k"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "octet_length" in plan and plan.index("octet_length") < plan.index("translate(")
+    assert [r["k"] for r in df.collect()] == ["plain", "ie", None, ""]
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(max_size=12), min_size=1, max_size=20))
 def test_strip_matches_python(spark, texts):
