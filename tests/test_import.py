@@ -13,7 +13,7 @@ import pytest
 
 from reviewlake import jobs
 from reviewlake.plans import importer
-from reviewlake.sources import store
+from reviewlake.sources import feeds, store
 from reviewlake.sources.store import read_landing, read_store
 from tests import data, loader_model
 from tests.conftest import data_root
@@ -167,3 +167,12 @@ def test_import_does_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_survey_records_are_checked_once(spark):
+    """Customers and reviews both come from records that are checked and stored before."""
+    landing = data.sample_landing(spark)["survey"]
+    work, customers = tempfile.mkdtemp(prefix="checked-once-"), data.empty_store(spark).customers
+    part, _ = importer._classify_survey(feeds.split_survey(landing), customers, "feed", spark, True, "strict", work)
+    assert "header" not in part._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["position"]: r["valid"] for r in part.collect()} == {2: True, 3: True, 4: False, 5: True}
