@@ -13,6 +13,7 @@ import pytest
 
 from reviewlake import jobs
 from reviewlake.plans import importer
+from reviewlake.schemas import REVIEWS
 from reviewlake.sources import feeds, store
 from reviewlake.sources.store import read_landing, read_store
 from tests import data, loader_model
@@ -176,3 +177,16 @@ def test_survey_records_are_checked_once(spark):
     part, _ = importer._classify_survey(feeds.split_survey(landing), customers, "feed", spark, True, "strict", work)
     assert "header" not in part._jdf.queryExecution().optimizedPlan().toString()
     assert {r["position"]: r["valid"] for r in part.collect()} == {2: True, 3: True, 4: False, 5: True}
+
+
+def test_stored_comments_are_folded_once(spark):
+    """The join with the stored reviews needs no second folding to find NULLs, and a
+    stored review without source or comment still holds no key.  Made-up comments."""
+    stored = spark.createDataFrame([(1, 7, 1, 5, "Très bien", None, "web"), (2, 7, 1, 5, None, None, "web"),
+                                    (3, 7, 1, 5, "Fine", None, None)], REVIEWS)
+    new = spark.createDataFrame([(1, 7, "web", "tres BIEN"), (2, 7, "web", "Fine"), (3, 7, "web", None), (4, 7, "web", "")],
+                                "seq long, customer_id long, feed string, comments string")
+    left = importer.first_inserts(new, stored)
+    filters = [line for line in left._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("regexp_replace" in line for line in filters)
+    assert [r["comments"] for r in left.orderBy("comments").collect()] == [None, "", "Fine"]
