@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import tracemalloc
 from xml.etree import ElementTree
@@ -9,8 +10,10 @@ from xml.etree import ElementTree
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from reviewlake.sources import feeds
+from tests import data
 
 RECORDS = {
     "split_csv": ("customer_id,rating\n", "7,5\n", ""),
@@ -78,3 +81,22 @@ def test_xml_reviews_equal_those_of_a_whole_parse(body):
         expected = [feeds.PARSE_ERROR]
     rows = pd.concat(feeds.split_xml(_delivery(body)))
     assert [rows["reason"].iloc[0], *rows[list(feeds.FEED_FIELDS)].iloc[1:].itertuples(index=False, name=None)] == expected
+
+
+def test_a_worker_receives_one_delivery_at_a_time(spark):
+    # File names and texts are made up for the test.
+    files = [(f"f{k % 30}", datetime.datetime(2024, 1, 1 + k // 30), "x" * k) for k in range(60)]
+    seen = T.StructType([T.StructField("rows", T.LongType())])
+
+    def count(frames):
+        yield pd.DataFrame({"rows": [sum(len(frame) for frame in frames)]})
+
+    deliveries = feeds.deliveries(data.landing(spark, files + files[:5]).coalesce(1))
+    assert [r["rows"] for r in feeds.map_deliveries(deliveries, count, seen).collect()] == [1] * 60
+
+
+def test_deliveries_of_one_name_and_time_are_all_split(spark):
+    day = datetime.datetime(2024, 1, 1)
+    landing = data.landing(spark, [("f", day, "a\n1"), ("f", day, "a\n2"), ("f", day, "a\n2"), ("f", day, "")])
+    rows = feeds.split_survey(feeds.deliveries(landing)).collect()
+    assert sorted((r["position"], r["fields"]) for r in rows) == [(1, []), (1, ["a"]), (1, ["a"]), (2, ["1"]), (2, ["2"])]
